@@ -1,0 +1,112 @@
+"""Column expressions that turn raw log text into typed request fields.
+
+Everything here is a built-in Spark expression, so it runs inside whole-stage
+codegen on the executors; no Python touches a row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+CORRUPT = "_corrupt_record"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+# Envelope: only jsonContent is read; a string member gives its text, an
+# inline object or any other JSON value gives its JSON text.
+ENVELOPE_SCHEMA = StructType(
+    [StructField("jsonContent", StringType()), StructField(CORRUPT, StringType())]
+)
+
+# Payload members the jobs read, all as text; unknown members are ignored.
+PAYLOAD_SCHEMA = StructType(
+    [
+        StructField("time", StringType()),
+        StructField("requestUrl", StringType()),
+        StructField("userId", StringType()),
+        StructField("exchangePattern", StringType()),
+        StructField(CORRUPT, StringType()),
+    ]
+)
+
+# Producer time format: yyyy-M-d H:m:s with one or two digits per field.
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+EVENT_TIME_PATTERN = "yyyy-M-d H:m:s VV"
+
+# Signed decimal integer, white space around it allowed.
+USER_ID_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
+
+
+def parse_json(text: Column, schema: StructType) -> Column:
+    """Raw ``from_json`` result, with the corrupt-record member of ``schema``.
+
+    Keep the result in a column of its own and test it with
+    ``is_json_object``: that way each text is parsed once per row.
+    """
+    return F.from_json(text, schema, _JSON_OPTIONS)
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True when a ``parse_json`` result came from a JSON object."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
+def url_path(url: Column) -> Column:
+    """Raw (undecoded) path of a URI reference; null on a syntax error or no path."""
+    return F.try_parse_url(url, F.lit("PATH"))
+
+
+def decoded_url_path(url: Column) -> Column:
+    """URL path, percent-decoded as UTF-8 with '+' kept as '+'.
+
+    Null on a URI syntax error (raw space, '{', bad escape, broken host) and
+    for an opaque URI such as ``mailto:x``, which has no path.
+    """
+    return F.try_url_decode(F.replace(url_path(url), F.lit("+"), F.lit("%2B")))
+
+
+def action_of_path(path: Column) -> Column:
+    """Last non-empty '/'-segment of a decoded path.
+
+    An empty path gives the empty string; a path of slashes only gives null.
+    Pass a column (not an inline expression) so the path is computed once.
+    """
+    segments = F.array_remove(F.split(path, "/"), "")
+    return F.when(path == "", F.lit("")).otherwise(F.try_element_at(segments, F.lit(-1)))
+
+
+def url_action(url: Column) -> Column:
+    """Action of a request URL: the last path segment after decoding.
+
+    Scheme, host, port, query and fragment are ignored, so the same action on
+    different hosts or modules counts together. No case folding, trimming or
+    Unicode normalization.
+    """
+    return action_of_path(decoded_url_path(url))
+
+
+def event_time(text: Column) -> Column:
+    """UTC timestamp of a ``yyyy-M-d H:m:s`` text; null for any other form.
+
+    Impossible dates and times (31 June, hour 24) give null rather than a
+    rolled-over value. The result does not depend on the session time zone.
+    """
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(EVENT_TIME_PATTERN))
+    return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
+
+
+def user_id(text: Column) -> Column:
+    """64-bit user id from text like ``12``, ``+12`` or `` 12 ``; else null."""
+    digits = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(text.rlike(USER_ID_SHAPE), digits.try_cast("bigint"))
+
+
+def is_request(pattern: Column) -> Column:
+    """True when the exchange pattern is 'request' ignoring case, untrimmed."""
+    return F.coalesce(F.lower(pattern) == F.lit("request"), F.lit(False))
+
+
+def is_response(pattern: Column) -> Column:
+    """True when the exchange pattern is 'response' ignoring case, untrimmed."""
+    return F.coalesce(F.lower(pattern) == F.lit("response"), F.lit(False))

@@ -1,0 +1,128 @@
+"""Traffic forecasts and anomaly flags learned from each action's own history.
+
+Both work on the per-window counts (one row per window and action), so their
+windows run over at most one row per slide of history per action: the work
+per action is bounded by the time span, not by the number of requests.
+Windows with no row count as zero; sums are divided by the number of
+windows in a span instead of the number of rows, which zero-fills without
+materialising empty windows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from apitally.settings import DEFAULTS, JobSettings
+
+DAY_MS = 86_400_000
+
+
+def forecast_counts(
+    counts: DataFrame,
+    settings: JobSettings = DEFAULTS,
+    horizon: int = 6,
+    recent_windows: int = 6,
+    seasonal_weight: float = 0.5,
+) -> DataFrame:
+    """Forecast ``horizon`` windows past the last window of the whole log.
+
+    The forecast blends a daily-seasonal mean (the action's average count at
+    the same time of day) with its recent level (average of the last
+    ``recent_windows`` windows). Columns: action, window_end_ms, step,
+    forecast_count, seasonal_mean, recent_mean.
+    """
+    slide = settings.window_slide_ms
+    bounds = counts.agg(F.min("window_end_ms").alias("lo"), F.max("window_end_ms").alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+
+    slot = F.pmod(F.col("window_end_ms"), F.lit(DAY_MS))
+    seasonal = counts.groupBy("action", slot.alias("slot")).agg(F.sum("request_count").alias("_slot_sum"))
+    recent = (
+        counts.where(F.col("window_end_ms") > hi - F.lit(recent_windows * slide))
+        .groupBy("action")
+        .agg((F.sum("request_count") / F.lit(recent_windows)).alias("recent_mean"))
+    )
+    actions = counts.select("action").distinct()
+    future = actions.select(
+        "action", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    ).select("action", "step", (hi + F.col("step") * F.lit(slide)).alias("window_end_ms"))
+    future = future.select("*", F.pmod(F.col("window_end_ms"), F.lit(DAY_MS)).alias("slot"))
+
+    # Windows at this time of day inside [lo, hi]: days of history for the slot.
+    first = lo + F.pmod(F.col("slot") - lo, F.lit(DAY_MS))
+    days = F.when(first <= hi, F.floor((hi - first) / F.lit(DAY_MS)) + 1).otherwise(F.lit(0))
+    joined = future.join(seasonal, ["action", "slot"], "left").join(recent, "action", "left")
+    seasonal_mean = F.when(days > 0, F.coalesce(F.col("_slot_sum"), F.lit(0)) / days).otherwise(F.lit(0.0))
+    recent_mean = F.coalesce(F.col("recent_mean"), F.lit(0.0))
+    return joined.select(
+        "action",
+        "window_end_ms",
+        F.col("step").cast("int").alias("step"),
+        (F.lit(seasonal_weight) * seasonal_mean + F.lit(1 - seasonal_weight) * recent_mean)
+        .cast("double")
+        .alias("forecast_count"),
+        seasonal_mean.cast("double").alias("seasonal_mean"),
+        recent_mean.cast("double").alias("recent_mean"),
+    )
+
+
+def window_anomalies(
+    counts: DataFrame,
+    settings: JobSettings = DEFAULTS,
+    baseline_ms: int = DAY_MS,
+    min_history_windows: int = 36,
+    z_threshold: float = 4.0,
+    min_delta: int = 5,
+) -> DataFrame:
+    """Windows whose count is far from the action's trailing baseline.
+
+    The baseline is the mean and standard deviation of the action's counts
+    over the preceding ``baseline_ms`` (empty windows as zero), starting at
+    its first window. A window is flagged when it has at least
+    ``min_history_windows`` windows of history, ``|z| >= z_threshold`` and
+    the count differs from the mean by at least ``min_delta``.
+    """
+    slide = settings.window_slide_ms
+    per_action = Window.partitionBy("action")
+    trailing = per_action.orderBy("window_end_ms").rangeBetween(-baseline_ms, -1)
+    c = F.col("request_count").cast("double")
+    with_stats = counts.select(
+        "window_end_ms",
+        "action",
+        "request_count",
+        F.coalesce(F.sum(c).over(trailing), F.lit(0.0)).alias("_s"),
+        F.coalesce(F.sum(c * c).over(trailing), F.lit(0.0)).alias("_s2"),
+        F.min("window_end_ms").over(per_action).alias("_first"),
+    )
+    n = F.least(
+        F.floor((F.col("window_end_ms") - F.col("_first")) / F.lit(slide)),
+        F.lit(baseline_ms // slide),
+    ).cast("double")
+    mean = F.col("_s") / F.col("_n")
+    std = F.sqrt(F.greatest(F.col("_s2") / F.col("_n") - mean * mean, F.lit(0.0)))
+    scored = (
+        with_stats.select("*", n.alias("_n"))
+        .where(F.col("_n") >= min_history_windows)
+        .select(
+            "window_end_ms",
+            "action",
+            "request_count",
+            mean.alias("baseline_mean"),
+            std.alias("baseline_std"),
+        )
+    )
+    delta = F.col("request_count") - F.col("baseline_mean")
+    z = F.when(F.col("baseline_std") > 0, delta / F.col("baseline_std"))
+    return (
+        scored.select("*", z.alias("z_score"))
+        .where(
+            (F.abs(delta) >= min_delta)
+            & (F.col("z_score").isNull() | (F.abs(F.col("z_score")) >= z_threshold))
+        )
+        .select(
+            "*",
+            F.when(delta > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"),
+        )
+    )

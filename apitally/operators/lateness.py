@@ -1,0 +1,149 @@
+"""Per-row watermarks in arrival order, and what they make late.
+
+A record-at-a-time stream gives each row the watermark ``max(event time of
+rows that arrived before it) - delay``. That is an exclusive prefix maximum
+over the arrival order (kafka_timestamp, kafka_partition, kafka_offset),
+computed here as a distributed scan:
+
+1. range-partition the rows by arrival order into contiguous, balanced
+   slices (the order key is unique per record, so no slice can be hot);
+2. in each slice, sorted, take the running maximum of the rows before each
+   row (vectorised in Arrow batches);
+3. checkpoint, so slice numbers are fixed, then carry each slice's maximum
+   forward with a window over the slice table (one row per slice, a size
+   set by the partition count, so it is broadcast to the join);
+4. a row's watermark is the larger of its slice's running maximum and the
+   maxima of all earlier slices, minus the delay.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from apitally.operators.windows import with_windows
+from apitally.settings import DEFAULTS, JobSettings
+
+ARRIVAL_ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
+
+
+def arrival_watermarks(rows: DataFrame, settings: JobSettings = DEFAULTS, slices: int | None = None) -> DataFrame:
+    """Adds ``watermark_ms`` (null for the first arrival) and ``final_watermark_ms``.
+
+    ``rows`` needs ``kafka_timestamp``, ``kafka_partition``, ``kafka_offset``
+    and ``event_time_ms``, one row per distinct record. The slice scan is a
+    nested function so that it ships to the Python workers by value.
+    """
+    def scan_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Exclusive running max of event_time_ms within one sorted slice.
+        slice_id = TaskContext.get().partitionId()
+        running = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ev = pdf["event_time_ms"].to_numpy(dtype=np.int64)
+            inclusive = np.maximum.accumulate(ev)
+            before = np.empty_like(ev)
+            before[1:] = inclusive[:-1]
+            missing = np.zeros(len(ev), dtype=bool)
+            if running is None:
+                before[0] = 0
+                missing[0] = True
+            else:
+                before[0] = running
+                before = np.maximum(before, running)
+            running = int(inclusive[-1]) if running is None else max(running, int(inclusive[-1]))
+            out = pdf.copy()
+            out["_slice"] = np.int32(slice_id)
+            out["_slice_before"] = pd.arrays.IntegerArray(before, missing)
+            yield out
+
+    spark = rows.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = StructType(
+        rows.schema.fields
+        + [StructField("_slice", IntegerType()), StructField("_slice_before", LongType())]
+    )
+    scanned = (
+        rows.repartitionByRange(n, *ARRIVAL_ORDER)
+        .sortWithinPartitions(*ARRIVAL_ORDER)
+        .mapInPandas(scan_slice, schema)
+        .checkpoint(eager=True)
+    )
+    everything = Window.partitionBy(F.lit(0))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slice_max = scanned.groupBy("_slice").agg(F.max("event_time_ms").alias("_max"))
+    carried = slice_max.select(
+        "_slice",
+        F.max("_max").over(earlier).alias("_earlier"),
+        F.max("_max").over(everything).alias("_final"),
+    )
+    delay = settings.watermark_delay_ms
+    return scanned.join(F.broadcast(carried), "_slice").select(
+        *rows.columns,
+        (F.greatest(F.col("_slice_before"), F.col("_earlier")) - F.lit(delay)).alias("watermark_ms"),
+        (F.col("_final") - F.lit(delay)).alias("final_watermark_ms"),
+    )
+
+
+def _late_window_count(settings: JobSettings):
+    slide = settings.window_slide_ms
+    per_row = settings.window_size_ms // slide
+    t = F.col("event_time_ms")
+    first_end = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
+    behind = F.col("watermark_ms") - first_end
+    late = F.when(behind >= 0, F.least(F.floor(behind / F.lit(slide)) + 1, F.lit(per_row)))
+    return F.coalesce(late, F.lit(0)).cast("int")
+
+
+def late_rows(watermarked: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Rows late for at least one of their windows (window end <= row watermark)."""
+    return (
+        watermarked.select("*", _late_window_count(settings).alias("late_windows"))
+        .where(F.col("late_windows") > 0)
+        .select("kafka_partition", "kafka_offset", "action", "event_time_ms", "watermark_ms", "late_windows")
+    )
+
+
+def late_aware_counts(watermarked: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Counts per window and action, dropping each row from windows it was late for.
+
+    Only windows ending at or before the final watermark are reported.
+    """
+    placed = with_windows(watermarked, settings)
+    on_time = F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms"))
+    closed = F.col("window_end_ms") <= F.col("final_watermark_ms")
+    return (
+        placed.where(on_time & closed)
+        .groupBy("window_end_ms", "action")
+        .agg(F.count(F.lit(1)).alias("request_count"))
+    )
+
+
+def watermark_by_minute(watermarked: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Per arrival minute: rows, cumulative max event time, watermark, late rows.
+
+    The cumulative maximum runs over the per-minute table, whose size is set
+    by the time span covered (minutes), not by the number of records.
+    """
+    minute = F.date_trunc("minute", F.col("kafka_timestamp")).alias("arrival_minute")
+    late = _late_window_count(settings) > 0
+    per_minute = watermarked.groupBy(minute).agg(
+        F.count(F.lit(1)).alias("rows_arrived"),
+        F.max("event_time_ms").alias("_minute_max"),
+        F.sum(late.cast("int")).cast("bigint").alias("late_rows"),
+    )
+    upto = Window.partitionBy(F.lit(0)).orderBy("arrival_minute").rowsBetween(Window.unboundedPreceding, 0)
+    return per_minute.select(
+        "arrival_minute",
+        "rows_arrived",
+        F.max("_minute_max").over(upto).alias("max_event_time_ms"),
+        (F.max("_minute_max").over(upto) - F.lit(settings.watermark_delay_ms)).alias("watermark_ms"),
+        "late_rows",
+    )

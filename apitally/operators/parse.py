@@ -1,0 +1,184 @@
+"""Decode landed records into typed requests, and the rejected side.
+
+``decode_records`` does all of the per-record work in one pass of built-in
+expressions: unwrap the JSON envelope(s), read the four payload members as
+text, parse event time, action and user id, and name the first reason a
+record fails. The result passes a ``Generate`` barrier so that filters on the
+parsed columns are not copied below it (which would parse every body twice).
+
+Landing copies are removed after decoding, on the narrow typed rows: a copy
+decodes to the same row, and shuffling typed rows is far cheaper than
+shuffling raw bodies. Because copies are identical in every column, a hash
+``distinct`` over the projected row removes them; ``dropDuplicates`` would
+plan a sort-based aggregate for its string ``first()`` buffers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from apitally.functions import parsing as P
+
+# Rejection reasons, in the order they are tested.
+NULL_VALUE = "null_value"
+BAD_ENVELOPE = "bad_envelope"
+BAD_INNER_ENVELOPE = "bad_inner_envelope"
+BAD_PAYLOAD = "bad_payload"
+BAD_TIME = "bad_time"
+BAD_ACTION = "bad_action"
+BAD_USER_ID = "bad_user_id"
+
+UNWRAP_REASONS = (NULL_VALUE, BAD_ENVELOPE, BAD_INNER_ENVELOPE, BAD_PAYLOAD)
+
+REQUEST_COLUMNS = [
+    "kafka_partition",
+    "kafka_offset",
+    "user_id",
+    "action",
+    "exchange_pattern",
+    "event_time",
+    "event_time_ms",
+]
+
+PAYLOAD_TEXT_COLUMNS = ["time", "request_url", "user_id_text", "exchange_pattern"]
+
+
+def _first_reason(checks: list[tuple[Column, str]]) -> Column:
+    expr = None
+    for failed, reason in checks:
+        expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
+    return expr
+
+
+def decode_records(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+    """Decode every record; keeps all input columns and adds the parsed ones.
+
+    ``envelope_depth`` is 1 for ``{"jsonContent": payload}`` and 2 for an
+    envelope whose jsonContent is itself an envelope. At each level the
+    content may be JSON text or an inline object.
+
+    Added columns: ``reason`` (null when well-formed), ``time``,
+    ``request_url``, ``user_id_text``, ``exchange_pattern`` (payload text),
+    ``user_id``, ``action``, ``event_time`` and ``event_time_ms``.
+
+    Each stage is its own projection, so every JSON text and URL is parsed
+    once per row (the optimizer does not merge projections that would repeat
+    an expensive expression).
+    """
+    if envelope_depth not in (1, 2):
+        raise ValueError("envelope_depth must be 1 or 2")
+    keep = [F.col(c) for c in records.columns]
+
+    staged = records.select(*keep, P.parse_json(F.col("value"), P.ENVELOPE_SCHEMA).alias("_env"))
+    checks = [(F.col("value").isNull(), NULL_VALUE), (F.col("_env_bad"), BAD_ENVELOPE)]
+    staged = staged.select(
+        *keep,
+        (~P.is_json_object(F.col("_env"))).alias("_env_bad"),
+        F.col("_env.jsonContent").alias("_content"),
+    )
+    flags = ["_env_bad"]
+    if envelope_depth == 2:
+        staged = staged.select(
+            *keep, *flags, P.parse_json(F.col("_content"), P.ENVELOPE_SCHEMA).alias("_inner")
+        ).select(
+            *keep,
+            *flags,
+            (~P.is_json_object(F.col("_inner"))).alias("_inner_bad"),
+            F.col("_inner.jsonContent").alias("_content"),
+        )
+        flags.append("_inner_bad")
+        checks.append((F.col("_inner_bad"), BAD_INNER_ENVELOPE))
+    staged = staged.select(
+        *keep, *flags, P.parse_json(F.col("_content"), P.PAYLOAD_SCHEMA).alias("_pl")
+    )
+    checks.append((~P.is_json_object(F.col("_pl")), BAD_PAYLOAD))
+
+    texts = staged.select(
+        *keep,
+        _first_reason(checks).alias("_unwrap_reason"),
+        F.col("_pl.time").alias("time"),
+        F.col("_pl.requestUrl").alias("request_url"),
+        F.col("_pl.userId").alias("user_id_text"),
+        F.col("_pl.exchangePattern").alias("exchange_pattern"),
+    )
+    texts = texts.select("*", P.decoded_url_path(F.col("request_url")).alias("_path"))
+    typed = texts.select(
+        *keep,
+        "_unwrap_reason",
+        *PAYLOAD_TEXT_COLUMNS,
+        P.event_time(F.col("time")).alias("event_time"),
+        P.action_of_path(F.col("_path")).alias("action"),
+        P.user_id(F.col("user_id_text")).alias("user_id"),
+    )
+    reason = (
+        F.when(F.col("_unwrap_reason").isNotNull(), F.col("_unwrap_reason"))
+        .when(F.col("event_time").isNull(), F.lit(BAD_TIME))
+        .when(F.col("action").isNull(), F.lit(BAD_ACTION))
+        .when(F.col("user_id").isNull(), F.lit(BAD_USER_ID))
+    )
+    parsed = F.struct(
+        reason.alias("reason"),
+        *[F.col(c) for c in PAYLOAD_TEXT_COLUMNS],
+        "user_id",
+        "action",
+        "event_time",
+        F.unix_millis(F.col("event_time")).alias("event_time_ms"),
+    )
+    # inline(array(struct)) is a Generate: later filters stay above it
+    # instead of being rewritten in terms of the parse expressions.
+    return typed.select(*keep, F.inline(F.array(parsed)))
+
+
+def well_formed(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNull())
+
+
+def parse_requests(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+    """Typed request rows of all well-formed records, one per distinct record."""
+    good = well_formed(decode_records(records, envelope_depth))
+    return good.select("topic", *REQUEST_COLUMNS).distinct().drop("topic")
+
+
+def quarantine(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+    """Every distinct record that does not decode, with the first failing reason."""
+    bad = decode_records(records, envelope_depth).where(F.col("reason").isNotNull())
+    return (
+        bad.select("topic", "kafka_partition", "kafka_offset", "value", "reason")
+        .distinct()
+        .drop("topic")
+    )
+
+
+def filter_requests(requests: DataFrame) -> DataFrame:
+    """Rows whose exchange pattern is 'request' ignoring case, without trimming."""
+    return requests.where(P.is_request(F.col("exchange_pattern")))
+
+
+def request_rows(records: DataFrame, envelope_depth: int = 1, extra: list[str] | None = None) -> DataFrame:
+    """Distinct well-formed request rows: the input of every count.
+
+    The request filter runs before the de-duplication shuffle (copies carry
+    the same pattern), so responses never cross the network. ``extra`` names
+    further decoded columns to keep (for example ``kafka_timestamp``).
+    """
+    cols = ["topic", *REQUEST_COLUMNS, *(extra or [])]
+    good = well_formed(decode_records(records, envelope_depth))
+    return (
+        filter_requests(good)
+        .select(*cols)
+        .distinct()
+        .drop("topic")
+    )
+
+
+def unwrap_envelope(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+    """Payload members as raw text for every distinct record whose envelope(s) resolve."""
+    decoded = decode_records(records, envelope_depth)
+    ok = F.col("reason").isNull() | ~F.col("reason").isin(*UNWRAP_REASONS)
+    return (
+        decoded.where(ok)
+        .select("topic", "kafka_partition", "kafka_offset", *PAYLOAD_TEXT_COLUMNS)
+        .distinct()
+        .drop("topic")
+    )

@@ -1,0 +1,105 @@
+"""Data-quality and consumer-progress views over landed topic records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from apitally.settings import RECORD_KEY
+
+
+def landing_duplicates(records: DataFrame) -> DataFrame:
+    """Record keys the landing wrote more than once, with the number of copies."""
+    return (
+        records.groupBy(*RECORD_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def repeated_bodies(records: DataFrame) -> DataFrame:
+    """Non-null bodies carried by two or more distinct records (producer retries).
+
+    Bodies are first grouped by a 64-bit hash and length, which shuffles only
+    fixed-width columns; only bodies whose hash repeats are shuffled in full
+    and then compared byte for byte, so hash collisions cannot merge bodies.
+    """
+    keyed = records.where(F.col("value").isNotNull()).select(
+        *RECORD_KEY,
+        "value",
+        F.xxhash64("value").alias("_h"),
+        F.length("value").alias("_len"),
+    )
+    candidates = (
+        keyed.select(*RECORD_KEY, "_h", "_len")
+        .distinct()
+        .groupBy("_h", "_len")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_h", "_len")
+    )
+    return (
+        keyed.join(candidates, ["_h", "_len"], "left_semi")
+        .select(*RECORD_KEY, "value")
+        .distinct()
+        .groupBy("value")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("kafka_partition").alias("partitions"),
+        )
+        .where(F.col("records") > 1)
+    )
+
+
+def parse_error_summary(rejected_with_time: DataFrame) -> DataFrame:
+    """Rejected records per arrival hour (UTC) and reason."""
+    hour = F.date_trunc("hour", F.col("kafka_timestamp"))
+    return rejected_with_time.groupBy(hour.alias("arrival_hour"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
+def partition_ends(*record_tables: DataFrame) -> DataFrame:
+    """One past the largest offset per topic and partition, over all tables."""
+    union = None
+    for t in record_tables:
+        part = t.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("_max"))
+        union = part if union is None else union.unionByName(part)
+    return union.groupBy("topic", "kafka_partition").agg((F.max("_max") + 1).alias("end_offset"))
+
+
+def last_commits(offsets: DataFrame) -> DataFrame:
+    """Last commit per group, topic and partition: latest time, then larger offset."""
+    latest = F.max(F.struct("commit_time", "committed_offset"))
+    return (
+        offsets.groupBy("group_id", "topic", "kafka_partition")
+        .agg(latest.alias("_last"))
+        .select(
+            "group_id",
+            "topic",
+            "kafka_partition",
+            F.col("_last.committed_offset").alias("committed_offset"),
+            F.col("_last.commit_time").alias("commit_time"),
+        )
+    )
+
+
+def consumer_lag(offsets: DataFrame, *record_tables: DataFrame) -> DataFrame:
+    """Where each consumer group resumes, the partition end and the unread records."""
+    ends = partition_ends(*record_tables)
+    return (
+        last_commits(offsets)
+        .join(ends, ["topic", "kafka_partition"], "left")
+        .select(
+            "group_id",
+            "topic",
+            "kafka_partition",
+            "committed_offset",
+            "commit_time",
+            F.coalesce(F.col("end_offset"), F.lit(0)).cast("bigint").alias("end_offset"),
+        )
+        .select(
+            "*",
+            (F.col("end_offset") - F.greatest(F.col("committed_offset"), F.lit(0))).alias("lag"),
+        )
+    )

@@ -1,0 +1,156 @@
+"""Sliding event-time window counts.
+
+Windows are epoch-aligned and half-open, ``[start, start + size)``, starting
+every ``slide``; a row falls in ``size / slide`` windows. ``F.window`` plans
+this as an ``Expand`` feeding a partial (map-side) hash aggregate, so a hot
+action is pre-counted on every executor before the shuffle. The same
+expressions serve batch tables and watermarked streams.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from apitally.functions import parsing as P
+from apitally.settings import DEFAULTS, JobSettings
+
+# The SQL form of the sliding count: HOP windows over an event-time view.
+# Placeholders are filled with the view (a DataFrame argument) and durations.
+SQL_HOP_COUNT = """
+SELECT window.end AS end_window,
+       action,
+       count(action) AS total
+FROM {requests}
+GROUP BY window(event_time, {size}, {slide}), action
+"""
+
+
+def hop_window(settings: JobSettings = DEFAULTS, time_col: str = "event_time") -> Column:
+    """The ``window`` struct (start, end) of each sliding window of a row."""
+    return F.window(F.col(time_col), settings.window_duration, settings.slide_duration)
+
+
+def window_end_ms(window: Column = F.col("window")) -> Column:
+    """Exclusive window end as epoch milliseconds."""
+    return F.unix_millis(window["end"])
+
+
+def with_windows(rows: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """One row per (input row, window it falls in), with ``window_end_ms``."""
+    return rows.select("*", hop_window(settings).alias("window")).select(
+        "*", window_end_ms().alias("window_end_ms")
+    ).drop("window")
+
+
+def count_by_key(requests: DataFrame, key: str = "action") -> DataFrame:
+    """Total rows per key, without windows (mergeable partial counts)."""
+    return requests.groupBy(key).agg(F.count(F.lit(1)).alias("request_count"))
+
+
+def sliding_window_count(
+    requests: DataFrame, settings: JobSettings = DEFAULTS, key: str = "action"
+) -> DataFrame:
+    """Rows per window and key: ``window_end_ms``, key, ``request_count``."""
+    return (
+        requests.groupBy(hop_window(settings).alias("window"), F.col(key))
+        .agg(F.count(F.lit(1)).alias("request_count"))
+        .select(window_end_ms().alias("window_end_ms"), key, "request_count")
+    )
+
+
+def window_totals(counts: DataFrame) -> DataFrame:
+    """Per window: all requests and distinct actions, from per-action counts.
+
+    Summing the already aggregated counts needs no distinct aggregation and
+    no second pass over the requests.
+    """
+    return counts.groupBy("window_end_ms").agg(
+        F.sum("request_count").cast("bigint").alias("total_requests"),
+        F.count(F.lit(1)).alias("distinct_actions"),
+    )
+
+
+def sql_hop_count(spark: SparkSession, requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """The sliding count in SQL: ``end_window`` (timestamp), ``action``, ``total``."""
+    query = SQL_HOP_COUNT.format(
+        requests="{requests}",
+        size=f"'{settings.window_size_ms} milliseconds'",
+        slide=f"'{settings.window_slide_ms} milliseconds'",
+    )
+    return spark.sql(query, requests=requests)
+
+
+def exchange_pattern_mix(decoded_requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Per window, well-formed rows split into requests, responses and other."""
+    pattern = F.col("exchange_pattern")
+    req = P.is_request(pattern).cast("int")
+    resp = P.is_response(pattern).cast("int")
+    return (
+        decoded_requests.groupBy(hop_window(settings).alias("window"))
+        .agg(
+            F.sum(req).cast("bigint").alias("requests"),
+            F.sum(resp).cast("bigint").alias("responses"),
+            F.count(F.lit(1)).alias("_all"),
+        )
+        .select(
+            window_end_ms().alias("window_end_ms"),
+            "requests",
+            "responses",
+            (F.col("_all") - F.col("requests") - F.col("responses")).alias("other"),
+        )
+    )
+
+
+def distinct_users_per_window(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Exact distinct users per window and action, with the request count."""
+    return (
+        requests.groupBy(hop_window(settings).alias("window"), "action")
+        .agg(
+            F.count(F.lit(1)).alias("request_count"),
+            F.count_distinct("user_id").alias("distinct_users"),
+        )
+        .select(window_end_ms().alias("window_end_ms"), "action", "request_count", "distinct_users")
+    )
+
+
+def approx_distinct_users_per_window(
+    requests: DataFrame, settings: JobSettings = DEFAULTS, rsd: float = 0.01
+) -> DataFrame:
+    """HyperLogLog++ distinct users per window and action (fixed memory per group).
+
+    The estimate is clamped to ``[1, request_count]``, bounds that hold for
+    the exact value.
+    """
+    return (
+        requests.groupBy(hop_window(settings).alias("window"), "action")
+        .agg(
+            F.count(F.lit(1)).alias("request_count"),
+            F.approx_count_distinct("user_id", rsd).alias("_est"),
+        )
+        .select(
+            window_end_ms().alias("window_end_ms"),
+            "action",
+            "request_count",
+            F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("request_count"))
+            .cast("bigint")
+            .alias("approx_distinct_users"),
+        )
+    )
+
+
+def requests_per_user(requests: DataFrame) -> DataFrame:
+    """Requests and distinct actions per user over the whole log."""
+    return requests.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_distinct("action").alias("distinct_actions"),
+    )
+
+
+def action_path_variants(requests_with_url: DataFrame) -> DataFrame:
+    """Per action: requests, distinct raw URLs and distinct undecoded paths."""
+    return requests_with_url.groupBy("action").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("request_url").alias("distinct_urls"),
+        F.count_distinct(P.url_path(F.col("request_url"))).alias("distinct_paths"),
+    )

@@ -1,0 +1,306 @@
+"""Batch jobs over a data folder of landed topic tables.
+
+Each function takes ``(spark, data_dir)``, reads the tables it needs from
+``data_dir`` and returns a lazy DataFrame; nothing is collected. Counts run
+over the distinct, well-formed request rows (responses and malformed records
+are excluded; a record landed twice counts once).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from apitally.functions import parsing as P
+from apitally.operators import parse, quality, ranking, windows
+from apitally.operators.forecast import forecast_counts, window_anomalies
+from apitally.operators.lateness import arrival_watermarks, late_aware_counts, late_rows, watermark_by_minute
+from apitally.settings import DEFAULTS, JobSettings
+from apitally.sinks import documents, publish
+from apitally.sources import topics as T
+
+HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
+
+
+def _records(spark: SparkSession, data_dir: str, name: str = T.REQUEST_LOG) -> DataFrame:
+    return T.read_records(spark, data_dir, name)
+
+
+def _requests(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    return parse.request_rows(_records(spark, data_dir), extra=extra)
+
+
+def _counts(spark: SparkSession, data_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    return windows.sliding_window_count(_requests(spark, data_dir), settings)
+
+
+def _ranked(spark: SparkSession, data_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    return ranking.top_n(_counts(spark, data_dir, settings), settings.top_n)
+
+
+# -- decoding -----------------------------------------------------------------
+
+
+def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload members as raw text, for records with a resolvable envelope."""
+    return parse.unwrap_envelope(_records(spark, data_dir))
+
+
+def unwrap_double_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL topic's payload members, unwrapped through two envelopes."""
+    return parse.unwrap_envelope(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
+
+
+def url_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct request URL text and the action it reduces to."""
+    urls = parse.unwrap_envelope(_records(spark, data_dir)).where(F.col("request_url").isNotNull())
+    return urls.select("request_url").distinct().select("request_url", P.url_action(F.col("request_url")).alias("action"))
+
+
+def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct payload time text with its UTC event time and epoch ms."""
+    texts = parse.unwrap_envelope(_records(spark, data_dir)).where(F.col("time").isNotNull())
+    return (
+        texts.select(F.col("time").alias("time_text"))
+        .distinct()
+        .select("time_text", P.event_time(F.col("time_text")).alias("event_time"))
+        .select("time_text", "event_time", F.unix_millis("event_time").alias("event_time_ms"))
+    )
+
+
+def parse_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct payload user id text with its 64-bit value or null."""
+    texts = parse.unwrap_envelope(_records(spark, data_dir)).where(F.col("user_id_text").isNotNull())
+    return (
+        texts.select("user_id_text")
+        .distinct()
+        .select("user_id_text", P.user_id(F.col("user_id_text")).alias("user_id"))
+    )
+
+
+def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every well-formed record, whatever its exchange pattern."""
+    return parse.parse_requests(_records(spark, data_dir))
+
+
+def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record that cannot become a typed request, with its reason."""
+    return parse.quarantine(_records(spark, data_dir))
+
+
+def sql_job_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the SQL topic that do not decode through two envelopes."""
+    return parse.quarantine(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
+
+
+def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows that are requests ('request' ignoring case, untrimmed)."""
+    return _requests(spark, data_dir).select(
+        "kafka_partition", "kafka_offset", "user_id", "action", "exchange_pattern", "event_time_ms"
+    )
+
+
+# -- counts -------------------------------------------------------------------
+
+
+def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per action over the whole log."""
+    return windows.count_by_key(_requests(spark, data_dir))
+
+
+def udaf_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action, request rows with a valid action whatever their time or user id.
+
+    The count ignores its time and user id arguments, so rows that fail only
+    on those fields are counted too.
+    """
+    texts = parse.unwrap_envelope(_records(spark, data_dir))
+    rows = texts.where(P.is_request(F.col("exchange_pattern"))).select(
+        P.url_action(F.col("request_url")).alias("action")
+    )
+    return rows.where(F.col("action").isNotNull()).groupBy("action").agg(F.count(F.lit(1)).alias("total"))
+
+
+def sliding_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per action in 30-minute windows sliding every 10 minutes."""
+    return _counts(spark, data_dir)
+
+
+def sql_hop_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding count written in SQL, window end as a timestamp."""
+    return windows.sql_hop_count(spark, _requests(spark, data_dir))
+
+
+def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct actions per sliding window."""
+    return windows.window_totals(_counts(spark, data_dir))
+
+
+def exchange_pattern_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, well-formed rows that are requests, responses or other."""
+    return windows.exchange_pattern_mix(parse.parse_requests(_records(spark, data_dir)))
+
+
+def requests_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct actions per user."""
+    return windows.requests_per_user(_requests(spark, data_dir))
+
+
+def action_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action, how many raw URLs and undecoded paths collapse into it."""
+    return windows.action_path_variants(_requests(spark, data_dir, extra=["request_url"]))
+
+
+def distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users per window and action."""
+    return windows.distinct_users_per_window(_requests(spark, data_dir))
+
+
+def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog distinct users per window and action."""
+    return windows.approx_distinct_users_per_window(_requests(spark, data_dir))
+
+
+# -- rankings -----------------------------------------------------------------
+
+
+def top_n_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3 busiest actions of every sliding window."""
+    return _ranked(spark, data_dir)
+
+
+def window_ranking_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's top 3 as an ordered array of (action, request_count)."""
+    return ranking.ranking_lists(_ranked(spark, data_dir))
+
+
+def flatten_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's ranked list turned back into rows, position as rank."""
+    return ranking.flatten_ranking(ranking.ranking_lists(_ranked(spark, data_dir)))
+
+
+def top_n_ties_at_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose top-3 cut falls inside a tie."""
+    return ranking.ties_at_cut(_counts(spark, data_dir))
+
+
+def index_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked rows whose search document ids collide."""
+    return ranking.index_key_collisions(_ranked(spark, data_dir))
+
+
+def search_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ranked row as the search document the ranking job sends."""
+    return documents.search_documents(_ranked(spark, data_dir))
+
+
+def action_share_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 3 actions per window with their share of the window's requests."""
+    counts = _counts(spark, data_dir)
+    return ranking.share_of_window(ranking.top_n(counts), windows.window_totals(counts))
+
+
+def top_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3 users with most requests in each sliding window."""
+    counts = windows.sliding_window_count(_requests(spark, data_dir), key="user_id")
+    return ranking.top_n(counts, key="user_id")
+
+
+def top10_hourly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 busiest actions of each non-overlapping one-hour window."""
+    return _ranked(spark, data_dir, HOURLY)
+
+
+def top_n_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions entering a window's top 3 that were not in the previous window's."""
+    counts = _counts(spark, data_dir)
+    return ranking.top_n_entries(ranking.top_n(counts), counts)
+
+
+def heavy_hitter_actions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions with at least 5% of a window's requests, with their counts."""
+    counts = _counts(spark, data_dir)
+    return ranking.heavy_hitters(counts, windows.window_totals(counts))
+
+
+def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of each action's per-window request count."""
+    return ranking.count_quantiles(_counts(spark, data_dir))
+
+
+def action_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each action's count for the windows after its history."""
+    return forecast_counts(_counts(spark, data_dir))
+
+
+def window_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose count departs sharply from the action's usual level."""
+    return window_anomalies(_counts(spark, data_dir))
+
+
+# -- store writes (batch) -----------------------------------------------------
+
+
+def ranking_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every window and upsert the ranked rows into the index snapshot."""
+    index = T.read_table(spark, data_dir, T.INDEX_DOCS)
+    return documents.upsert_index(index, documents.index_writes(_ranked(spark, data_dir)))
+
+
+def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rows encoded back into enveloped JSON messages with no key."""
+    return publish.encode_messages(_requests(spark, data_dir))
+
+
+# -- record-level quality -----------------------------------------------------
+
+
+def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys the landing wrote more than once."""
+    return quality.landing_duplicates(_records(spark, data_dir))
+
+
+def repeated_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bodies carried by more than one distinct record (producer retries)."""
+    return quality.repeated_bodies(_records(spark, data_dir))
+
+
+def parse_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per arrival hour and reason."""
+    decoded = parse.decode_records(_records(spark, data_dir))
+    rejected = (
+        decoded.where(F.col("reason").isNotNull())
+        .select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "reason")
+        .distinct()
+    )
+    return quality.parse_error_summary(rejected)
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last committed offset, partition end and unread records per group and partition."""
+    offsets = T.read_table(spark, data_dir, T.CONSUMER_OFFSETS)
+    return quality.consumer_lag(
+        offsets, _records(spark, data_dir, T.REQUEST_LOG), _records(spark, data_dir, T.REQUEST_LOG_WRAPPED)
+    )
+
+
+# -- lateness -----------------------------------------------------------------
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_watermarks(_requests(spark, data_dir, extra=["kafka_timestamp"]))
+
+
+def late_aware_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding counts where rows late for a window are dropped from that window."""
+    return late_aware_counts(_arrivals(spark, data_dir))
+
+
+def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that arrived too late for at least one of their windows."""
+    return late_rows(_arrivals(spark, data_dir))
+
+
+def watermark_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermark progress and late rows per arrival minute."""
+    return watermark_by_minute(_arrivals(spark, data_dir))

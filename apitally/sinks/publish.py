@@ -1,0 +1,70 @@
+"""Encode typed request rows as enveloped JSON messages and publish them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _utc_text(ms: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of epoch milliseconds in UTC, whatever the session zone."""
+    day = F.floor(ms / F.lit(86_400_000)).cast("int")
+    sec = F.pmod(F.floor(ms / F.lit(1000)), F.lit(86_400)).cast("int")
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
+        F.lit(" "),
+        two(F.floor(sec / 3600)),
+        F.lit(":"),
+        two(F.floor(F.pmod(sec, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two(F.pmod(sec, F.lit(60))),
+    )
+
+
+def encoded_action(action: Column) -> Column:
+    """The action as a relative URL whose action is the same text.
+
+    UTF-8 percent-encoding of everything but ``A-Z a-z 0-9 . - * _`` (a space
+    becomes ``%20``, not ``+``), so decoding gives back the exact action.
+    """
+    return F.replace(F.url_encode(action), F.lit("+"), F.lit("%20"))
+
+
+def encode_messages(requests: DataFrame) -> DataFrame:
+    """One message per row: null key and ``{"jsonContent": "<payload JSON>"}``."""
+    payload = F.to_json(
+        F.struct(
+            _utc_text(F.col("event_time_ms")).alias("time"),
+            encoded_action(F.col("action")).alias("requestUrl"),
+            F.col("user_id").cast("string").alias("userId"),
+            F.col("exchange_pattern").alias("exchangePattern"),
+        )
+    )
+    return requests.select(
+        F.lit(None).cast("string").alias("msg_key"),
+        F.to_json(F.struct(payload.alias("jsonContent"))).alias("value"),
+    )
+
+
+def publish(messages: DataFrame, topic: str, bootstrap_servers: str | None = None, path: str | None = None) -> None:
+    """Write each message to a topic: Kafka when servers are given, else text files.
+
+    Kafka needs the ``spark-sql-kafka`` package on the classpath; without a
+    broker the same rows are written as one message per line under ``path``.
+    """
+    if bootstrap_servers:
+        (
+            messages.select(F.col("msg_key").alias("key"), "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .save()
+        )
+    elif path:
+        messages.select("value").write.mode("errorifexists").text(path)
+    else:
+        raise ValueError("give bootstrap_servers or path")

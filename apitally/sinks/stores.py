@@ -1,0 +1,102 @@
+"""Result stores written from micro-batches: console, search index, hash.
+
+The index and hash stores here are Parquet tables with one folder per
+version; each micro-batch writes the version named by its batch id, merged
+from the latest earlier version. A replayed batch rewrites the same version
+from the same base, so replays change nothing. Real clients (a search
+cluster's bulk API, a key-value server's hash set) plug in through
+``PartitionWriter`` and run once per partition on the executors.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterable
+from typing import Protocol
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+from apitally.sinks import documents
+
+
+def print_rows(df: DataFrame, order: list[str], label: str) -> None:
+    """Print every row to standard output, streamed to the driver one
+    partition at a time (never the whole batch at once)."""
+    print(f"-- {label}")
+    for row in df.orderBy(*order).toLocalIterator():
+        print(", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+
+
+class PartitionWriter(Protocol):
+    """A client that takes one partition's rows in one call (bulk or pipeline)."""
+
+    def __call__(self, rows: Iterable[Row]) -> None: ...
+
+
+def write_partitions(df: DataFrame, writer_factory: Callable[[], PartitionWriter]) -> None:
+    """Send each partition through a client made on the executor."""
+
+    def send(rows):
+        writer_factory()(rows)
+
+    df.foreachPartition(send)
+
+
+class VersionedTable:
+    """A Parquet table kept as ``version=<n>`` folders; the largest n is current."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _version_path(self, version: int) -> str:
+        return os.path.join(self.path, f"version={version}")
+
+    def versions(self) -> list[int]:
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return []
+        return sorted(r[0] for r in df.select("version").distinct().collect())
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        found = [v for v in self.versions() if before is None or v < before]
+        if not found:
+            return None
+        return self.spark.read.parquet(self._version_path(found[-1]))
+
+    def write(self, version: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._version_path(version))
+
+
+class IndexStore(VersionedTable):
+    """Search index stand-in: whole documents replaced by id."""
+
+    def seed(self, snapshot: DataFrame) -> None:
+        self.write(-1, snapshot.select(*documents.INDEX_COLUMNS))
+
+    def upsert(self, batch_id: int, ranked: DataFrame) -> None:
+        base = self.read(before=batch_id)
+        if base is None:
+            base = self.spark.createDataFrame([], self._schema())
+        self.write(batch_id, documents.upsert_index(base, documents.index_writes(ranked)))
+
+    def _schema(self) -> str:
+        return (
+            "doc_id string, index_name string, doc_type string, doc_time bigint, "
+            "doc_action string, doc_count bigint, doc_version bigint, indexed_at timestamp"
+        )
+
+
+class HashStore(VersionedTable):
+    """Key-value hash stand-in: setting a field replaces its value."""
+
+    def seed(self, snapshot: DataFrame) -> None:
+        self.write(-1, snapshot.select("hash_key", "field", "value"))
+
+    def upsert(self, batch_id: int, ranked: DataFrame) -> None:
+        base = self.read(before=batch_id)
+        if base is None:
+            base = self.spark.createDataFrame([], "hash_key string, field string, value string")
+        self.write(batch_id, documents.upsert_hash(base, documents.hash_entries(ranked)))

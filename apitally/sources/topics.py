@@ -1,0 +1,117 @@
+"""Readers for landed topic records and the other input tables.
+
+A landed topic table holds one row per consumed record: ``topic``,
+``kafka_partition``, ``kafka_offset``, ``kafka_timestamp``, ``msg_key`` and
+``value``. At-least-once landing can write a record twice; such copies are
+identical, so every job keeps one row per record key.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from apitally.settings import RECORD_KEY
+
+# Declared schema of a landed topic record (never inferred).
+RECORD_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("kafka_timestamp", TimestampType()),
+        StructField("msg_key", StringType()),
+        StructField("value", StringType()),
+    ]
+)
+
+# Tables the jobs read, by name: the ranking topic, the SQL topic, consumer
+# group commits and snapshots of the two result stores.
+REQUEST_LOG = "request_log"
+REQUEST_LOG_WRAPPED = "request_log_wrapped"
+CONSUMER_OFFSETS = "consumer_offsets"
+INDEX_DOCS = "index_docs"
+KV_HASH = "kv_hash"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Location of a named Parquet table inside a data folder."""
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one named Parquet table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_records(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) -> DataFrame:
+    """Batch read of a landed topic table with its declared record schema."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, name))
+
+
+def stream_records(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming read of landed topic records: every new file is new input.
+
+    ``folder`` is watched for new Parquet files (``file_glob`` narrows which
+    file names count). The file source records consumed files in the query
+    checkpoint, so a restarted query resumes after its last committed batch.
+    """
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) -> DataFrame:
+    """A landed topic table of a data folder, read as a stream from its start."""
+    return stream_records(spark, data_dir, file_glob=f"{name}.parquet")
+
+
+def kafka_records(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+) -> DataFrame:
+    """A Kafka topic as a stream of records with the landed-table columns.
+
+    ``starting_offsets`` applies only to a first start; a restarted query
+    resumes from the offsets in its checkpoint. Needs the Kafka connector
+    package on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        "topic",
+        raw["partition"].alias("kafka_partition"),
+        raw["offset"].alias("kafka_offset"),
+        raw["timestamp"].alias("kafka_timestamp"),
+        raw["key"].cast("string").alias("msg_key"),
+        raw["value"].cast("string").alias("value"),
+    )
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record key; landing copies are identical, so any copy will do."""
+    return records.dropDuplicates(RECORD_KEY)

@@ -1,0 +1,299 @@
+"""The streaming jobs: ranking, SQL hop count, topic dump and their variants.
+
+Every job runs on Structured Streaming with checkpoints under the session's
+checkpoint folder. The ``(spark, data_dir)`` functions replay a landed topic
+table of ``data_dir`` as a stream (``availableNow``: all data present, then
+stop) and return the job's output table read back as a batch DataFrame; a
+production deployment passes a Kafka stream (``sources.topics.kafka_records``)
+and a processing-time trigger instead.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from apitally.functions import parsing as P
+from apitally.operators import ranking
+from apitally.operators.windows import SQL_HOP_COUNT, window_end_ms
+from apitally.settings import DEFAULTS, JobSettings, new_run_dir
+from apitally.sinks import stores
+from apitally.sources import topics as T
+from apitally.streaming import stages
+
+RANKED_SCHEMA = "window_end_ms bigint, action string, request_count bigint, rnk bigint"
+COUNTS_SCHEMA = "window_end_ms bigint, action string, request_count bigint"
+CHANGELOG_SCHEMA = "end_window timestamp, action string, total bigint, is_add boolean"
+DUMP_SCHEMA = "kafka_partition int, kafka_offset bigint, json_content string"
+RAW_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, value string"
+
+REQUESTS_VIEW = "api_requests"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    cols = [c.split()[0] for c in schema.split(",")]
+    try:
+        return spark.read.parquet(path).select(*cols)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+@dataclass
+class RankingJob:
+    """Parse, count per sliding window, rank each closed window, deliver.
+
+    Each micro-batch of closed-window counts is ranked with the batch top-N
+    (a bounded group limit per window): all counts of a window close in the
+    same batch, and the count state is already released by the watermark.
+    The batch is written to the ranked table (one folder per batch id, so a
+    replay overwrites itself), printed, and upserted into the optional
+    search index and hash stores.
+    """
+
+    spark: SparkSession
+    run_dir: str
+    settings: JobSettings = DEFAULTS
+    console: bool = True
+    index: stores.IndexStore | None = None
+    hash_store: stores.HashStore | None = None
+    envelope_depth: int = 1
+    paths: dict = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.paths = {
+            name: os.path.join(self.run_dir, name)
+            for name in ("decoded", "ingest_checkpoint", "rank_checkpoint", "ranked")
+        }
+
+    def run(self, records: DataFrame) -> None:
+        """Process everything available in ``records`` and stop."""
+        p = self.paths
+        stages.run_to_end(
+            lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth)
+        )
+        stages.run_to_end(self._start_ranking)
+
+    def _start_ranking(self):
+        counts = stages.window_counts(stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings)
+        return (
+            counts.writeStream.outputMode("append")
+            .foreachBatch(self._deliver)
+            .option("checkpointLocation", self.paths["rank_checkpoint"])
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.select(window_end_ms().alias("window_end_ms"), "action", "request_count")
+        ranked = ranking.top_n(counts, self.settings.top_n).persist()
+        try:
+            ranked.write.mode("overwrite").parquet(os.path.join(self.paths["ranked"], f"batch_id={batch_id}"))
+            if self.console:
+                stores.print_rows(ranked, ["window_end_ms", "rnk"], f"ranked windows, batch {batch_id}")
+            if self.index is not None:
+                self.index.upsert(batch_id, ranked)
+            if self.hash_store is not None:
+                self.hash_store.upsert(batch_id, ranked)
+        finally:
+            ranked.unpersist()
+
+    def ranked(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.paths["ranked"], RANKED_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        rows = stages.DECODED_SCHEMA.simpleString()
+        try:
+            decoded = self.spark.read.schema(stages.DECODED_SCHEMA).parquet(self.paths["decoded"])
+        except AnalysisException:
+            decoded = self.spark.createDataFrame([], rows)
+        return decoded.where(F.col("status") == stages.QUARANTINE).select(
+            "kafka_partition", "kafka_offset", "value", "reason"
+        )
+
+
+def api_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 10 minutes of event time, the top 3 actions of the last 30 minutes.
+
+    Reads the ranking topic as a stream, quarantines malformed records,
+    prints the ranked rows and upserts one search document per ranked row
+    into the index (seeded from the index snapshot).
+    """
+    run_dir = new_run_dir(spark, "api-ranking")
+    index = stores.IndexStore(spark, os.path.join(run_dir, "index"))
+    index.seed(T.read_table(spark, data_dir, T.INDEX_DOCS))
+    job = RankingJob(spark, run_dir, index=index)
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+    return job.ranked()
+
+
+def stream_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ranking of closed windows, each emitted once."""
+    job = RankingJob(spark, new_run_dir(spark, "stream-top-n"), console=False)
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+    return job.ranked()
+
+
+def api_ranking_kv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking job writing each ranked row into a key-value hash.
+
+    Returns the whole hash store afterwards, starting from its snapshot.
+    """
+    run_dir = new_run_dir(spark, "api-ranking-kv")
+    store = stores.HashStore(spark, os.path.join(run_dir, "hash"))
+    store.seed(T.read_table(spark, data_dir, T.KV_HASH))
+    job = RankingJob(spark, run_dir, hash_store=store)
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+    return store.read()
+
+
+def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append-mode sliding counts, each window emitted once when it closes."""
+    run_dir = new_run_dir(spark, "stream-window-counts")
+    decoded = os.path.join(run_dir, "decoded")
+    out = os.path.join(run_dir, "counts")
+    records = T.stream_table(spark, data_dir, T.REQUEST_LOG)
+    stages.run_to_end(lambda: stages.start_ingest(records, decoded, os.path.join(run_dir, "ingest_checkpoint")))
+
+    def start():
+        counts = stages.window_counts(stages.decoded_requests(spark, decoded))
+        return (
+            counts.select(window_end_ms().alias("window_end_ms"), "action", "request_count")
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", os.path.join(run_dir, "count_checkpoint"))
+            .trigger(availableNow=True)
+            .start(out)
+        )
+
+    stages.run_to_end(start)
+    return _read_or_empty(spark, out, COUNTS_SCHEMA)
+
+
+@dataclass
+class HopCountSqlJob:
+    """Sliding counts in SQL over the doubly wrapped topic, as an add-only changelog."""
+
+    spark: SparkSession
+    run_dir: str
+    settings: JobSettings = DEFAULTS
+    console: bool = True
+    view: str = REQUESTS_VIEW
+
+    def __post_init__(self) -> None:
+        self.decoded = os.path.join(self.run_dir, "decoded")
+        self.out = os.path.join(self.run_dir, "changelog")
+
+    def run(self, records: DataFrame) -> None:
+        stages.run_to_end(
+            lambda: stages.start_ingest(
+                records, self.decoded, os.path.join(self.run_dir, "ingest_checkpoint"), envelope_depth=2
+            )
+        )
+        stages.run_to_end(self._start)
+
+    def _start(self):
+        requests = stages.watermarked(stages.decoded_requests(self.spark, self.decoded), self.settings)
+        requests.createOrReplaceTempView(self.view)
+        query = SQL_HOP_COUNT.format(
+            requests=self.view,
+            size=f"'{self.settings.window_size_ms} milliseconds'",
+            slide=f"'{self.settings.window_slide_ms} milliseconds'",
+        )
+        changelog = self.spark.sql(query).select("*", F.lit(True).alias("is_add"))
+        return (
+            changelog.writeStream.outputMode("append")
+            .foreachBatch(self._deliver)
+            .option("checkpointLocation", os.path.join(self.run_dir, "sql_checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(self.out, f"batch_id={batch_id}"))
+        if self.console:
+            stores.print_rows(
+                self.spark.read.parquet(os.path.join(self.out, f"batch_id={batch_id}")),
+                ["end_window", "action"],
+                f"changelog, batch {batch_id}",
+            )
+
+    def changelog(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.out, CHANGELOG_SCHEMA)
+
+
+def api_hop_count_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per action per sliding window over the SQL topic, from its start."""
+    job = HopCountSqlJob(spark, new_run_dir(spark, "api-hop-sql"))
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED))
+    return job.changelog()
+
+
+def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every record of the SQL topic as a one-column table (jsonContent).
+
+    Records whose value is null or not a JSON object go to the quarantine.
+    """
+    run_dir = new_run_dir(spark, "topic-dump")
+    out = os.path.join(run_dir, "rows")
+    rejected = os.path.join(run_dir, "quarantine")
+    records = stages.drop_landing_copies(T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED))
+    env = records.select(
+        "kafka_partition", "kafka_offset", "value", P.parse_json(F.col("value"), P.ENVELOPE_SCHEMA).alias("_env")
+    )
+    tagged = env.select(
+        "kafka_partition",
+        "kafka_offset",
+        "value",
+        F.col("_env.jsonContent").alias("json_content"),
+        P.is_json_object(F.col("_env")).alias("_ok"),
+    )
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = batch.where(F.col("_ok")).select("kafka_partition", "kafka_offset", "json_content")
+            rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+            bad = batch.where(~F.col("_ok")).select(
+                "kafka_partition",
+                "kafka_offset",
+                "value",
+                F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("bad_envelope")).alias("reason"),
+            )
+            bad.write.mode("overwrite").parquet(os.path.join(rejected, f"batch_id={batch_id}"))
+            stores.print_rows(rows, ["kafka_partition", "kafka_offset"], f"topic rows, batch {batch_id}")
+        finally:
+            batch.unpersist()
+
+    def start():
+        return (
+            tagged.writeStream.foreachBatch(deliver)
+            .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    stages.run_to_end(start)
+    return _read_or_empty(spark, out, DUMP_SCHEMA)
+
+
+def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking topic read as a stream: every distinct record once, unparsed."""
+    run_dir = new_run_dir(spark, "source-raw-log")
+    out = os.path.join(run_dir, "records")
+    records = stages.drop_landing_copies(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+
+    def start():
+        return (
+            records.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value")
+            .writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
+            .trigger(availableNow=True)
+            .start(out)
+        )
+
+    stages.run_to_end(start)
+    return _read_or_empty(spark, out, RAW_SCHEMA)

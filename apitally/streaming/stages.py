@@ -1,0 +1,153 @@
+"""Streaming stages shared by the jobs.
+
+Two stages, each its own query with its own checkpoint:
+
+* ``start_ingest`` reads topic records, removes landing copies, decodes
+  them and appends typed rows and rejected records (with their reason) to
+  one Parquet table partitioned by ``status``, through the exactly-once file
+  sink. Rejected records are the quarantine.
+* ``decoded_requests`` streams that table's well-formed request rows back;
+  ``window_counts`` adds the event-time watermark and the sliding count in
+  append mode, which emits each window once and then drops its state.
+
+Splitting the stages keeps exactly one watermark per query: landing copies
+are matched within a processing-time horizon, so no record is ever dropped
+for arriving late, while the count follows event time.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from apitally.functions import parsing as P
+from apitally.operators import parse
+from apitally.operators.windows import hop_window
+from apitally.settings import DEFAULTS, RECORD_KEY, JobSettings
+
+OK = "ok"
+QUARANTINE = "quarantine"
+
+# Processing-time horizon within which a landing copy is recognised.
+COPY_HORIZON = "1 hour"
+
+DECODED_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("kafka_timestamp", TimestampType()),
+        StructField("reason", StringType()),
+        StructField("value", StringType()),
+        StructField("user_id", LongType()),
+        StructField("action", StringType()),
+        StructField("exchange_pattern", StringType()),
+        StructField("event_time", TimestampType()),
+        StructField("event_time_ms", LongType()),
+        StructField("status", StringType()),
+    ]
+)
+
+
+def drop_landing_copies(records: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+    """Keep the first copy of each record key seen within ``horizon``.
+
+    The horizon is processing time, so the state of a key is released after
+    it and no row is ever treated as late.
+    """
+    return (
+        records.withColumn("_seen_at", F.current_timestamp())
+        .withWatermark("_seen_at", horizon)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        .drop("_seen_at")
+    )
+
+
+def decoded_rows(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+    """Typed rows and rejected records in one frame, tagged by ``status``.
+
+    Rejected rows keep their raw value; well-formed rows drop it.
+    """
+    d = parse.decode_records(records, envelope_depth)
+    bad = F.col("reason").isNotNull()
+    return d.select(
+        "topic",
+        "kafka_partition",
+        "kafka_offset",
+        "kafka_timestamp",
+        "reason",
+        F.when(bad, F.col("value")).alias("value"),
+        "user_id",
+        "action",
+        "exchange_pattern",
+        "event_time",
+        "event_time_ms",
+        F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(OK)).alias("status"),
+    )
+
+
+def start_ingest(
+    records: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    envelope_depth: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the decode stage: records to the ``status``-partitioned table."""
+    writer = (
+        decoded_rows(drop_landing_copies(records), envelope_depth)
+        .writeStream.format("parquet")
+        .partitionBy("status")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
+    return writer.start(out_dir)
+
+
+def decoded_requests(spark: SparkSession, decoded_dir: str) -> DataFrame:
+    """Stream of well-formed request rows from the decoded table."""
+    rows = spark.readStream.schema(DECODED_SCHEMA).parquet(decoded_dir)
+    return rows.where((F.col("status") == OK) & P.is_request(F.col("exchange_pattern")))
+
+
+def watermarked(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Requests with the event-time watermark: largest event time minus the delay."""
+    return requests.withWatermark("event_time", settings.watermark_delay)
+
+
+def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Append-mode sliding counts: ``window`` struct, ``action``, ``request_count``."""
+    return (
+        watermarked(requests, settings)
+        .groupBy(hop_window(settings).alias("window"), "action")
+        .agg(F.count(F.lit(1)).alias("request_count"))
+    )
+
+
+def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3, pause_s: float = 15.0) -> None:
+    """Run an available-now query to the end, restarting it from its
+    checkpoint after a failure (up to ``attempts`` restarts, ``pause_s`` apart)."""
+    failures = 0
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            return
+        except Exception:
+            failures += 1
+            if failures > attempts:
+                raise
+            time.sleep(pause_s)
