@@ -31,9 +31,10 @@ def hop_window(settings: JobSettings = DEFAULTS, time_col: str = "event_time") -
     return F.window(F.col(time_col), settings.window_duration, settings.slide_duration)
 
 
-def window_end_ms(window: Column = F.col("window")) -> Column:
-    """Exclusive window end as epoch milliseconds."""
-    return F.unix_millis(window["end"])
+def window_end_ms(window: Column | None = None) -> Column:
+    """Exclusive window end (of the ``window`` column by default) as epoch ms."""
+    w = F.col("window") if window is None else window
+    return F.unix_millis(w["end"])
 
 
 def with_windows(rows: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
