@@ -20,7 +20,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from apitally.settings import RECORD_KEY
 
 # Declared schema of a landed topic record (never inferred).
 RECORD_SCHEMA = StructType(
@@ -110,8 +109,3 @@ def kafka_records(
         raw["key"].cast("string").alias("msg_key"),
         raw["value"].cast("string").alias("value"),
     )
-
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record key; landing copies are identical, so any copy will do."""
-    return records.dropDuplicates(RECORD_KEY)
