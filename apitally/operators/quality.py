@@ -7,6 +7,48 @@ from pyspark.sql import functions as F
 
 from apitally.settings import RECORD_KEY
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# record-level views; tests compare the DataFrame jobs with them.
+LANDING_DUPLICATES_SQL = """
+SELECT topic, kafka_partition, kafka_offset, count(*) AS copies
+FROM request_log
+GROUP BY topic, kafka_partition, kafka_offset
+HAVING count(*) > 1
+"""
+
+REPEATED_BODIES_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, value
+  FROM request_log WHERE value IS NOT NULL
+)
+SELECT value, count(*) AS records, count(DISTINCT kafka_partition) AS partitions
+FROM records
+GROUP BY value
+HAVING count(*) > 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH last_commit AS (
+  SELECT group_id, topic, kafka_partition,
+         arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset,
+         max(commit_time) AS commit_time
+  FROM consumer_offsets
+  GROUP BY group_id, topic, kafka_partition
+),
+ends AS (
+  SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset
+  FROM (SELECT topic, kafka_partition, kafka_offset FROM request_log
+        UNION ALL
+        SELECT topic, kafka_partition, kafka_offset FROM request_log_wrapped)
+  GROUP BY topic, kafka_partition
+)
+SELECT c.group_id, c.topic, c.kafka_partition, c.committed_offset, c.commit_time,
+       coalesce(e.end_offset, 0) AS end_offset,
+       coalesce(e.end_offset, 0) - greatest(c.committed_offset, 0) AS lag
+FROM last_commit c
+LEFT JOIN ends e ON c.topic = e.topic AND c.kafka_partition = e.kafka_partition
+"""
+
 
 def landing_duplicates(records: DataFrame) -> DataFrame:
     """Record keys the landing wrote more than once, with the number of copies."""

@@ -164,3 +164,26 @@ def test_source_raw_log_reads_each_record_once(spark, odd_dir):
     assert len(got) == len(rows)
     assert {(r.kafka_partition, r.kafka_offset, r.value) for r in got} == {
         (r["kafka_partition"], r["kafka_offset"], r["value"]) for r in rows}
+
+
+def test_stream_window_counts(spark, odd_dir):
+    reqs = model.requests(read_rows(odd_dir, "request_log"))
+    final = max(r["event_time_ms"] for r in reqs) - 10_000
+    expected = {k: v for k, v in model.sliding_counts(reqs).items() if k[0] <= final}
+    rows = jobs.stream_window_counts(spark, odd_dir).collect()
+    got = {(r.window_end_ms, r.action): r.request_count for r in rows}
+    assert len(rows) == len(got)
+    assert got == expected
+
+
+def test_ranking_kv_job_store(spark, odd_dir):
+    reqs = model.requests(read_rows(odd_dir, "request_log"))
+    final = max(r["event_time_ms"] for r in reqs) - 10_000
+    store = {(r["hash_key"], r["field"]): r["value"] for r in read_rows(odd_dir, "kv_hash")}
+    for (e, a), (v, _) in model.top_n(model.sliding_counts(reqs)).items():
+        if e <= final:
+            store[("api-monitor", f"{e}{a}")] = str(v)
+    rows = jobs.api_ranking_kv_job(spark, odd_dir).collect()
+    got = {(r.hash_key, r.field): r.value for r in rows}
+    assert len(rows) == len(got)
+    assert got == store
