@@ -15,7 +15,7 @@ from apitally.functions import parsing as P
 from apitally.operators import parse, quality, ranking, windows
 from apitally.operators.forecast import forecast_counts, window_anomalies
 from apitally.operators.lateness import arrival_watermarks, late_aware_counts, late_rows, watermark_by_minute
-from apitally.settings import DEFAULTS, JobSettings
+from apitally.settings import DEFAULTS, JobSettings, materialized
 from apitally.sinks import documents, publish
 from apitally.sources import topics as T
 
@@ -181,7 +181,7 @@ def flatten_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_ties_at_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose top-3 cut falls inside a tie."""
-    return ranking.ties_at_cut(_counts(spark, data_dir))
+    return ranking.ties_at_cut(materialized(_counts(spark, data_dir)))
 
 
 def index_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def search_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_share_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 3 actions per window with their share of the window's requests."""
-    counts = _counts(spark, data_dir)
+    counts = materialized(_counts(spark, data_dir))
     return ranking.share_of_window(ranking.top_n(counts), windows.window_totals(counts))
 
 
@@ -213,13 +213,13 @@ def top10_hourly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions entering a window's top 3 that were not in the previous window's."""
-    counts = _counts(spark, data_dir)
+    counts = materialized(_counts(spark, data_dir))
     return ranking.top_n_entries(ranking.top_n(counts), counts)
 
 
 def heavy_hitter_actions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions with at least 5% of a window's requests, with their counts."""
-    counts = _counts(spark, data_dir)
+    counts = materialized(_counts(spark, data_dir))
     return ranking.heavy_hitters(counts, windows.window_totals(counts))
 
 
@@ -230,7 +230,7 @@ def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def action_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of each action's count for the windows after its history."""
-    return forecast_counts(_counts(spark, data_dir))
+    return forecast_counts(materialized(_counts(spark, data_dir)))
 
 
 def window_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

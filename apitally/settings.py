@@ -6,7 +6,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Window, ranking and watermark settings of the ranking job: 30-minute
 # windows sliding every 10 minutes, top 3 per window, 10 s out-of-order delay.
@@ -75,3 +75,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For intermediates read by several branches of one plan: the URL and
+    time parsers hold state that keeps Spark from recognising two branches
+    as the same exchange, so without this each branch would decode the raw
+    log again. The checkpoint lives under the shared checkpoint folder.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -4,7 +4,6 @@ import os
 import sys
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,8 +44,3 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def sf_dir():
     return os.path.join(data_root(), "sf0.01")
-
-
-def read_rows(folder: str, name: str) -> list[dict]:
-    """A table of a data folder as plain Python rows."""
-    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import model
 import pytest
-from conftest import read_rows
 
 from apitally.plans import batch
 
@@ -18,7 +17,7 @@ def folder(request, odd_dir, sf_dir):
 
 @pytest.fixture(scope="module")
 def reqs(folder):
-    return model.requests(read_rows(folder, "request_log"))
+    return model.requests(model.read_rows(folder, "request_log"))
 
 
 @pytest.fixture(scope="module")
@@ -164,7 +163,7 @@ def test_per_user_and_distinct_users(spark, folder, reqs, counts):
 
 def test_exchange_pattern_mix(spark, folder):
     mix = defaultdict(lambda: [0, 0, 0])
-    for r in model.distinct_records(read_rows(folder, "request_log")):
+    for r in model.distinct_records(model.read_rows(folder, "request_log")):
         d = model.decode(r["value"])
         if d["reason"]:
             continue
@@ -193,7 +192,7 @@ def test_quantiles_are_values_within_rank_error(spark, folder, counts):
 
 
 def test_path_variants(spark, folder):
-    reqs = model.requests(read_rows(folder, "request_log"))
+    reqs = model.requests(model.read_rows(folder, "request_log"))
     per = defaultdict(lambda: [0, set(), set()])
     for r in reqs:
         per[r["action"]][0] += 1

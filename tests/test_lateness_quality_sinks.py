@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import model
 import pytest
-from conftest import read_rows
 from pyspark.sql import functions as F
 
 from apitally.operators import parse
@@ -33,7 +32,7 @@ def _arrival_walk(reqs):
 
 
 def test_late_rows_and_late_aware_counts(spark, folder):
-    reqs = model.requests(read_rows(folder, "request_log"))
+    reqs = model.requests(model.read_rows(folder, "request_log"))
     walked, final = _arrival_walk(reqs)
     late = {}
     counted = Counter()
@@ -55,7 +54,7 @@ def test_late_rows_and_late_aware_counts(spark, folder):
 
 
 def test_watermark_by_arrival_minute(spark, folder):
-    reqs = model.requests(read_rows(folder, "request_log"))
+    reqs = model.requests(model.read_rows(folder, "request_log"))
     walked, _ = _arrival_walk(reqs)
     per = defaultdict(lambda: [0, None, 0])
     for r, wm in walked:
@@ -77,7 +76,7 @@ def test_watermark_by_arrival_minute(spark, folder):
 
 
 def test_landing_duplicates_and_repeated_bodies(spark, folder):
-    rows = read_rows(folder, "request_log")
+    rows = model.read_rows(folder, "request_log")
     keys = Counter((r["topic"], r["kafka_partition"], r["kafka_offset"]) for r in rows)
     got = {(r.topic, r.kafka_partition, r.kafka_offset): r.copies for r in batch.landing_duplicates(spark, folder).collect()}
     assert got == {k: n for k, n in keys.items() if n > 1}
@@ -92,7 +91,7 @@ def test_landing_duplicates_and_repeated_bodies(spark, folder):
 
 def test_parse_error_summary(spark, folder):
     c = Counter()
-    for r in model.distinct_records(read_rows(folder, "request_log")):
+    for r in model.distinct_records(model.read_rows(folder, "request_log")):
         reason = model.decode(r["value"])["reason"]
         if reason:
             c[(r["kafka_timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None), reason)] += 1
@@ -103,11 +102,11 @@ def test_parse_error_summary(spark, folder):
 def test_consumer_lag(spark, folder):
     ends = {}
     for name in ("request_log", "request_log_wrapped"):
-        for r in read_rows(folder, name):
+        for r in model.read_rows(folder, name):
             k = (r["topic"], r["kafka_partition"])
             ends[k] = max(ends.get(k, -1), r["kafka_offset"] + 1)
     last = {}
-    for r in read_rows(folder, "consumer_offsets"):
+    for r in model.read_rows(folder, "consumer_offsets"):
         k = (r["group_id"], r["topic"], r["kafka_partition"])
         cand = (r["commit_time"], r["committed_offset"])
         if k not in last or cand > last[k]:
@@ -154,8 +153,8 @@ def test_publish_odd_actions(spark):
 
 
 def test_index_backfill(spark, folder):
-    snapshot = {r["doc_id"]: r for r in read_rows(folder, "index_docs")}
-    counts = model.sliding_counts(model.requests(read_rows(folder, "request_log")))
+    snapshot = {r["doc_id"]: r for r in model.read_rows(folder, "index_docs")}
+    counts = model.sliding_counts(model.requests(model.read_rows(folder, "request_log")))
     top = model.top_n(counts)
     writes = defaultdict(list)
     for (e, a), (v, k) in top.items():

@@ -12,7 +12,6 @@ import tempfile
 from datetime import datetime, timezone
 
 import model
-from conftest import read_rows
 
 from apitally.settings import new_run_dir
 from apitally.sources import topics as T
@@ -126,7 +125,7 @@ def test_restart_counts_late_rows_only_in_open_windows(spark):
 
 
 def test_ranking_job_equals_batch_ranking_up_to_final_watermark(spark, odd_dir):
-    reqs = model.requests(read_rows(odd_dir, "request_log"))
+    reqs = model.requests(model.read_rows(odd_dir, "request_log"))
     final = max(r["event_time_ms"] for r in reqs) - 10_000
     expected = {k: v for k, v in model.top_n(model.sliding_counts(reqs)).items() if k[0] <= final}
     got = {(r.window_end_ms, r.action): (r.request_count, r.rnk) for r in jobs.stream_top_n(spark, odd_dir).collect()}
@@ -134,7 +133,7 @@ def test_ranking_job_equals_batch_ranking_up_to_final_watermark(spark, odd_dir):
 
 
 def test_sql_job_and_dump(spark, odd_dir):
-    reqs = model.requests(read_rows(odd_dir, "request_log_wrapped"), depth=2)
+    reqs = model.requests(model.read_rows(odd_dir, "request_log_wrapped"), depth=2)
     final = max(r["event_time_ms"] for r in reqs) - 10_000
     expected = {k: v for k, v in model.sliding_counts(reqs).items() if k[0] <= final}
     rows = jobs.api_hop_count_sql_job(spark, odd_dir).collect()
@@ -142,7 +141,7 @@ def test_sql_job_and_dump(spark, odd_dir):
     assert {(int(r.end_window.timestamp() * 1000), r.action): r.total for r in rows} == expected
     dump = {(r.kafka_partition, r.kafka_offset): r.json_content for r in jobs.topic_dump_job(spark, odd_dir).collect()}
     expected_dump = {}
-    for r in model.distinct_records(read_rows(odd_dir, "request_log_wrapped")):
+    for r in model.distinct_records(model.read_rows(odd_dir, "request_log_wrapped")):
         try:
             env = json.loads(r["value"]) if r["value"] is not None else None
         except ValueError:
@@ -159,7 +158,7 @@ def test_sql_job_and_dump(spark, odd_dir):
 
 
 def test_source_raw_log_reads_each_record_once(spark, odd_dir):
-    rows = model.distinct_records(read_rows(odd_dir, "request_log"))
+    rows = model.distinct_records(model.read_rows(odd_dir, "request_log"))
     got = jobs.source_raw_log(spark, odd_dir).collect()
     assert len(got) == len(rows)
     assert {(r.kafka_partition, r.kafka_offset, r.value) for r in got} == {
@@ -167,7 +166,7 @@ def test_source_raw_log_reads_each_record_once(spark, odd_dir):
 
 
 def test_stream_window_counts(spark, odd_dir):
-    reqs = model.requests(read_rows(odd_dir, "request_log"))
+    reqs = model.requests(model.read_rows(odd_dir, "request_log"))
     final = max(r["event_time_ms"] for r in reqs) - 10_000
     expected = {k: v for k, v in model.sliding_counts(reqs).items() if k[0] <= final}
     rows = jobs.stream_window_counts(spark, odd_dir).collect()
@@ -177,9 +176,9 @@ def test_stream_window_counts(spark, odd_dir):
 
 
 def test_ranking_kv_job_store(spark, odd_dir):
-    reqs = model.requests(read_rows(odd_dir, "request_log"))
+    reqs = model.requests(model.read_rows(odd_dir, "request_log"))
     final = max(r["event_time_ms"] for r in reqs) - 10_000
-    store = {(r["hash_key"], r["field"]): r["value"] for r in read_rows(odd_dir, "kv_hash")}
+    store = {(r["hash_key"], r["field"]): r["value"] for r in model.read_rows(odd_dir, "kv_hash")}
     for (e, a), (v, _) in model.top_n(model.sliding_counts(reqs)).items():
         if e <= final:
             store[("api-monitor", f"{e}{a}")] = str(v)
