@@ -241,6 +241,11 @@ def window_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- store writes (batch) -----------------------------------------------------
 
 
+def search_index_bulk_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typeless bulk-request lines that index every ranked row's document."""
+    return documents.bulk_actions(documents.search_documents(_ranked(spark, data_dir)))
+
+
 def ranking_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every window and upsert the ranked rows into the index snapshot."""
     index = T.read_table(spark, data_dir, T.INDEX_DOCS)

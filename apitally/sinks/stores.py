@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from apitally.sinks import documents
 
@@ -54,11 +53,18 @@ class VersionedTable:
         return os.path.join(self.path, f"version={version}")
 
     def versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        """Version numbers present, from a directory listing (no data read)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return []
-        return sorted(r[0] for r in df.select("version").distinct().collect())
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("version="):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         found = [v for v in self.versions() if before is None or v < before]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter, defaultdict
 
 import model
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from apitally.operators import parse
 from apitally.plans import batch
-from apitally.sinks import documents, publish
+from apitally.sinks import documents, publish, stores
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -186,3 +187,30 @@ def test_hash_upsert_is_idempotent(spark):
                 ("api-monitor-v0", "1000a"): "9", ("api-monitor", "1000c"): "2"}
     assert {(r.hash_key, r.field): r.value for r in once.collect()} == expected
     assert {(r.hash_key, r.field): r.value for r in twice.collect()} == expected
+
+
+def test_bulk_lines_through_partition_writer(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+
+    def factory():
+        def send(rows):
+            import uuid
+
+            with open(os.path.join(out, uuid.uuid4().hex), "w") as fh:
+                for r in rows:
+                    fh.write(r.bulk_lines + "\n")
+
+        return send
+
+    stores.write_partitions(batch.search_index_bulk_actions(spark, odd_dir), factory)
+    sent = []
+    for name in sorted(os.listdir(out)):
+        with open(os.path.join(out, name)) as fh:
+            lines = fh.read().splitlines()
+        for action, body in zip(lines[0::2], lines[1::2]):
+            meta = json.loads(action)["index"]
+            assert meta["_index"] == "api-monitor" and "_type" not in meta
+            sent.append((meta["_id"], json.dumps(json.loads(body), sort_keys=True)))
+    docs = [(r.doc_id, json.dumps(json.loads(r.body), sort_keys=True))
+            for r in batch.search_index_documents(spark, odd_dir).collect()]
+    assert sorted(sent) == sorted(docs)
