@@ -134,10 +134,15 @@ def well_formed(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
 
-def parse_requests(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
-    """Typed request rows of all well-formed records, one per distinct record."""
+def parse_requests(records: DataFrame, envelope_depth: int = 1, columns: list[str] | None = None) -> DataFrame:
+    """Typed request rows of all well-formed records, one per distinct record.
+
+    ``columns`` narrows the decoded columns kept (and shuffled) besides the
+    record position.
+    """
+    wanted = [c for c in (columns or REQUEST_COLUMNS) if c not in ("kafka_partition", "kafka_offset")]
     good = well_formed(decode_records(records, envelope_depth))
-    return good.select("topic", *REQUEST_COLUMNS).distinct().drop("topic")
+    return good.select("topic", "kafka_partition", "kafka_offset", *wanted).distinct().drop("topic")
 
 
 def quarantine(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
@@ -155,18 +160,19 @@ def filter_requests(requests: DataFrame) -> DataFrame:
     return requests.where(P.is_request(F.col("exchange_pattern")))
 
 
-def request_rows(records: DataFrame, envelope_depth: int = 1, extra: list[str] | None = None) -> DataFrame:
+def request_rows(records: DataFrame, columns: list[str] | None = None, envelope_depth: int = 1) -> DataFrame:
     """Distinct well-formed request rows: the input of every count.
 
-    The request filter runs before the de-duplication shuffle (copies carry
-    the same pattern), so responses never cross the network. ``extra`` names
-    further decoded columns to keep (for example ``kafka_timestamp``).
+    Returns ``kafka_partition``, ``kafka_offset`` and the decoded ``columns``
+    (all typed request columns by default). Only those columns cross the
+    de-duplication shuffle, and the request filter runs before it (copies
+    carry the same pattern), so responses never cross the network.
     """
-    cols = ["topic", *REQUEST_COLUMNS, *(extra or [])]
+    wanted = [c for c in (columns or REQUEST_COLUMNS) if c not in ("kafka_partition", "kafka_offset")]
     good = well_formed(decode_records(records, envelope_depth))
     return (
         filter_requests(good)
-        .select(*cols)
+        .select("topic", "kafka_partition", "kafka_offset", *wanted)
         .distinct()
         .drop("topic")
     )

@@ -26,12 +26,12 @@ def _records(spark: SparkSession, data_dir: str, name: str = T.REQUEST_LOG) -> D
     return T.read_records(spark, data_dir, name)
 
 
-def _requests(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return parse.request_rows(_records(spark, data_dir), extra=extra)
+def _requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return parse.request_rows(_records(spark, data_dir), columns)
 
 
 def _counts(spark: SparkSession, data_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
-    return windows.sliding_window_count(_requests(spark, data_dir), settings)
+    return windows.sliding_window_count(_requests(spark, data_dir, ["action", "event_time"]), settings)
 
 
 def _ranked(spark: SparkSession, data_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
@@ -95,9 +95,7 @@ def sql_job_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows that are requests ('request' ignoring case, untrimmed)."""
-    return _requests(spark, data_dir).select(
-        "kafka_partition", "kafka_offset", "user_id", "action", "exchange_pattern", "event_time_ms"
-    )
+    return _requests(spark, data_dir, ["user_id", "action", "exchange_pattern", "event_time_ms"])
 
 
 # -- counts -------------------------------------------------------------------
@@ -105,7 +103,7 @@ def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per action over the whole log."""
-    return windows.count_by_key(_requests(spark, data_dir))
+    return windows.count_by_key(_requests(spark, data_dir, ["action"]))
 
 
 def udaf_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +126,7 @@ def sliding_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_hop_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding count written in SQL, window end as a timestamp."""
-    return windows.sql_hop_count(spark, _requests(spark, data_dir))
+    return windows.sql_hop_count(spark, _requests(spark, data_dir, ["action", "event_time"]))
 
 
 def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,27 +136,28 @@ def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_pattern_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, well-formed rows that are requests, responses or other."""
-    return windows.exchange_pattern_mix(parse.parse_requests(_records(spark, data_dir)))
+    rows = parse.parse_requests(_records(spark, data_dir), columns=["exchange_pattern", "event_time"])
+    return windows.exchange_pattern_mix(rows)
 
 
 def requests_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct actions per user."""
-    return windows.requests_per_user(_requests(spark, data_dir))
+    return windows.requests_per_user(_requests(spark, data_dir, ["user_id", "action"]))
 
 
 def action_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per action, how many raw URLs and undecoded paths collapse into it."""
-    return windows.action_path_variants(_requests(spark, data_dir, extra=["request_url"]))
+    return windows.action_path_variants(_requests(spark, data_dir, ["action", "request_url"]))
 
 
 def distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users per window and action."""
-    return windows.distinct_users_per_window(_requests(spark, data_dir))
+    return windows.distinct_users_per_window(_requests(spark, data_dir, ["user_id", "action", "event_time"]))
 
 
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog distinct users per window and action."""
-    return windows.approx_distinct_users_per_window(_requests(spark, data_dir))
+    return windows.approx_distinct_users_per_window(_requests(spark, data_dir, ["user_id", "action", "event_time"]))
 
 
 # -- rankings -----------------------------------------------------------------
@@ -202,7 +201,7 @@ def action_share_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3 users with most requests in each sliding window."""
-    counts = windows.sliding_window_count(_requests(spark, data_dir), key="user_id")
+    counts = windows.sliding_window_count(_requests(spark, data_dir, ["user_id", "event_time"]), key="user_id")
     return ranking.top_n(counts, key="user_id")
 
 
@@ -254,7 +253,7 @@ def ranking_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rows encoded back into enveloped JSON messages with no key."""
-    return publish.encode_messages(_requests(spark, data_dir))
+    return publish.encode_messages(_requests(spark, data_dir, ["user_id", "action", "exchange_pattern", "event_time_ms"]))
 
 
 # -- record-level quality -----------------------------------------------------
@@ -293,7 +292,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_watermarks(_requests(spark, data_dir, extra=["kafka_timestamp"]))
+    return arrival_watermarks(
+        _requests(spark, data_dir, ["action", "event_time", "event_time_ms", "kafka_timestamp"])
+    )
 
 
 def late_aware_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
