@@ -52,9 +52,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_records(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) -> DataFrame:
-    """Batch read of a landed topic table with its declared record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, name))
+def read_records(
+    spark: SparkSession, data_dir: str, name: str = REQUEST_LOG, rebalance_small_inputs: bool = True
+) -> DataFrame:
+    """Batch read of a landed topic table with its declared record schema.
+
+    A table stored in fewer files than the cluster's default parallelism may
+    scan as a handful of tasks (a Parquet row group is not split), which
+    would leave the decode on one core; such an input is spread round-robin
+    first. Tables with many files are read as they are, so large inputs
+    never shuffle raw bodies.
+    """
+    records = spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, name))
+    if rebalance_small_inputs:
+        parallelism = spark.sparkContext.defaultParallelism
+        if len(records.inputFiles()) < parallelism:
+            records = records.repartition(parallelism)
+    return records
 
 
 def stream_records(
