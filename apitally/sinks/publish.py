@@ -2,9 +2,32 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Characters a relative URL path cannot carry as themselves: '%' (escape),
+# '?' and '#' (end the path), ':' (would read as a scheme), the characters
+# URI syntax forbids, and every control or separator character.
+_PATH_BREAKERS = "%?#:[]\"<>\\^`{|}"
+
+
+def _needs_escape(ch: str) -> bool:
+    return ch in _PATH_BREAKERS or unicodedata.category(ch) in ("Cc", "Zs", "Zl", "Zp")
+
+
+def _escaped(ch: str) -> str:
+    return "".join(f"%{b:02X}" for b in ch.encode("utf-8"))
+
+
+# Built from the rule above over the Basic Multilingual Plane, where every
+# control and separator character lies ('%' first, so later escapes are not
+# escaped again).
+_ESCAPES = [(chr(c), _escaped(chr(c))) for c in range(0x10000)
+            if not 0xD800 <= c <= 0xDFFF and _needs_escape(chr(c))]
+_ESCAPES.sort(key=lambda pair: pair[0] != "%")
+
 
 def _utc_text(ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of epoch milliseconds in UTC, whatever the session zone."""
@@ -28,10 +51,14 @@ def _utc_text(ms: Column) -> Column:
 def encoded_action(action: Column) -> Column:
     """The action as a relative URL whose action is the same text.
 
-    UTF-8 percent-encoding of everything but ``A-Z a-z 0-9 . - * _`` (a space
-    becomes ``%20``, not ``+``), so decoding gives back the exact action.
+    Only characters that would change the parsed action are percent-encoded
+    (as UTF-8); letters, digits, '+', ';' and raw non-ASCII letters stay as
+    they are.
     """
-    return F.replace(F.url_encode(action), F.lit("+"), F.lit("%20"))
+    out = action
+    for ch, esc in _ESCAPES:
+        out = F.replace(out, F.lit(ch), F.lit(esc))
+    return out
 
 
 def encode_messages(requests: DataFrame) -> DataFrame:

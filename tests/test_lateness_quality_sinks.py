@@ -149,6 +149,9 @@ def test_publish_odd_actions(spark):
         "msg_key", "value")
     back = sorted(r.action for r in parse.parse_requests(msgs).collect())
     assert back == sorted(actions)
+    urls = {json.loads(json.loads(r.value)["jsonContent"])["requestUrl"] for r in msgs.collect()}
+    assert {"a%20b", "x%252Fy", "pay+v2", "100%25", "a%3Ab", "caféPay", "", "q%3Fx", "f%23g",
+            "%7Bx%7D", "trailing%20"} == urls
     payload = json.loads(json.loads(msgs.first().value)["jsonContent"])
     assert payload["time"] == "2026-06-01 08:05:03"
 
