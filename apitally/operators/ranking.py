@@ -128,26 +128,28 @@ def share_of_window(ranked: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def top_n_entries(ranked: DataFrame, counts: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
-    """Ranked rows whose action was not ranked in the window one slide earlier."""
+    """Ranked rows whose action was not ranked in the window one slide earlier.
+
+    The full count table is only inner-joined with the ranked keys (at most
+    n per window), so the large side can stay in place while the small one
+    is broadcast; the remaining joins are between ranked-sized tables.
+    """
     slide = settings.window_slide_ms
-    prev_ranked = ranked.select(
-        (F.col("window_end_ms") + F.lit(slide)).alias("window_end_ms"), "action"
-    )
-    prev_counts = counts.select(
+    keys = ["window_end_ms", "action"]
+    prev_ranked = ranked.select((F.col("window_end_ms") + F.lit(slide)).alias("window_end_ms"), "action")
+    entries = ranked.join(prev_ranked, keys, "left_anti")
+    wanted = entries.select((F.col("window_end_ms") - F.lit(slide)).alias("window_end_ms"), "action")
+    prev_counts = counts.join(wanted, keys).select(
         (F.col("window_end_ms") + F.lit(slide)).alias("window_end_ms"),
         "action",
         F.col("request_count").alias("prev_request_count"),
     )
-    return (
-        ranked.join(prev_ranked, ["window_end_ms", "action"], "left_anti")
-        .join(prev_counts, ["window_end_ms", "action"], "left")
-        .select(
-            "window_end_ms",
-            "action",
-            "rnk",
-            "request_count",
-            F.coalesce(F.col("prev_request_count"), F.lit(0)).cast("bigint").alias("prev_request_count"),
-        )
+    return entries.join(prev_counts, keys, "left").select(
+        "window_end_ms",
+        "action",
+        "rnk",
+        "request_count",
+        F.coalesce(F.col("prev_request_count"), F.lit(0)).cast("bigint").alias("prev_request_count"),
     )
 
 
