@@ -130,18 +130,38 @@ def decode_records(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
     return typed.select(*keep, F.inline(F.array(parsed)))
 
 
-def well_formed(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
+ON_ERROR = ("drop", "fail")
 
 
-def parse_requests(records: DataFrame, envelope_depth: int = 1, columns: list[str] | None = None) -> DataFrame:
+def well_formed(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Well-formed rows; ``on_error="fail"`` stops the job at the first malformed record.
+
+    The failure check is the filter predicate itself, so it cannot be pruned
+    away with unused columns.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    ok = F.col("reason").isNull()
+    if on_error == "fail":
+        message = F.concat(
+            F.lit("malformed record at partition "), F.col("kafka_partition").cast("string"),
+            F.lit(" offset "), F.col("kafka_offset").cast("string"), F.lit(": "), F.col("reason"),
+        )
+        return decoded.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return decoded.where(ok)
+
+
+def parse_requests(
+    records: DataFrame, envelope_depth: int = 1, columns: list[str] | None = None, on_error: str = "drop"
+) -> DataFrame:
     """Typed request rows of all well-formed records, one per distinct record.
 
     ``columns`` narrows the decoded columns kept (and shuffled) besides the
-    record position.
+    record position. Malformed records are left out (see ``quarantine``),
+    or stop the job with ``on_error="fail"``.
     """
     wanted = [c for c in (columns or REQUEST_COLUMNS) if c not in ("kafka_partition", "kafka_offset")]
-    good = well_formed(decode_records(records, envelope_depth))
+    good = well_formed(decode_records(records, envelope_depth), on_error)
     return good.select("topic", "kafka_partition", "kafka_offset", *wanted).distinct().drop("topic")
 
 

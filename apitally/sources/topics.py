@@ -96,6 +96,30 @@ def stream_table(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) ->
     return stream_records(spark, data_dir, file_glob=f"{name}.parquet")
 
 
+def json_topic_table(records: DataFrame, view: str | None = None) -> DataFrame:
+    """A topic read as a table with one declared column, ``jsonContent``.
+
+    Each record's value is read as a JSON object with the declared schema;
+    ``jsonContent`` is its member as text (a string unescaped, any other
+    JSON value as JSON text). ``is_object`` tells whether the value was a
+    JSON object at all. With ``view`` the table is also registered for SQL.
+    """
+    from apitally.functions import parsing as P
+
+    env = records.select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",
+        P.parse_json(records["value"], P.ENVELOPE_SCHEMA).alias("_env"),
+    )
+    table = env.select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",
+        env["_env.jsonContent"].alias("jsonContent"),
+        P.is_json_object(env["_env"]).alias("is_object"),
+    )
+    if view:
+        table.createOrReplaceTempView(view)
+    return table
+
+
 def kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,

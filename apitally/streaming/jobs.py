@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from apitally.functions import parsing as P
 from apitally.operators import ranking
 from apitally.operators.windows import SQL_HOP_COUNT, window_end_ms
 from apitally.settings import DEFAULTS, JobSettings, new_run_dir
@@ -32,6 +31,7 @@ DUMP_SCHEMA = "kafka_partition int, kafka_offset bigint, json_content string"
 RAW_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, value string"
 
 REQUESTS_VIEW = "api_requests"
+TOPIC_VIEW = "api_request_source"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -62,6 +62,7 @@ class RankingJob:
     hash_store: stores.HashStore | None = None
     envelope_depth: int = 1
     paths: dict = field(init=False)
+    late_rows_dropped: int = field(init=False, default=0)
 
     def __post_init__(self) -> None:
         self.paths = {
@@ -75,7 +76,8 @@ class RankingJob:
         stages.run_to_end(
             lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth)
         )
-        stages.run_to_end(self._start_ranking)
+        query = stages.run_to_end(self._start_ranking)
+        self.late_rows_dropped += stages.rows_dropped_by_watermark(query)
 
     def _start_ranking(self):
         counts = stages.window_counts(stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings)
@@ -241,15 +243,9 @@ def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(run_dir, "rows")
     rejected = os.path.join(run_dir, "quarantine")
     records = stages.drop_landing_copies(T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED))
-    env = records.select(
-        "kafka_partition", "kafka_offset", "value", P.parse_json(F.col("value"), P.ENVELOPE_SCHEMA).alias("_env")
-    )
-    tagged = env.select(
-        "kafka_partition",
-        "kafka_offset",
-        "value",
-        F.col("_env.jsonContent").alias("json_content"),
-        P.is_json_object(F.col("_env")).alias("_ok"),
+    T.json_topic_table(records, view=TOPIC_VIEW)
+    tagged = spark.sql(
+        f"SELECT kafka_partition, kafka_offset, value, jsonContent AS json_content, is_object AS _ok FROM {TOPIC_VIEW}"
     )
 
     def deliver(batch: DataFrame, batch_id: int) -> None:

@@ -137,17 +137,28 @@ def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS) -> Data
     )
 
 
-def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3, pause_s: float = 15.0) -> None:
+def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3, pause_s: float = 15.0) -> StreamingQuery:
     """Run an available-now query to the end, restarting it from its
-    checkpoint after a failure (up to ``attempts`` restarts, ``pause_s`` apart)."""
+    checkpoint after a failure (up to ``attempts`` restarts, ``pause_s`` apart).
+    Returns the finished query, whose progress reports stay readable."""
     failures = 0
     while True:
         query = start()
         try:
             query.awaitTermination()
-            return
+            return query
         except Exception:
             failures += 1
             if failures > attempts:
                 raise
             time.sleep(pause_s)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows that stateful operators dropped as late, over the run's progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

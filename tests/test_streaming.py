@@ -186,3 +186,13 @@ def test_ranking_kv_job_store(spark, odd_dir):
     got = {(r.hash_key, r.field): r.value for r in rows}
     assert len(rows) == len(got)
     assert got == store
+
+
+def test_late_rows_are_reported(spark):
+    landing = Landing(spark)
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-late-metric"), console=False)
+    landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 00:45:00", "b")])
+    job.run(landing.stream())
+    landing.land([("2024-01-01 00:02:00", "a")])
+    job.run(landing.stream())
+    assert job.late_rows_dropped > 0
