@@ -43,6 +43,58 @@ REQUEST_COLUMNS = [
 
 PAYLOAD_TEXT_COLUMNS = ["time", "request_url", "user_id_text", "exchange_pattern"]
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# text-level decoding jobs; tests compare the DataFrame jobs with them.
+_PAYLOAD_TEXTS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM request_log
+),
+envelopes AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS envelope
+  FROM records
+),
+contents AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE json_type(envelope, '$.jsonContent')
+              WHEN 'VARCHAR' THEN json_extract_string(envelope, '$.jsonContent')
+              WHEN 'OBJECT' THEN json_extract(envelope, '$.jsonContent')::VARCHAR
+         END AS content
+  FROM envelopes WHERE envelope IS NOT NULL
+),
+payloads AS (
+  SELECT kafka_partition, kafka_offset, content AS payload FROM contents
+  WHERE content IS NOT NULL AND json_valid(content) AND json_type(content) = 'OBJECT'
+),
+texts AS (
+  SELECT kafka_partition, kafka_offset,
+         json_extract_string(payload, '$.time') AS time,
+         json_extract_string(payload, '$.requestUrl') AS request_url,
+         json_extract_string(payload, '$.userId') AS user_id_text,
+         json_extract_string(payload, '$.exchangePattern') AS exchange_pattern
+  FROM payloads
+)
+"""
+
+UNWRAP_ENVELOPE_SQL = _PAYLOAD_TEXTS_SQL + "SELECT * FROM texts"
+
+PARSE_EVENT_TIME_SQL = _PAYLOAD_TEXTS_SQL + r"""
+, parsed AS (
+  SELECT DISTINCT time AS time_text,
+         CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+              THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS wall
+  FROM texts WHERE time IS NOT NULL
+)
+SELECT time_text, timezone('UTC', wall) AS event_time, epoch_ms(wall) AS event_time_ms FROM parsed
+"""
+
+PARSE_USER_ID_SQL = _PAYLOAD_TEXTS_SQL + r"""
+SELECT DISTINCT user_id_text,
+       CASE WHEN regexp_full_match(user_id_text, '\s*[+-]?[0-9]+\s*')
+            THEN TRY_CAST(regexp_replace(user_id_text, '^\s+|\s+$', '', 'g') AS BIGINT) END AS user_id
+FROM texts WHERE user_id_text IS NOT NULL
+"""
+
 
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     expr = None

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from apitally.operators import quality
+from apitally.operators import parse, quality
 from apitally.plans import batch
 
 TABLES = ["request_log", "request_log_wrapped", "consumer_offsets"]
@@ -15,6 +15,9 @@ CASES = [
     ("landing_duplicates", quality.LANDING_DUPLICATES_SQL, batch.landing_duplicates),
     ("repeated_bodies", quality.REPEATED_BODIES_SQL, batch.repeated_bodies),
     ("consumer_lag", quality.CONSUMER_LAG_SQL, batch.consumer_lag),
+    ("unwrap_envelope", parse.UNWRAP_ENVELOPE_SQL, batch.unwrap_envelope),
+    ("parse_event_time", parse.PARSE_EVENT_TIME_SQL, batch.parse_event_time),
+    ("parse_user_id", parse.PARSE_USER_ID_SQL, batch.parse_user_id),
 ]
 
 
