@@ -45,39 +45,53 @@ PAYLOAD_TEXT_COLUMNS = ["time", "request_url", "user_id_text", "exchange_pattern
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # text-level decoding jobs; tests compare the DataFrame jobs with them.
-_PAYLOAD_TEXTS_SQL = """
-WITH records AS (
-  SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM request_log
-),
-envelopes AS (
-  SELECT kafka_partition, kafka_offset,
-         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS envelope
-  FROM records
-),
-contents AS (
+_LEVEL_SQL = """
+level{n} AS (
   SELECT kafka_partition, kafka_offset,
          CASE json_type(envelope, '$.jsonContent')
               WHEN 'VARCHAR' THEN json_extract_string(envelope, '$.jsonContent')
               WHEN 'OBJECT' THEN json_extract(envelope, '$.jsonContent')::VARCHAR
          END AS content
-  FROM envelopes WHERE envelope IS NOT NULL
+  FROM {source}
+  WHERE envelope IS NOT NULL
 ),
-payloads AS (
-  SELECT kafka_partition, kafka_offset, content AS payload FROM contents
+object{n} AS (
+  SELECT kafka_partition, kafka_offset, content AS envelope FROM level{n}
   WHERE content IS NOT NULL AND json_valid(content) AND json_type(content) = 'OBJECT'
+),"""
+
+
+def _payload_texts_sql(table: str, depth: int) -> str:
+    """CTEs ending in ``texts``: the payload members of each distinct record."""
+    levels = "".join(
+        _LEVEL_SQL.format(n=n, source="envelopes" if n == 1 else f"object{n - 1}") for n in range(1, depth + 1)
+    )
+    return f"""
+WITH records AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM {table}
 ),
+envelopes AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS envelope
+  FROM records
+),{levels}
 texts AS (
   SELECT kafka_partition, kafka_offset,
-         json_extract_string(payload, '$.time') AS time,
-         json_extract_string(payload, '$.requestUrl') AS request_url,
-         json_extract_string(payload, '$.userId') AS user_id_text,
-         json_extract_string(payload, '$.exchangePattern') AS exchange_pattern
-  FROM payloads
+         json_extract_string(envelope, '$.time') AS time,
+         json_extract_string(envelope, '$.requestUrl') AS request_url,
+         json_extract_string(envelope, '$.userId') AS user_id_text,
+         json_extract_string(envelope, '$.exchangePattern') AS exchange_pattern
+  FROM object{depth}
 )
 """
 
+
+_PAYLOAD_TEXTS_SQL = _payload_texts_sql("request_log", 1)
+
 UNWRAP_ENVELOPE_SQL = _PAYLOAD_TEXTS_SQL + "SELECT * FROM texts"
 
+UNWRAP_DOUBLE_ENVELOPE_SQL = _payload_texts_sql("request_log_wrapped", 2) + "SELECT * FROM texts"
+
 PARSE_EVENT_TIME_SQL = _PAYLOAD_TEXTS_SQL + r"""
 , parsed AS (
   SELECT DISTINCT time AS time_text,

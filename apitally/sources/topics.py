@@ -33,6 +33,13 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
+# Reference SQL (DuckDB dialect) for reading the ranking topic: every
+# distinct record once, unparsed.
+SOURCE_RAW_LOG_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_timestamp, value
+FROM request_log
+"""
+
 # Tables the jobs read, by name: the ranking topic, the SQL topic, consumer
 # group commits and snapshots of the two result stores.
 REQUEST_LOG = "request_log"

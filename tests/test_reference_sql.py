@@ -9,6 +9,8 @@ import pytest
 
 from apitally.operators import parse, quality
 from apitally.plans import batch
+from apitally.sources import topics
+from apitally.streaming import jobs
 
 TABLES = ["request_log", "request_log_wrapped", "consumer_offsets"]
 CASES = [
@@ -18,6 +20,8 @@ CASES = [
     ("unwrap_envelope", parse.UNWRAP_ENVELOPE_SQL, batch.unwrap_envelope),
     ("parse_event_time", parse.PARSE_EVENT_TIME_SQL, batch.parse_event_time),
     ("parse_user_id", parse.PARSE_USER_ID_SQL, batch.parse_user_id),
+    ("unwrap_double_envelope", parse.UNWRAP_DOUBLE_ENVELOPE_SQL, batch.unwrap_double_envelope),
+    ("source_raw_log", topics.SOURCE_RAW_LOG_SQL, jobs.source_raw_log),
 ]
 
 
