@@ -1,0 +1,53 @@
+"""Run one job by name: ``python -m apitally JOB DATA_DIR [--out PATH | --show N]``.
+
+JOB is any ``(spark, data_dir)`` function of ``apitally.plans.batch`` or
+``apitally.streaming.jobs`` (for example ``top_n_per_window`` or
+``api_ranking_job``). The session comes from the environment
+(``spark-submit`` settings); ``spark.checkpoint.dir`` must name shared
+storage for jobs that checkpoint.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import sys
+
+from pyspark.sql import SparkSession
+
+from apitally.plans import batch
+from apitally.streaming import jobs
+
+
+def _job(name: str):
+    for module in (batch, jobs):
+        fn = getattr(module, name, None)
+        if callable(fn) and not name.startswith("_") and inspect.isfunction(fn):
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"]:
+                return fn
+    return None
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="python -m apitally", description=__doc__.splitlines()[0])
+    parser.add_argument("job")
+    parser.add_argument("data_dir")
+    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    args = parser.parse_args(argv)
+
+    fn = _job(args.job)
+    if fn is None:
+        parser.error(f"unknown job {args.job!r}")
+    spark = SparkSession.builder.appName(f"apitally-{args.job}").getOrCreate()
+    result = fn(spark, args.data_dir)
+    if args.out:
+        result.write.mode("errorifexists").parquet(args.out)
+    else:
+        result.show(args.show, truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
