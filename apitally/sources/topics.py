@@ -98,8 +98,22 @@ def stream_records(
     return reader.parquet(folder)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) -> DataFrame:
-    """A landed topic table of a data folder, read as a stream from its start."""
+    """A landed topic table of a data folder, read as a stream from its start.
+
+    A table stored as a folder of Parquet files is watched as that folder; a
+    table stored as a single file is picked out of its data folder by name.
+    """
+    path = table_path(data_dir, name)
+    if _is_directory(spark, path):
+        return stream_records(spark, path)
     return stream_records(spark, data_dir, file_glob=f"{name}.parquet")
 
 

@@ -196,3 +196,12 @@ def test_late_rows_are_reported(spark):
     landing.land([("2024-01-01 00:02:00", "a")])
     job.run(landing.stream())
     assert job.late_rows_dropped > 0
+
+
+def test_stream_reads_tables_stored_as_folders(spark, odd_dir, tmp_path):
+    folder = str(tmp_path)
+    spark.read.parquet(os.path.join(odd_dir, "request_log.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "request_log.parquet"))
+    rows = model.distinct_records(model.read_rows(odd_dir, "request_log"))
+    got = jobs.source_raw_log(spark, folder).collect()
+    assert len(got) == len(rows)
