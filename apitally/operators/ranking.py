@@ -93,9 +93,12 @@ def ties_at_cut(counts: DataFrame, n: int = DEFAULTS.top_n) -> DataFrame:
     )
 
 
-def document_id(window_end_ms_col: str = "window_end_ms", count_col: str = "request_count"):
-    """Search document id of a ranked row: ``<window_end_ms>:<request_count>``."""
-    return F.concat_ws(":", F.col(window_end_ms_col).cast("string"), F.col(count_col).cast("string"))
+def document_id(window_end_ms_col: str = "window_end_ms", part_col: str = "request_count"):
+    """Search document id of a ranked row: ``<window_end_ms>:<request_count>``.
+
+    Pass ``part_col="action"`` for ids that tied actions cannot share.
+    """
+    return F.concat_ws(":", F.col(window_end_ms_col).cast("string"), F.col(part_col).cast("string"))
 
 
 def index_key_collisions(ranked: DataFrame) -> DataFrame:

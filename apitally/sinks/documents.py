@@ -26,12 +26,13 @@ INDEX_COLUMNS = [
 ]
 
 
-def search_documents(ranked: DataFrame) -> DataFrame:
+def search_documents(ranked: DataFrame, id_part: str = "request_count") -> DataFrame:
     """One document per ranked row: id ``<window_end_ms>:<count>`` and JSON body.
 
     The body has exactly the members ``time`` (window end, ms), ``id`` (the
-    action) and ``count``. The id omits the action, so tied actions of a
-    window share an id; see ``index_key_collisions``.
+    action) and ``count``. The default id omits the action, so tied actions
+    of a window share an id (see ``index_key_collisions``);
+    ``id_part="action"`` keys documents by window end and action instead.
     """
     body = F.to_json(
         F.struct(
@@ -40,7 +41,7 @@ def search_documents(ranked: DataFrame) -> DataFrame:
             F.col("request_count").alias("count"),
         )
     )
-    return ranked.select("window_end_ms", "action", document_id().alias("doc_id"), body.alias("body"))
+    return ranked.select("window_end_ms", "action", document_id(part_col=id_part).alias("doc_id"), body.alias("body"))
 
 
 def bulk_actions(documents: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
@@ -54,7 +55,7 @@ def bulk_actions(documents: DataFrame, index_name: str = INDEX_NAME) -> DataFram
     return documents.select("doc_id", F.concat_ws("\n", action, F.col("body")).alias("bulk_lines"))
 
 
-def index_writes(ranked: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
+def index_writes(ranked: DataFrame, index_name: str = INDEX_NAME, id_part: str = "request_count") -> DataFrame:
     """What writing the ranked rows in rank order leaves per document id.
 
     Among rows sharing an id the last write (largest ``rnk``) wins, and the
@@ -62,7 +63,7 @@ def index_writes(ranked: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
     """
     last = F.max_by(F.struct("window_end_ms", "action", "request_count"), "rnk")
     return (
-        ranked.groupBy(document_id().alias("doc_id"))
+        ranked.groupBy(document_id(part_col=id_part).alias("doc_id"))
         .agg(last.alias("_last"), F.count(F.lit(1)).alias("_writes"))
         .select(
             "doc_id",

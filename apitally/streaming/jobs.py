@@ -11,6 +11,7 @@ and a processing-time trigger instead.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from apitally.operators import ranking
 from apitally.operators.windows import SQL_HOP_COUNT, window_end_ms
 from apitally.settings import DEFAULTS, JobSettings, new_run_dir
-from apitally.sinks import stores
+from apitally.sinks import documents, stores
 from apitally.sources import topics as T
 from apitally.streaming import stages
 
@@ -51,7 +52,9 @@ class RankingJob:
     same batch, and the count state is already released by the watermark.
     The batch is written to the ranked table (one folder per batch id, so a
     replay overwrites itself), printed, and upserted into the optional
-    search index and hash stores.
+    search index and hash stores. ``index_client`` makes a bulk client on
+    each executor; it receives one partition of bulk-request lines per call
+    (documents are replaced by id, so a replayed batch is harmless).
     """
 
     spark: SparkSession
@@ -60,6 +63,7 @@ class RankingJob:
     console: bool = True
     index: stores.IndexStore | None = None
     hash_store: stores.HashStore | None = None
+    index_client: Callable[[], stores.PartitionWriter] | None = None
     envelope_depth: int = 1
     paths: dict = field(init=False)
     late_rows_dropped: int = field(init=False, default=0)
@@ -100,6 +104,9 @@ class RankingJob:
                 self.index.upsert(batch_id, ranked)
             if self.hash_store is not None:
                 self.hash_store.upsert(batch_id, ranked)
+            if self.index_client is not None:
+                lines = documents.bulk_actions(documents.search_documents(ranked))
+                stores.write_partitions(lines, self.index_client)
         finally:
             ranked.unpersist()
 

@@ -205,3 +205,28 @@ def test_stream_reads_tables_stored_as_folders(spark, odd_dir, tmp_path):
     rows = model.distinct_records(model.read_rows(odd_dir, "request_log"))
     got = jobs.source_raw_log(spark, folder).collect()
     assert len(got) == len(rows)
+
+
+def test_ranking_job_sends_bulk_lines_to_a_client(spark, tmp_path):
+    out = str(tmp_path)
+
+    def client():
+        def send(rows):
+            import uuid
+
+            with open(os.path.join(out, uuid.uuid4().hex), "w") as fh:
+                for r in rows:
+                    fh.write(r.bulk_lines + "\n")
+
+        return send
+
+    landing = Landing(spark)
+    landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 00:02:00", "b"), ("2024-01-01 00:45:00", "c")])
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-bulk"), console=False, index_client=client)
+    job.run(landing.stream())
+    ids = []
+    for name in os.listdir(out):
+        with open(os.path.join(out, name)) as fh:
+            lines = fh.read().splitlines()
+        ids += [json.loads(a)["index"]["_id"] for a in lines[0::2]]
+    assert sorted(ids) == sorted(f"{r.window_end_ms}:{r.request_count}" for r in job.ranked().collect())
