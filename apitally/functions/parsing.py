@@ -86,13 +86,15 @@ def url_action(url: Column) -> Column:
     return action_of_path(decoded_url_path(url))
 
 
-def event_time(text: Column) -> Column:
-    """UTC timestamp of a ``yyyy-M-d H:m:s`` text; null for any other form.
+def event_time(text: Column, source_zone: str = "UTC") -> Column:
+    """Timestamp of a ``yyyy-M-d H:m:s`` text; null for any other form.
 
-    Impossible dates and times (31 June, hour 24) give null rather than a
-    rolled-over value. The result does not depend on the session time zone.
+    The text is read as wall-clock time in ``source_zone`` (UTC by default,
+    or a region id such as ``Asia/Shanghai``). Impossible dates and times
+    (31 June, hour 24) give null rather than a rolled-over value. The result
+    does not depend on the session time zone.
     """
-    parsed = F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(EVENT_TIME_PATTERN))
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(f" {source_zone}")), F.lit(EVENT_TIME_PATTERN))
     return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
 
 

@@ -117,7 +117,7 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def decode_records(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str = "UTC") -> DataFrame:
     """Decode every record; keeps all input columns and adds the parsed ones.
 
     ``envelope_depth`` is 1 for ``{"jsonContent": payload}`` and 2 for an
@@ -128,6 +128,8 @@ def decode_records(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
     ``request_url``, ``user_id_text``, ``exchange_pattern`` (payload text),
     ``user_id``, ``action``, ``event_time`` and ``event_time_ms``.
 
+    Payload times are read in ``source_zone`` (UTC by default).
+
     Each stage is its own projection, so every JSON text and URL is parsed
     once per row (the optimizer does not merge projections that would repeat
     an expensive expression).
@@ -173,7 +175,7 @@ def decode_records(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
         *keep,
         "_unwrap_reason",
         *PAYLOAD_TEXT_COLUMNS,
-        P.event_time(F.col("time")).alias("event_time"),
+        P.event_time(F.col("time"), source_zone).alias("event_time"),
         P.action_of_path(F.col("_path")).alias("action"),
         P.user_id(F.col("user_id_text")).alias("user_id"),
     )

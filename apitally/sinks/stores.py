@@ -33,11 +33,28 @@ class PartitionWriter(Protocol):
     def __call__(self, rows: Iterable[Row]) -> None: ...
 
 
-def write_partitions(df: DataFrame, writer_factory: Callable[[], PartitionWriter]) -> None:
-    """Send each partition through a client made on the executor."""
+def write_partitions(
+    df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_rows_per_call: int | None = None
+) -> None:
+    """Send each partition through a client made on the executor.
+
+    With ``max_rows_per_call`` a partition is sent in chunks of at most that
+    many rows (a bulk request size limit); otherwise in one call.
+    """
 
     def send(rows):
-        writer_factory()(rows)
+        client = writer_factory()
+        if not max_rows_per_call:
+            client(rows)
+            return
+        chunk = []
+        for row in rows:
+            chunk.append(row)
+            if len(chunk) >= max_rows_per_call:
+                client(chunk)
+                chunk = []
+        if chunk:
+            client(chunk)
 
     df.foreachPartition(send)
 

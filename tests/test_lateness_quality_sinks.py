@@ -217,3 +217,22 @@ def test_bulk_lines_through_partition_writer(spark, odd_dir, tmp_path):
     docs = [(r.doc_id, json.dumps(json.loads(r.body), sort_keys=True))
             for r in batch.search_index_documents(spark, odd_dir).collect()]
     assert sorted(sent) == sorted(docs)
+
+
+def test_partition_writer_chunks(spark, tmp_path):
+    out = str(tmp_path)
+    df = spark.range(0, 25, numPartitions=1).withColumnRenamed("id", "n")
+
+    def factory():
+        def send(rows):
+            import uuid
+
+            rows = list(rows)
+            with open(os.path.join(out, uuid.uuid4().hex), "w") as fh:
+                fh.write(str(len(rows)))
+
+        return send
+
+    stores.write_partitions(df, factory, max_rows_per_call=10)
+    sizes = sorted(int(open(os.path.join(out, f)).read()) for f in os.listdir(out))
+    assert sizes == [5, 10, 10]
