@@ -146,20 +146,25 @@ def kafka_records(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "latest",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A Kafka topic as a stream of records with the landed-table columns.
 
     ``starting_offsets`` applies only to a first start; a restarted query
-    resumes from the offsets in its checkpoint. Needs the Kafka connector
-    package on the classpath.
+    resumes from the offsets in its checkpoint. ``options`` passes further
+    reader options (for example ``minPartitions`` to split busy topic
+    partitions, ``maxOffsetsPerTrigger`` to bound a micro-batch). Needs the
+    Kafka connector package on the classpath.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
     return raw.select(
         "topic",
         raw["partition"].alias("kafka_partition"),
