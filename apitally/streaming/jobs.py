@@ -83,15 +83,25 @@ class RankingJob:
         query = stages.run_to_end(self._start_ranking)
         self.late_rows_dropped += stages.rows_dropped_by_watermark(query)
 
-    def _start_ranking(self):
+    def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list:
+        """Run continuously: both stages on a processing-time trigger.
+
+        Returns the two running queries (decode, rank); each micro-batch
+        commits its offsets and state, so a stopped job restarts where it
+        left off when started again on the same run folder.
+        """
+        p = self.paths
+        ingest = stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval)
+        return [ingest, self._start_ranking(interval)]
+
+    def _start_ranking(self, interval: str | None = None):
         counts = stages.window_counts(stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings)
-        return (
+        writer = (
             counts.writeStream.outputMode("append")
             .foreachBatch(self._deliver)
             .option("checkpointLocation", self.paths["rank_checkpoint"])
-            .trigger(availableNow=True)
-            .start()
         )
+        return stages.with_trigger(writer, interval).start()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(window_end_ms().alias("window_end_ms"), "action", "request_count")

@@ -98,12 +98,22 @@ def decoded_rows(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
     )
 
 
+# Micro-batch interval of continuously running jobs (also their checkpoint
+# interval: every batch commits offsets and state).
+CONTINUOUS_INTERVAL = "60 seconds"
+
+
+def with_trigger(writer, interval: str | None):
+    """``availableNow`` (process what is there, then stop) or a processing-time interval."""
+    return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+
+
 def start_ingest(
     records: DataFrame,
     out_dir: str,
     checkpoint: str,
     envelope_depth: int = 1,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start the decode stage: records to the ``status``-partitioned table."""
     writer = (
@@ -113,8 +123,7 @@ def start_ingest(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start(out_dir)
+    return with_trigger(writer, interval).start(out_dir)
 
 
 def decoded_requests(spark: SparkSession, decoded_dir: str) -> DataFrame:

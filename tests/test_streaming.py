@@ -230,3 +230,21 @@ def test_ranking_job_sends_bulk_lines_to_a_client(spark, tmp_path):
             lines = fh.read().splitlines()
         ids += [json.loads(a)["index"]["_id"] for a in lines[0::2]]
     assert sorted(ids) == sorted(f"{r.window_end_ms}:{r.request_count}" for r in job.ranked().collect())
+
+
+def test_continuous_mode_ranks_new_files(spark):
+    landing = Landing(spark)
+    landing.land([("2024-01-01 00:01:00", "a")])
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-continuous"), console=False)
+    queries = job.start(landing.stream(), interval="1 second")
+    try:
+        landing.land([("2024-01-01 00:45:00", "b")])
+        for q in queries:
+            q.processAllAvailable()
+        # A second pass lets the ranking stage see the decode stage's new output.
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert _ranked_rows(job)[(_ms("00:10"), "a")] == (1, 1)
