@@ -147,3 +147,20 @@ def watermark_by_minute(watermarked: DataFrame, settings: JobSettings = DEFAULTS
         (F.max("_minute_max").over(upto) - F.lit(settings.watermark_delay_ms)).alias("watermark_ms"),
         "late_rows",
     )
+
+
+def late_rows_by_partition(watermarked: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Per topic partition and arrival hour: rows, late rows and the worst lateness.
+
+    ``max_behind_ms`` is the largest amount by which a late row's event time
+    trailed its watermark; a partition that keeps delivering late rows is
+    one whose producers or brokers lag.
+    """
+    hour = F.date_trunc("hour", F.col("kafka_timestamp")).alias("arrival_hour")
+    late = _late_window_count(settings) > 0
+    behind = F.when(late, F.col("watermark_ms") - F.col("event_time_ms"))
+    return watermarked.groupBy("kafka_partition", hour).agg(
+        F.count(F.lit(1)).alias("rows_arrived"),
+        F.sum(late.cast("int")).cast("bigint").alias("late_rows"),
+        F.max(behind).alias("max_behind_ms"),
+    )

@@ -189,3 +189,15 @@ def count_quantiles(counts: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("_q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+def rank_history(ranked: DataFrame) -> DataFrame:
+    """Per action: windows ranked, times at each rank, best count and the span ranked."""
+    return ranked.groupBy("action").agg(
+        F.count(F.lit(1)).alias("windows_ranked"),
+        F.sum((F.col("rnk") == 1).cast("int")).cast("bigint").alias("times_first"),
+        F.min("rnk").alias("best_rnk"),
+        F.max("request_count").alias("max_request_count"),
+        F.min("window_end_ms").alias("first_window_end_ms"),
+        F.max("window_end_ms").alias("last_window_end_ms"),
+    )

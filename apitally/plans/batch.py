@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from apitally.functions import parsing as P
 from apitally.operators import parse, quality, ranking, windows
 from apitally.operators.forecast import forecast_counts, window_anomalies
-from apitally.operators.lateness import arrival_watermarks, late_aware_counts, late_rows, watermark_by_minute
+from apitally.operators.lateness import (
+    arrival_watermarks,
+    late_aware_counts,
+    late_rows,
+    late_rows_by_partition,
+    watermark_by_minute,
+)
 from apitally.settings import DEFAULTS, JobSettings, materialized
 from apitally.sinks import documents, publish
 from apitally.sources import topics as T
@@ -199,6 +205,11 @@ def action_share_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.share_of_window(ranking.top_n(counts), windows.window_totals(counts))
 
 
+def action_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how high each action ranked among the top 3 over the log."""
+    return ranking.rank_history(_ranked(spark, data_dir))
+
+
 def top_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3 users with most requests in each sliding window."""
     counts = windows.sliding_window_count(_requests(spark, data_dir, ["user_id", "event_time"]), key="user_id")
@@ -310,3 +321,8 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark progress and late rows per arrival minute."""
     return watermark_by_minute(_arrivals(spark, data_dir))
+
+
+def late_rows_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows and worst lateness per topic partition and arrival hour."""
+    return late_rows_by_partition(_arrivals(spark, data_dir))

@@ -200,3 +200,20 @@ def test_path_variants(spark, folder):
         per[r["action"]][2].add(model.raw_path(r["request_url"]))
     got = {r.action: (r.requests, r.distinct_urls, r.distinct_paths) for r in batch.action_path_variants(spark, folder).collect()}
     assert got == {a: (n, len(u), len(p)) for a, (n, u, p) in per.items()}
+
+
+def test_action_rank_history(spark, folder, counts):
+    per = defaultdict(list)
+    for (e, a), (v, k) in model.top_n(counts).items():
+        per[a].append((e, v, k))
+    expected = {
+        a: (len(rows), sum(1 for _, _, k in rows if k == 1), min(k for _, _, k in rows),
+            max(v for _, v, _ in rows), min(e for e, _, _ in rows), max(e for e, _, _ in rows))
+        for a, rows in per.items()
+    }
+    got = {
+        r.action: (r.windows_ranked, r.times_first, r.best_rnk, r.max_request_count,
+                   r.first_window_end_ms, r.last_window_end_ms)
+        for r in batch.action_rank_history(spark, folder).collect()
+    }
+    assert got == expected

@@ -236,3 +236,19 @@ def test_partition_writer_chunks(spark, tmp_path):
     stores.write_partitions(df, factory, max_rows_per_call=10)
     sizes = sorted(int(open(os.path.join(out, f)).read()) for f in os.listdir(out))
     assert sizes == [5, 10, 10]
+
+
+def test_late_rows_per_partition(spark, folder):
+    reqs = model.requests(model.read_rows(folder, "request_log"))
+    walked, _ = _arrival_walk(reqs)
+    per = defaultdict(lambda: [0, 0, None])
+    for r, wm in walked:
+        k = (r["kafka_partition"], r["kafka_timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None))
+        per[k][0] += 1
+        if wm is not None and model.window_ends(r["event_time_ms"])[0] <= wm:
+            per[k][1] += 1
+            behind = wm - r["event_time_ms"]
+            per[k][2] = behind if per[k][2] is None else max(per[k][2], behind)
+    got = {(r.kafka_partition, r.arrival_hour.replace(tzinfo=None)): [r.rows_arrived, r.late_rows, r.max_behind_ms]
+           for r in batch.late_rows_per_partition(spark, folder).collect()}
+    assert got == {k: v for k, v in per.items()}
