@@ -28,8 +28,9 @@ from apitally.sources import topics as T
 HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
 
 
-def _records(spark: SparkSession, data_dir: str, name: str = T.REQUEST_LOG) -> DataFrame:
-    return T.read_records(spark, data_dir, name)
+def _records(spark: SparkSession, data_dir: str, name: str = T.REQUEST_LOG, decode: bool = True) -> DataFrame:
+    # Only jobs that decode bodies gain from spreading a small input first.
+    return T.read_records(spark, data_dir, name, rebalance_small_inputs=decode)
 
 
 def _requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -272,7 +273,7 @@ def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record keys the landing wrote more than once."""
-    return quality.landing_duplicates(_records(spark, data_dir))
+    return quality.landing_duplicates(_records(spark, data_dir, decode=False))
 
 
 def repeated_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +296,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last committed offset, partition end and unread records per group and partition."""
     offsets = T.read_table(spark, data_dir, T.CONSUMER_OFFSETS)
     return quality.consumer_lag(
-        offsets, _records(spark, data_dir, T.REQUEST_LOG), _records(spark, data_dir, T.REQUEST_LOG_WRAPPED)
+        offsets,
+        _records(spark, data_dir, T.REQUEST_LOG, decode=False),
+        _records(spark, data_dir, T.REQUEST_LOG_WRAPPED, decode=False),
     )
 
 
