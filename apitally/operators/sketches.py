@@ -1,0 +1,96 @@
+"""Bounded-memory frequency summaries per window.
+
+Misra-Gries summaries with ``k`` counters are mergeable (Agarwal et al.,
+"Mergeable Summaries", PODS 2012): two summaries are merged by adding their
+counters and subtracting the (k+1)-th largest, and an item's estimate then
+undercounts its true count by at most ``n / (k + 1)``, where ``n`` is the
+number of items summarised. Each task summarises its rows per window, so at
+most ``k`` rows per window and task cross the shuffle, however many distinct
+actions a window has; the summaries are merged per window after it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# A summary row is a counter (is_total false) or a window's row total.
+SUMMARY_SCHEMA = "window_end_ms bigint, action string, n bigint, is_total boolean"
+
+
+def misra_gries_summaries(placed: DataFrame, k: int) -> DataFrame:
+    """Per task and window, a Misra-Gries summary of ``action`` with ``k`` counters.
+
+    ``placed`` has one row per (request, window): ``window_end_ms``, ``action``.
+    The summary is folded batch by batch, so a task holds at most ``k``
+    counters per window plus one Arrow batch. Each task also reports its row
+    total per window (``is_total``), so totals need no second pass. The
+    functions are nested so they ship to the Python workers by value.
+    """
+
+    def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
+        """Keep each window's k largest counters, less its (k+1)-th largest."""
+        counts = counts.sort_values(["window_end_ms", "n", "action"], ascending=[True, False, True], kind="stable")
+        rank = counts.groupby("window_end_ms").cumcount()
+        cut = counts[rank == k].set_index("window_end_ms")["n"]
+        kept = counts[rank < k].copy()
+        kept["n"] = kept["n"] - kept["window_end_ms"].map(cut).fillna(0).astype("int64")
+        return kept[kept["n"] > 0]
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = None
+        totals = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sizes = pdf.groupby("window_end_ms", sort=False).size()
+            totals = sizes if totals is None else totals.add(sizes, fill_value=0)
+            batch = pdf.groupby(["window_end_ms", "action"], sort=False).size().rename("n").reset_index()
+            merged = batch if summary is None else pd.concat([summary, batch], ignore_index=True)
+            merged = merged.groupby(["window_end_ms", "action"], sort=False)["n"].sum().reset_index()
+            summary = _reduce(merged, k)
+        if totals is None:
+            return
+        counters = summary.assign(is_total=False)
+        window_rows = totals.rename("n").reset_index().assign(action=None, is_total=True)
+        out = pd.concat([counters, window_rows[["window_end_ms", "action", "n", "is_total"]]], ignore_index=True)
+        yield out.astype({"window_end_ms": "int64", "n": "int64"})
+
+    return placed.select("window_end_ms", "action").mapInPandas(summarize, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(placed: DataFrame, share: float = 0.05, k: int = 100) -> DataFrame:
+    """Actions holding at least ``share`` of their window's rows, from summaries.
+
+    Estimates undercount by at most ``T / (k + 1)`` (``T`` the window's rows),
+    so every action with ``share * T`` rows or more is reported when the cut
+    is ``share * T - T / (k + 1)``, and no action below that cut is. With the
+    defaults the error is below 1% of ``T`` and nothing under 4% is reported.
+    Columns: ``window_end_ms``, ``action``, ``estimated_count``.
+    """
+    merged = (
+        misra_gries_summaries(placed, k)
+        .groupBy("window_end_ms", "action", "is_total")
+        .agg(F.sum("n").alias("n"))
+    )
+    totals = merged.where(F.col("is_total")).select("window_end_ms", F.col("n").alias("_total"))
+    merged = merged.where(~F.col("is_total"))
+    order = Window.partitionBy("window_end_ms").orderBy(F.col("n").desc(), F.col("action").asc())
+    ranked = merged.select("*", F.row_number().over(order).alias("_rank")).where(F.col("_rank") <= k + 1)
+    per_window = Window.partitionBy("window_end_ms")
+    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("n"))).over(per_window)
+    estimates = ranked.select(
+        "window_end_ms", "action", "_rank", (F.col("n") - F.coalesce(cut, F.lit(0))).alias("estimated_count")
+    ).where((F.col("_rank") <= k) & (F.col("estimated_count") > 0))
+    # estimated >= share*T - T/(k+1), in integers: est*(k+1)*10000 >= (bp*(k+1) - 10000) * T
+    bp = int(round(share * 10000))
+    lhs = F.col("estimated_count") * F.lit((k + 1) * 10000)
+    rhs = F.lit(bp * (k + 1) - 10000) * F.col("_total")
+    return (
+        estimates.join(totals, "window_end_ms")
+        .where(lhs >= rhs)
+        .select("window_end_ms", "action", F.col("estimated_count").cast("bigint"))
+    )

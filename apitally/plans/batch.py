@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apitally.functions import parsing as P
-from apitally.operators import parse, quality, ranking, windows
+from apitally.operators import parse, quality, ranking, sketches, windows
 from apitally.operators.forecast import forecast_counts, window_anomalies
 from apitally.operators.lateness import (
     arrival_watermarks,
@@ -229,9 +229,13 @@ def top_n_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_actions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions with at least 5% of a window's requests, with their counts."""
-    counts = materialized(_counts(spark, data_dir))
-    return ranking.heavy_hitters(counts, windows.window_totals(counts))
+    """Actions with at least 5% of a window's requests, with estimated counts.
+
+    Mergeable Misra-Gries summaries (100 counters per window and task) keep
+    the shuffle to a bounded number of rows per window.
+    """
+    placed = windows.with_windows(_requests(spark, data_dir, ["action", "event_time"]))
+    return sketches.heavy_hitters(placed)
 
 
 def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,3 +217,28 @@ def test_action_rank_history(spark, folder, counts):
         for r in batch.action_rank_history(spark, folder).collect()
     }
     assert got == expected
+
+
+def test_misra_gries_bounds_when_summaries_are_cut(spark):
+    import random
+
+    from apitally.operators import sketches
+
+    # Made-up skewed traffic: 60 actions over 3 windows, spread over 6 tasks.
+    rng = random.Random(7)
+    rows = []
+    for w in (600_000, 1_200_000, 1_800_000):
+        for _ in range(3000):
+            rows.append((w, f"a{min(int(rng.paretovariate(1.2)), 60)}"))
+    placed = spark.createDataFrame(rows, "window_end_ms bigint, action string").repartition(6)
+    k, share = 9, 0.2
+    got = {(r.window_end_ms, r.action): r.estimated_count for r in sketches.heavy_hitters(placed, share, k).collect()}
+    true = Counter(rows)
+    totals = Counter(w for w, _ in rows)
+    for (w, a), c in true.items():
+        if c >= share * totals[w]:
+            assert (w, a) in got
+    for (w, a), est in got.items():
+        c = true[(w, a)]
+        assert c - totals[w] / (k + 1) <= est <= c
+        assert c >= share * totals[w] - totals[w] / (k + 1)
