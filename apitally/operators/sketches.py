@@ -76,21 +76,22 @@ def heavy_hitters(placed: DataFrame, share: float = 0.05, k: int = 100) -> DataF
         .groupBy("window_end_ms", "action", "is_total")
         .agg(F.sum("n").alias("n"))
     )
-    totals = merged.where(F.col("is_total")).select("window_end_ms", F.col("n").alias("_total"))
-    merged = merged.where(~F.col("is_total"))
-    order = Window.partitionBy("window_end_ms").orderBy(F.col("n").desc(), F.col("action").asc())
-    ranked = merged.select("*", F.row_number().over(order).alias("_rank")).where(F.col("_rank") <= k + 1)
+    # One pass over the merged summaries (at most k rows per window and task,
+    # plus the totals): window total, counter rank and the (k+1)-th counter.
     per_window = Window.partitionBy("window_end_ms")
-    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("n"))).over(per_window)
-    estimates = ranked.select(
-        "window_end_ms", "action", "_rank", (F.col("n") - F.coalesce(cut, F.lit(0))).alias("estimated_count")
-    ).where((F.col("_rank") <= k) & (F.col("estimated_count") > 0))
+    order = per_window.orderBy(F.col("is_total").asc(), F.col("n").desc(), F.col("action").asc())
+    scored = merged.select(
+        "*",
+        F.max(F.when(F.col("is_total"), F.col("n"))).over(per_window).alias("_total"),
+        F.row_number().over(order).alias("_rank"),
+    )
+    cut = F.max(F.when(~F.col("is_total") & (F.col("_rank") == k + 1), F.col("n"))).over(per_window)
+    estimates = scored.select(
+        "window_end_ms", "action", "is_total", "_rank", "_total",
+        (F.col("n") - F.coalesce(cut, F.lit(0))).alias("estimated_count"),
+    ).where(~F.col("is_total") & (F.col("_rank") <= k) & (F.col("estimated_count") > 0))
     # estimated >= share*T - T/(k+1), in integers: est*(k+1)*10000 >= (bp*(k+1) - 10000) * T
     bp = int(round(share * 10000))
     lhs = F.col("estimated_count") * F.lit((k + 1) * 10000)
     rhs = F.lit(bp * (k + 1) - 10000) * F.col("_total")
-    return (
-        estimates.join(totals, "window_end_ms")
-        .where(lhs >= rhs)
-        .select("window_end_ms", "action", F.col("estimated_count").cast("bigint"))
-    )
+    return estimates.where(lhs >= rhs).select("window_end_ms", "action", F.col("estimated_count").cast("bigint"))
