@@ -29,6 +29,15 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
+def _no_constants(name):
+    raise ValueError(f"not JSON: {name}")
+
+
+def loads(text):
+    """Strict JSON: NaN and Infinity are refused."""
+    return json.loads(text, parse_constant=_no_constants)
+
+
 def json_text(v):
     if v is None:
         return None
@@ -42,7 +51,7 @@ def unwrap(value, depth=1):
     if value is None:
         return None, "null_value"
     try:
-        env = json.loads(value)
+        env = loads(value)
     except ValueError:
         return None, "bad_envelope"
     if not isinstance(env, dict):
@@ -52,7 +61,7 @@ def unwrap(value, depth=1):
     for reason in reasons:
         if isinstance(content, str):
             try:
-                content = json.loads(content)
+                content = loads(content)
             except ValueError:
                 return None, reason
         if not isinstance(content, dict):
