@@ -54,9 +54,22 @@ def parse_json(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when a ``parse_json`` result came from a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+# A JSON object text starts with '{' and ends with '}', apart from JSON
+# white space; the reader stops after the first value, so this refuses
+# trailing text such as '{"a":1} tail'.
+OBJECT_SHAPE_START = r"^[ \t\n\r]*\{"
+OBJECT_SHAPE_END = r"\}[ \t\n\r]*$"
+
+
+def is_json_object(parsed: Column, text: Column | None = None) -> Column:
+    """True when a ``parse_json`` result came from a JSON object.
+
+    Pass the parsed ``text`` too to refuse trailing text after the object.
+    """
+    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    if text is not None:
+        ok = ok & text.rlike(OBJECT_SHAPE_START) & text.rlike(OBJECT_SHAPE_END)
+    return ok
 
 
 def url_path(url: Column) -> Column:

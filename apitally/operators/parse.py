@@ -142,25 +142,25 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
     checks = [(F.col("value").isNull(), NULL_VALUE), (F.col("_env_bad"), BAD_ENVELOPE)]
     staged = staged.select(
         *keep,
-        (~P.is_json_object(F.col("_env"))).alias("_env_bad"),
+        (~P.is_json_object(F.col("_env"), F.col("value"))).alias("_env_bad"),
         F.col("_env.jsonContent").alias("_content"),
     )
     flags = ["_env_bad"]
     if envelope_depth == 2:
         staged = staged.select(
-            *keep, *flags, P.parse_json(F.col("_content"), P.ENVELOPE_SCHEMA).alias("_inner")
+            *keep, *flags, "_content", P.parse_json(F.col("_content"), P.ENVELOPE_SCHEMA).alias("_inner")
         ).select(
             *keep,
             *flags,
-            (~P.is_json_object(F.col("_inner"))).alias("_inner_bad"),
+            (~P.is_json_object(F.col("_inner"), F.col("_content"))).alias("_inner_bad"),
             F.col("_inner.jsonContent").alias("_content"),
         )
         flags.append("_inner_bad")
         checks.append((F.col("_inner_bad"), BAD_INNER_ENVELOPE))
     staged = staged.select(
-        *keep, *flags, P.parse_json(F.col("_content"), P.PAYLOAD_SCHEMA).alias("_pl")
+        *keep, *flags, "_content", P.parse_json(F.col("_content"), P.PAYLOAD_SCHEMA).alias("_pl")
     )
-    checks.append((~P.is_json_object(F.col("_pl")), BAD_PAYLOAD))
+    checks.append((~P.is_json_object(F.col("_pl"), F.col("_content")), BAD_PAYLOAD))
 
     texts = staged.select(
         *keep,

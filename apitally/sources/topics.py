@@ -134,7 +134,7 @@ def json_topic_table(records: DataFrame, view: str | None = None) -> DataFrame:
     table = env.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",
         env["_env.jsonContent"].alias("jsonContent"),
-        P.is_json_object(env["_env"]).alias("is_object"),
+        P.is_json_object(env["_env"], env["value"]).alias("is_object"),
     )
     if view:
         table.createOrReplaceTempView(view)
