@@ -252,3 +252,18 @@ def test_late_rows_per_partition(spark, folder):
     got = {(r.kafka_partition, r.arrival_hour.replace(tzinfo=None)): [r.rows_arrived, r.late_rows, r.max_behind_ms]
            for r in batch.late_rows_per_partition(spark, folder).collect()}
     assert got == {k: v for k, v in per.items()}
+
+
+def test_publish_writes_one_message_per_line(spark, odd_dir, tmp_path):
+    messages = batch.sink_json_publish(spark, odd_dir)
+    out = os.path.join(str(tmp_path), "topic")
+    publish.publish(messages, "api-request-log", path=out)
+    lines = spark.read.text(out)
+    records = lines.select(
+        F.lit("api-request-log").alias("topic"), F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("kafka_offset"), F.current_timestamp().alias("kafka_timestamp"),
+        F.lit(None).cast("string").alias("msg_key"), F.col("value"))
+    back = parse.parse_requests(records).select("user_id", "action", "exchange_pattern", "event_time_ms")
+    original = batch.filter_requests(spark, odd_dir).select("user_id", "action", "exchange_pattern", "event_time_ms")
+    assert lines.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
