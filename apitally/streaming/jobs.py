@@ -65,6 +65,7 @@ class RankingJob:
     hash_store: stores.HashStore | None = None
     index_client: Callable[[], stores.PartitionWriter] | None = None
     envelope_depth: int = 1
+    partitions: int | None = None
     paths: dict = field(init=False)
     late_rows_dropped: int = field(init=False, default=0)
 
@@ -78,9 +79,11 @@ class RankingJob:
         """Process everything available in ``records`` and stop."""
         p = self.paths
         stages.run_to_end(
-            lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth)
+            lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth),
+            self.spark,
+            self.partitions,
         )
-        query = stages.run_to_end(self._start_ranking)
+        query = stages.run_to_end(self._start_ranking, self.spark, self.partitions)
         self.late_rows_dropped += stages.rows_dropped_by_watermark(query)
 
     def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list:
@@ -91,8 +94,9 @@ class RankingJob:
         left off when started again on the same run folder.
         """
         p = self.paths
-        ingest = stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval)
-        return [ingest, self._start_ranking(interval)]
+        with stages.state_partitions(self.spark, self.partitions):
+            ingest = stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval)
+            return [ingest, self._start_ranking(interval)]
 
     def _start_ranking(self, interval: str | None = None):
         counts = stages.window_counts(stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings)
@@ -175,7 +179,9 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = os.path.join(run_dir, "decoded")
     out = os.path.join(run_dir, "counts")
     records = T.stream_table(spark, data_dir, T.REQUEST_LOG)
-    stages.run_to_end(lambda: stages.start_ingest(records, decoded, os.path.join(run_dir, "ingest_checkpoint")))
+    stages.run_to_end(
+        lambda: stages.start_ingest(records, decoded, os.path.join(run_dir, "ingest_checkpoint")), spark
+    )
 
     def start():
         counts = stages.window_counts(stages.decoded_requests(spark, decoded))
@@ -188,7 +194,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .start(out)
         )
 
-    stages.run_to_end(start)
+    stages.run_to_end(start, spark)
     return _read_or_empty(spark, out, COUNTS_SCHEMA)
 
 
@@ -201,6 +207,7 @@ class HopCountSqlJob:
     settings: JobSettings = DEFAULTS
     console: bool = True
     view: str = REQUESTS_VIEW
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         self.decoded = os.path.join(self.run_dir, "decoded")
@@ -210,9 +217,11 @@ class HopCountSqlJob:
         stages.run_to_end(
             lambda: stages.start_ingest(
                 records, self.decoded, os.path.join(self.run_dir, "ingest_checkpoint"), envelope_depth=2
-            )
+            ),
+            self.spark,
+            self.partitions,
         )
-        stages.run_to_end(self._start)
+        stages.run_to_end(self._start, self.spark, self.partitions)
 
     def _start(self):
         requests = stages.watermarked(stages.decoded_requests(self.spark, self.decoded), self.settings)
@@ -289,7 +298,7 @@ def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .start()
         )
 
-    stages.run_to_end(start)
+    stages.run_to_end(start, spark)
     return _read_or_empty(spark, out, DUMP_SCHEMA)
 
 
@@ -308,5 +317,5 @@ def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
             .start(out)
         )
 
-    stages.run_to_end(start)
+    stages.run_to_end(start, spark)
     return _read_or_empty(spark, out, RAW_SCHEMA)

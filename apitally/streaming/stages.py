@@ -18,7 +18,8 @@ for arriving late, while the count follows event time.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,13 +147,44 @@ def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS) -> Data
     )
 
 
-def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3, pause_s: float = 15.0) -> StreamingQuery:
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start streaming queries with ``partitions`` state/shuffle partitions.
+
+    A stateful query fixes its partition count at its first start (the
+    checkpoint keeps it afterwards), so the count is set only while queries
+    start and the session's own setting is restored after. The default is
+    the cluster's parallelism: one state partition per core and batch.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_to_end(
+    start: Callable[[], StreamingQuery],
+    spark: SparkSession | None = None,
+    partitions: int | None = None,
+    attempts: int = 3,
+    pause_s: float = 15.0,
+) -> StreamingQuery:
     """Run an available-now query to the end, restarting it from its
     checkpoint after a failure (up to ``attempts`` restarts, ``pause_s`` apart).
-    Returns the finished query, whose progress reports stay readable."""
+    With ``spark``, the query starts with ``partitions`` state partitions
+    (see ``state_partitions``). Returns the finished query, whose progress
+    reports stay readable."""
     failures = 0
     while True:
-        query = start()
+        if spark is None:
+            query = start()
+        else:
+            with state_partitions(spark, partitions):
+                query = start()
         try:
             query.awaitTermination()
             return query
