@@ -108,6 +108,8 @@ class RankingJob:
         return stages.with_trigger(writer, interval).start()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # a batch that only moved the watermark closed no window
         counts = batch.select(window_end_ms().alias("window_end_ms"), "action", "request_count")
         ranked = ranking.top_n(counts, self.settings.top_n).persist()
         try:
