@@ -99,11 +99,11 @@ class IndexStore(VersionedTable):
     def seed(self, snapshot: DataFrame) -> None:
         self.write(-1, snapshot.select(*documents.INDEX_COLUMNS))
 
-    def upsert(self, batch_id: int, ranked: DataFrame) -> None:
+    def upsert(self, batch_id: int, ranked: DataFrame, id_part: str = "request_count") -> None:
         base = self.read(before=batch_id)
         if base is None:
             base = self.spark.createDataFrame([], self._schema())
-        self.write(batch_id, documents.upsert_index(base, documents.index_writes(ranked)))
+        self.write(batch_id, documents.upsert_index(base, documents.index_writes(ranked, id_part=id_part)))
 
     def _schema(self) -> str:
         return (

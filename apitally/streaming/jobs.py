@@ -55,6 +55,8 @@ class RankingJob:
     search index and hash stores. ``index_client`` makes a bulk client on
     each executor; it receives one partition of bulk-request lines per call
     (documents are replaced by id, so a replayed batch is harmless).
+    ``document_ids="action"`` keys documents by window end and action, so
+    tied actions no longer overwrite each other.
     """
 
     spark: SparkSession
@@ -66,6 +68,7 @@ class RankingJob:
     index_client: Callable[[], stores.PartitionWriter] | None = None
     envelope_depth: int = 1
     partitions: int | None = None
+    document_ids: str = "request_count"
     paths: dict = field(init=False)
     late_rows_dropped: int = field(init=False, default=0)
 
@@ -117,11 +120,11 @@ class RankingJob:
             if self.console:
                 stores.print_rows(ranked, ["window_end_ms", "rnk"], f"ranked windows, batch {batch_id}")
             if self.index is not None:
-                self.index.upsert(batch_id, ranked)
+                self.index.upsert(batch_id, ranked, self.document_ids)
             if self.hash_store is not None:
                 self.hash_store.upsert(batch_id, ranked)
             if self.index_client is not None:
-                lines = documents.bulk_actions(documents.search_documents(ranked))
+                lines = documents.bulk_actions(documents.search_documents(ranked, self.document_ids))
                 stores.write_partitions(lines, self.index_client)
         finally:
             ranked.unpersist()
