@@ -100,6 +100,21 @@ def sql_job_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.quarantine(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
 
 
+def source_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL topic as a table with one declared column, ``jsonContent``.
+
+    One row per distinct record whose value is a JSON object; the member is
+    its text (strings unescaped, other JSON values as JSON text).
+    """
+    table = T.json_topic_table(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED))
+    return (
+        table.where(F.col("is_object"))
+        .select("topic", "kafka_partition", "kafka_offset", F.col("jsonContent").alias("json_content"))
+        .distinct()
+        .drop("topic")
+    )
+
+
 def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows that are requests ('request' ignoring case, untrimmed)."""
     return _requests(spark, data_dir, ["user_id", "action", "exchange_pattern", "event_time_ms"])

@@ -158,6 +158,20 @@ def api_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.ranked()
 
 
+def sink_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole search index after the ranking job has upserted every closed window.
+
+    Starts from the index snapshot; documents no ranked row writes keep
+    their content.
+    """
+    run_dir = new_run_dir(spark, "search-index")
+    index = stores.IndexStore(spark, os.path.join(run_dir, "index"))
+    index.seed(T.read_table(spark, data_dir, T.INDEX_DOCS))
+    job = RankingJob(spark, run_dir, console=False, index=index)
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+    return index.read()
+
+
 def stream_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ranking of closed windows, each emitted once."""
     job = RankingJob(spark, new_run_dir(spark, "stream-top-n"), console=False)

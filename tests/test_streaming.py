@@ -248,3 +248,22 @@ def test_continuous_mode_ranks_new_files(spark):
         for q in queries:
             q.stop()
     assert _ranked_rows(job)[(_ms("00:10"), "a")] == (1, 1)
+
+
+def test_search_index_after_the_ranking_job(spark, odd_dir):
+    reqs = model.requests(model.read_rows(odd_dir, "request_log"))
+    final = max(r["event_time_ms"] for r in reqs) - 10_000
+    snapshot = {r["doc_id"]: r for r in model.read_rows(odd_dir, "index_docs")}
+    writes = {}
+    for (e, a), (v, k) in model.top_n(model.sliding_counts(reqs)).items():
+        if e <= final:
+            writes.setdefault(f"{e}:{v}", []).append((k, a, e, v))
+    got = {r.doc_id: r for r in jobs.sink_search_index(spark, odd_dir).collect()}
+    assert set(got) == set(snapshot) | set(writes)
+    for doc_id, rows in writes.items():
+        k, a, e, v = max(rows)
+        prior = snapshot[doc_id]["doc_version"] if doc_id in snapshot else 0
+        r = got[doc_id]
+        assert (r.doc_action, r.doc_count, r.doc_time, r.doc_version) == (a, v, e, prior + len(rows))
+    for doc_id in set(snapshot) - set(writes):
+        assert got[doc_id].doc_action == snapshot[doc_id]["doc_action"]
