@@ -267,3 +267,30 @@ def test_search_index_after_the_ranking_job(spark, odd_dir):
         assert (r.doc_action, r.doc_count, r.doc_time, r.doc_version) == (a, v, e, prior + len(rows))
     for doc_id in set(snapshot) - set(writes):
         assert got[doc_id].doc_action == snapshot[doc_id]["doc_action"]
+
+
+def test_replayed_batch_changes_no_store(spark):
+    # Made-up closed-window counts as the ranking stage receives them.
+    from pyspark.sql import functions as F
+
+    from apitally.sinks import stores
+
+    run_dir = new_run_dir(spark, "test-replay")
+    hash_store = stores.HashStore(spark, os.path.join(run_dir, "hash"))
+    hash_store.seed(spark.createDataFrame([("api-monitor", "1x", "9")], "hash_key string, field string, value string"))
+    index = stores.IndexStore(spark, os.path.join(run_dir, "index"))
+    job = jobs.RankingJob(spark, run_dir, console=False, index=index, hash_store=hash_store)
+    batch = spark.createDataFrame(
+        [(0, "a", 4), (0, "b", 4), (0, "c", 1)], "end_ms bigint, action string, request_count bigint"
+    ).select(
+        F.struct(F.timestamp_millis(F.lit(0)).alias("start"), F.timestamp_millis(F.col("end_ms") + 600_000).alias("end")).alias("window"),
+        "action", "request_count",
+    )
+    job._deliver(batch, 7)
+    first_hash = sorted(hash_store.read().collect())
+    first_index = sorted((r.doc_id, r.doc_action, r.doc_count, r.doc_version) for r in index.read().collect())
+    job._deliver(batch, 7)
+    assert sorted(hash_store.read().collect()) == first_hash
+    assert sorted((r.doc_id, r.doc_action, r.doc_count, r.doc_version) for r in index.read().collect()) == first_index
+    assert ("api-monitor", "1x", "9") in [tuple(r) for r in first_hash]
+    assert sorted(tuple(r) for r in job.ranked().select("action", "rnk").collect()) == [("a", 1), ("b", 2), ("c", 3)]
