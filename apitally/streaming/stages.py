@@ -2,8 +2,8 @@
 
 Two stages, each its own query with its own checkpoint:
 
-* ``start_ingest`` reads topic records, removes landing copies, decodes
-  them and appends typed rows and rejected records (with their reason) to
+* ``start_ingest`` reads topic records, decodes them, removes landing
+  copies and appends typed rows and rejected records (with their reason) to
   one Parquet table partitioned by ``status``, through the exactly-once file
   sink. Rejected records are the quarantine.
 * ``decoded_requests`` streams that table's well-formed request rows back;
@@ -117,8 +117,10 @@ def start_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start the decode stage: records to the ``status``-partitioned table."""
+    # Decode before matching copies: the copy filter's shuffle then carries
+    # typed rows, and raw bodies only for quarantined records.
     writer = (
-        decoded_rows(drop_landing_copies(records), envelope_depth)
+        drop_landing_copies(decoded_rows(records, envelope_depth))
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("checkpointLocation", checkpoint)
