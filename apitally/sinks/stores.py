@@ -11,20 +11,42 @@ cluster's bulk API, a key-value server's hash set) plug in through
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from apitally.sinks import documents
 
 
-def print_rows(df: DataFrame, order: list[str], label: str) -> None:
-    """Print every row to standard output, streamed to the driver one
-    partition at a time (never the whole batch at once)."""
-    print(f"-- {label}")
-    for row in df.orderBy(*order).toLocalIterator():
-        print(", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+def format_row(prefix: str, row: Row) -> str:
+    """One console line: the task prefix, then ``name=value`` pairs in column order."""
+    return f"{prefix}> " + ", ".join(f"{k}={v}" for k, v in row.asDict().items())
+
+
+def print_rows(df: DataFrame, order: list[str], label: str, by: list[str] | None = None) -> None:
+    """Print every row to the standard output of the executor that holds it.
+
+    Each task sorts its own rows by ``order`` and prints them prefixed with
+    the label and its partition number, as a parallel console sink does: no
+    row passes through the driver and nothing is sorted globally, so the
+    cost stays with the tasks at any volume. With ``by``, rows are first
+    hash-partitioned on those columns so that each group (for example one
+    window's ranking) prints together and in order.
+    """
+    if by:
+        df = df.repartition(*[F.col(c) for c in by])
+
+    def show(rows):
+        prefix = f"{label} [{TaskContext.get().partitionId()}]"
+        for row in rows:
+            print(format_row(prefix, row))
+        sys.stdout.flush()
+
+    df.sortWithinPartitions(*order).foreachPartition(show)
 
 
 class PartitionWriter(Protocol):

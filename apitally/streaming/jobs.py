@@ -118,7 +118,9 @@ class RankingJob:
         try:
             ranked.write.mode("overwrite").parquet(os.path.join(self.paths["ranked"], f"batch_id={batch_id}"))
             if self.console:
-                stores.print_rows(ranked, ["window_end_ms", "rnk"], f"ranked windows, batch {batch_id}")
+                stores.print_rows(
+                    ranked, ["window_end_ms", "rnk"], f"ranked windows, batch {batch_id}", by=["window_end_ms"]
+                )
             if self.index is not None:
                 self.index.upsert(batch_id, ranked, self.document_ids)
             if self.hash_store is not None:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import model
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from apitally.operators import parse
@@ -267,3 +271,52 @@ def test_publish_writes_one_message_per_line(spark, odd_dir, tmp_path):
     original = batch.filter_requests(spark, odd_dir).select("user_id", "action", "exchange_pattern", "event_time_ms")
     assert lines.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+CONSOLE_SCRIPT = """
+import sys
+from pyspark.sql import SparkSession
+from apitally.sinks import stores
+
+spark = (
+    SparkSession.builder.master("local[3]")
+    .config("spark.ui.enabled", "false")
+    .config("spark.sql.shuffle.partitions", "4")
+    .config("spark.ui.showConsoleProgress", "false")
+    .getOrCreate()
+)
+rows = [(end, action, n, rnk) for end in (600000, 1200000, 1800000)
+        for rnk, (action, n) in enumerate([("list", 9), ("detail", 5), ("a b", 2)], start=1)]
+rows.append((2400000, None, 1, 1))
+df = spark.createDataFrame(rows, "window_end_ms long, action string, request_count long, rnk int").repartition(3)
+stores.print_rows(df, ["window_end_ms", "rnk"], "ranked", by=["window_end_ms"])
+stores.print_rows(df, ["window_end_ms", "rnk"], "plain")
+spark.stop()
+"""
+
+
+def test_console_sink_prints_every_row_on_the_executors(tmp_path):
+    """Rows are printed by the tasks (into executor logs), not returned to the
+    driver's Python stdout; each row appears once, and with ``by`` each
+    window's rows come out together, in rank order, from one task."""
+    script = tmp_path / "console.py"
+    script.write_text(CONSOLE_SCRIPT)
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, str(script)], capture_output=True, text=True, env=env, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "> window_end_ms=" not in done.stdout
+    printed = re.findall(r"(ranked|plain) \[(\d+)\]> (.*)", done.stderr)
+    for label in ("ranked", "plain"):
+        bodies = [body for lab, _, body in printed if lab == label]
+        assert len(bodies) == 10, bodies
+        assert any("action=None" in body for body in bodies)
+        assert any("action=a b" in body for body in bodies)
+    by_window = defaultdict(list)
+    for label, task, body in printed:
+        if label == "ranked":
+            fields = dict(part.split("=", 1) for part in body.split(", "))
+            by_window[fields["window_end_ms"]].append((task, int(fields["rnk"])))
+    for entries in by_window.values():
+        assert len({task for task, _ in entries}) == 1
+        assert [r for _, r in entries] == sorted(r for _, r in entries)
+    assert stores.format_row("t [0]", Row(a=1, b=None)) == "t [0]> a=1, b=None"
