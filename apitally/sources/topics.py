@@ -9,6 +9,7 @@ identical, so every job keeps one row per record key.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -59,21 +60,64 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Multipliers of the size suffixes Spark accepts in byte settings (binary units).
+BYTE_UNITS = {
+    "": 1, "b": 1,
+    "k": 1 << 10, "kb": 1 << 10,
+    "m": 1 << 20, "mb": 1 << 20,
+    "g": 1 << 30, "gb": 1 << 30,
+    "t": 1 << 40, "tb": 1 << 40,
+    "p": 1 << 50, "pb": 1 << 50,
+}
+
+
+def byte_size(setting: str) -> int:
+    """Bytes named by a Spark size setting such as ``134217728b`` or ``64MB``."""
+    match = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", setting)
+    if not match or match.group(2).lower() not in BYTE_UNITS:
+        raise ValueError(f"not a byte size: {setting!r}")
+    return int(match.group(1)) * BYTE_UNITS[match.group(2).lower()]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (one file-system call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(root).getLength()
+
+
+def needs_spreading(table_bytes: int, file_count: int, parallelism: int, split_bytes: int) -> bool:
+    """Whether a scan would leave most cores idle and is cheap to redistribute.
+
+    True only for a table in fewer files than the parallelism whose whole size
+    is at most one scan split per core: such a table may scan as a handful
+    of tasks (a Parquet row group is never split), and shuffling it costs no
+    more than one wave of scan tasks. A larger table has enough row groups to
+    split the scan across the cluster, so its raw bodies are never shuffled.
+    """
+    return file_count < parallelism and table_bytes <= parallelism * split_bytes
+
+
 def read_records(
     spark: SparkSession, data_dir: str, name: str = REQUEST_LOG, rebalance_small_inputs: bool = True
 ) -> DataFrame:
     """Batch read of a landed topic table with its declared record schema.
 
-    A table stored in fewer files than the cluster's default parallelism may
-    scan as a handful of tasks (a Parquet row group is not split), which
-    would leave the decode on one core; such an input is spread round-robin
-    first. Tables with many files are read as they are, so large inputs
-    never shuffle raw bodies.
+    With ``rebalance_small_inputs``, a small table stored in few files (see
+    ``needs_spreading``) is spread round-robin before decoding, so the decode
+    does not run on one core; large inputs are read as they are. The size is
+    checked first, so a large table's files are never listed on the driver.
     """
-    records = spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if rebalance_small_inputs:
         parallelism = spark.sparkContext.defaultParallelism
-        if len(records.inputFiles()) < parallelism:
+        split_bytes = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        table_bytes = stored_bytes(spark, path)
+        if table_bytes <= parallelism * split_bytes and needs_spreading(
+            table_bytes, len(records.inputFiles()), parallelism, split_bytes
+        ):
             records = records.repartition(parallelism)
     return records
 

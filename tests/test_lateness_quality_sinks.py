@@ -301,7 +301,10 @@ def test_console_sink_prints_every_row_on_the_executors(tmp_path):
     window's rows come out together, in rank order, from one task."""
     script = tmp_path / "console.py"
     script.write_text(CONSOLE_SCRIPT)
-    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    # The child starts its own JVM: without this it would attach to the
+    # gateway of a session already open in this process.
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY_")}
+    env["PYTHONPATH"] = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     done = subprocess.run([sys.executable, str(script)], capture_output=True, text=True, env=env, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "> window_end_ms=" not in done.stdout
