@@ -82,20 +82,33 @@ def write_partitions(
 
 
 class VersionedTable:
-    """A Parquet table kept as ``version=<n>`` folders; the largest n is current."""
+    """A Parquet table kept as ``version=<n>`` folders; the largest n is current.
+
+    Each upsert writes a whole new version from the latest earlier one (its
+    base). Unless ``keep_history`` is set, a write then drops the versions
+    this store object itself wrote in this run that are older than that
+    base, so a long-running stream keeps two versions instead of one per
+    micro-batch. A replay of the latest batch reads the same base, which is
+    kept; folders written by other runs are never touched.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_history: bool = False):
         self.spark = spark
         self.path = path
+        self.keep_history = keep_history
+        self._written: set[int] = set()
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"version={version}")
 
-    def versions(self) -> list[int]:
-        """Version numbers present, from a directory listing (no data read)."""
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Version numbers present, from a directory listing (no data read)."""
+        _, root, fs = self._fs()
         if not fs.exists(root):
             return []
         found = []
@@ -105,14 +118,29 @@ class VersionedTable:
                 found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
+    def base_version(self, before: int | None = None) -> int | None:
+        """The latest version older than ``before`` (any version if None)."""
         found = [v for v in self.versions() if before is None or v < before]
-        if not found:
-            return None
-        return self.spark.read.parquet(self._version_path(found[-1]))
+        return found[-1] if found else None
+
+    def read_version(self, version: int | None) -> DataFrame | None:
+        return None if version is None else self.spark.read.parquet(self._version_path(version))
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        return self.read_version(self.base_version(before))
 
     def write(self, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self._version_path(version))
+        self._written.add(version)
+
+    def retire_before(self, base: int | None) -> None:
+        """Drop versions older than ``base`` that this object wrote in this run."""
+        if self.keep_history or base is None:
+            return
+        jvm, _, fs = self._fs()
+        for version in sorted(v for v in self._written if v < base):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(version)), True)
+            self._written.discard(version)
 
 
 class IndexStore(VersionedTable):
@@ -122,10 +150,12 @@ class IndexStore(VersionedTable):
         self.write(-1, snapshot.select(*documents.INDEX_COLUMNS))
 
     def upsert(self, batch_id: int, ranked: DataFrame, id_part: str = "request_count") -> None:
-        base = self.read(before=batch_id)
+        base_version = self.base_version(batch_id)
+        base = self.read_version(base_version)
         if base is None:
             base = self.spark.createDataFrame([], self._schema())
         self.write(batch_id, documents.upsert_index(base, documents.index_writes(ranked, id_part=id_part)))
+        self.retire_before(base_version)
 
     def _schema(self) -> str:
         return (
@@ -141,7 +171,9 @@ class HashStore(VersionedTable):
         self.write(-1, snapshot.select("hash_key", "field", "value"))
 
     def upsert(self, batch_id: int, ranked: DataFrame) -> None:
-        base = self.read(before=batch_id)
+        base_version = self.base_version(batch_id)
+        base = self.read_version(base_version)
         if base is None:
             base = self.spark.createDataFrame([], "hash_key string, field string, value string")
         self.write(batch_id, documents.upsert_hash(base, documents.hash_entries(ranked)))
+        self.retire_before(base_version)
