@@ -285,6 +285,7 @@ spark = (
     .config("spark.ui.showConsoleProgress", "false")
     .getOrCreate()
 )
+# Made-up ranked rows: three windows of three actions, and one with no action.
 rows = [(end, action, n, rnk) for end in (600000, 1200000, 1800000)
         for rnk, (action, n) in enumerate([("list", 9), ("detail", 5), ("a b", 2)], start=1)]
 rows.append((2400000, None, 1, 1))
