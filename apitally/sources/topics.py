@@ -115,9 +115,9 @@ def read_records(
         parallelism = spark.sparkContext.defaultParallelism
         split_bytes = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes"))
         table_bytes = stored_bytes(spark, path)
-        if table_bytes <= parallelism * split_bytes and needs_spreading(
-            table_bytes, len(records.inputFiles()), parallelism, split_bytes
-        ):
+        # Size alone rules out a large table, so its files are not listed.
+        small = table_bytes <= parallelism * split_bytes
+        if small and needs_spreading(table_bytes, len(records.inputFiles()), parallelism, split_bytes):
             records = records.repartition(parallelism)
     return records
 
