@@ -1,4 +1,4 @@
-"""apitally: API request-log analytics on Spark.
+"""tallyhop: API request-log analytics on Spark.
 
 Decodes enveloped JSON request logs into typed rows, counts requests per API
 action over sliding event-time windows, ranks the busiest actions per window
@@ -6,6 +6,6 @@ and delivers results to the console, a search index or a key-value hash.
 The same DataFrame functions run on batch tables and Structured Streaming.
 """
 
-from apitally.settings import JobSettings
+from tallyhop.settings import JobSettings
 
 __all__ = ["JobSettings"]

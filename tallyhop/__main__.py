@@ -1,7 +1,7 @@
-"""Run one job by name: ``python -m apitally JOB DATA_DIR [--out PATH | --show N]``.
+"""Run one job by name: ``python -m tallyhop JOB DATA_DIR [--out PATH | --show N]``.
 
-JOB is any ``(spark, data_dir)`` function of ``apitally.plans.batch`` or
-``apitally.streaming.jobs`` (for example ``top_n_per_window`` or
+JOB is any ``(spark, data_dir)`` function of ``tallyhop.plans.batch`` or
+``tallyhop.streaming.jobs`` (for example ``top_n_per_window`` or
 ``api_ranking_job``). The session comes from the environment
 (``spark-submit`` settings); ``spark.checkpoint.dir`` must name shared
 storage for jobs that checkpoint.
@@ -15,8 +15,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from apitally.plans import batch
-from apitally.streaming import jobs
+from tallyhop.plans import batch
+from tallyhop.streaming import jobs
 
 
 def _job(name: str):
@@ -30,7 +30,7 @@ def _job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m apitally", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="python -m tallyhop", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result as Parquet to this path")
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     fn = _job(args.job)
     if fn is None:
         parser.error(f"unknown job {args.job!r}")
-    spark = SparkSession.builder.appName(f"apitally-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tallyhop-{args.job}").getOrCreate()
     result = fn(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apitally.settings import DEFAULTS, JobSettings
+from tallyhop.settings import DEFAULTS, JobSettings
 
 DAY_MS = 86_400_000
 

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from apitally.operators.windows import with_windows
-from apitally.settings import DEFAULTS, JobSettings
+from tallyhop.operators.windows import with_windows
+from tallyhop.settings import DEFAULTS, JobSettings
 
 ARRIVAL_ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
 

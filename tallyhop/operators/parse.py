@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apitally.functions import parsing as P
+from tallyhop.functions import parsing as P
 
 # Rejection reasons, in the order they are tested.
 NULL_VALUE = "null_value"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apitally.settings import RECORD_KEY
+from tallyhop.settings import RECORD_KEY
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # record-level views; tests compare the DataFrame jobs with them.

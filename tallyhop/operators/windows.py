@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apitally.functions import parsing as P
-from apitally.settings import DEFAULTS, JobSettings
+from tallyhop.functions import parsing as P
+from tallyhop.settings import DEFAULTS, JobSettings
 
 # The SQL form of the sliding count: HOP windows over an event-time view.
 # Placeholders are filled with the view (a DataFrame argument) and durations.

@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apitally.functions import parsing as P
-from apitally.operators import parse, quality, ranking, sketches, windows
-from apitally.operators.forecast import forecast_counts, window_anomalies
-from apitally.operators.lateness import (
+from tallyhop.functions import parsing as P
+from tallyhop.operators import parse, quality, ranking, sketches, windows
+from tallyhop.operators.forecast import forecast_counts, window_anomalies
+from tallyhop.operators.lateness import (
     arrival_watermarks,
     late_aware_counts,
     late_rows,
     late_rows_by_partition,
     watermark_by_minute,
 )
-from apitally.settings import DEFAULTS, JobSettings, materialized
-from apitally.sinks import documents, publish
-from apitally.sources import topics as T
+from tallyhop.settings import DEFAULTS, JobSettings, materialized
+from tallyhop.sinks import documents, publish
+from tallyhop.sources import topics as T
 
 HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
 

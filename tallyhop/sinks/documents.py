@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apitally.operators.ranking import document_id
-from apitally.settings import HASH_KEY, INDEX_NAME
+from tallyhop.operators.ranking import document_id
+from tallyhop.settings import HASH_KEY, INDEX_NAME
 
 INDEX_COLUMNS = [
     "doc_id",

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from apitally.sinks import documents
+from tallyhop.sinks import documents
 
 
 def format_row(prefix: str, row: Row) -> str:

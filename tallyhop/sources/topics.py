@@ -169,7 +169,7 @@ def json_topic_table(records: DataFrame, view: str | None = None) -> DataFrame:
     JSON value as JSON text). ``is_object`` tells whether the value was a
     JSON object at all. With ``view`` the table is also registered for SQL.
     """
-    from apitally.functions import parsing as P
+    from tallyhop.functions import parsing as P
 
     env = records.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",

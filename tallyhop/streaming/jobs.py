@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from apitally.operators import ranking
-from apitally.operators.windows import SQL_HOP_COUNT, window_end_ms
-from apitally.settings import DEFAULTS, JobSettings, new_run_dir
-from apitally.sinks import documents, stores
-from apitally.sources import topics as T
-from apitally.streaming import stages
+from tallyhop.operators import ranking
+from tallyhop.operators.windows import SQL_HOP_COUNT, window_end_ms
+from tallyhop.settings import DEFAULTS, JobSettings, new_run_dir
+from tallyhop.sinks import documents, stores
+from tallyhop.sources import topics as T
+from tallyhop.streaming import stages
 
 RANKED_SCHEMA = "window_end_ms bigint, action string, request_count bigint, rnk bigint"
 COUNTS_SCHEMA = "window_end_ms bigint, action string, request_count bigint"

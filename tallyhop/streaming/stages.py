@@ -33,10 +33,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from apitally.functions import parsing as P
-from apitally.operators import parse
-from apitally.operators.windows import hop_window
-from apitally.settings import DEFAULTS, RECORD_KEY, JobSettings
+from tallyhop.functions import parsing as P
+from tallyhop.operators import parse
+from tallyhop.operators.windows import hop_window
+from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings
 
 OK = "ok"
 QUARANTINE = "quarantine"

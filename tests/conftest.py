@@ -23,7 +23,7 @@ def data_root() -> str:
 def spark():
     builder = (
         SparkSession.builder.master("local[4]")
-        .appName("apitally-tests")
+        .appName("tallyhop-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -32,7 +32,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="apitally-ck-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhop-ck-"))
     yield session
 
 

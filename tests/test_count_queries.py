@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import model
 import pytest
 
-from apitally.plans import batch
+from tallyhop.plans import batch
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -222,7 +222,7 @@ def test_action_rank_history(spark, folder, counts):
 def test_misra_gries_bounds_when_summaries_are_cut(spark):
     import random
 
-    from apitally.operators import sketches
+    from tallyhop.operators import sketches
 
     # Made-up skewed traffic: 60 actions over 3 windows, spread over 6 tasks.
     rng = random.Random(7)

@@ -9,8 +9,8 @@ import model
 import pytest
 from pyspark.sql import functions as F
 
-from apitally.operators.forecast import DAY_MS, forecast_counts, window_anomalies
-from apitally.plans import batch
+from tallyhop.operators.forecast import DAY_MS, forecast_counts, window_anomalies
+from tallyhop.plans import batch
 
 
 @pytest.fixture(scope="module")

@@ -14,9 +14,9 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from apitally.operators import parse
-from apitally.plans import batch
-from apitally.sinks import documents, publish, stores
+from tallyhop.operators import parse
+from tallyhop.plans import batch
+from tallyhop.sinks import documents, publish, stores
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -276,7 +276,7 @@ def test_publish_writes_one_message_per_line(spark, odd_dir, tmp_path):
 CONSOLE_SCRIPT = """
 import sys
 from pyspark.sql import SparkSession
-from apitally.sinks import stores
+from tallyhop.sinks import stores
 
 spark = (
     SparkSession.builder.master("local[3]")

@@ -8,8 +8,8 @@ import model
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from apitally.operators import ranking, windows
-from apitally.sinks import documents
+from tallyhop.operators import ranking, windows
+from tallyhop.sinks import documents
 
 BASE_MS = 1_780_272_000_000
 

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from apitally.operators import parse, quality
-from apitally.plans import batch
-from apitally.sources import topics
-from apitally.streaming import jobs
+from tallyhop.operators import parse, quality
+from tallyhop.plans import batch
+from tallyhop.sources import topics
+from tallyhop.streaming import jobs
 
 TABLES = ["request_log", "request_log_wrapped", "consumer_offsets"]
 CASES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from apitally.settings import JobSettings, checkpoint_root, new_run_dir
+from tallyhop.settings import JobSettings, checkpoint_root, new_run_dir
 
 
 def test_defaults_are_the_ranking_job():

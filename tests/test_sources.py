@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import data_root
 
-from apitally.sources import topics
+from tallyhop.sources import topics
 
 
 @pytest.mark.parametrize(

@@ -13,9 +13,9 @@ from datetime import datetime, timezone
 
 import model
 
-from apitally.settings import new_run_dir
-from apitally.sources import topics as T
-from apitally.streaming import jobs
+from tallyhop.settings import new_run_dir
+from tallyhop.sources import topics as T
+from tallyhop.streaming import jobs
 
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -273,7 +273,7 @@ def test_replayed_batch_changes_no_store(spark):
     # Made-up closed-window counts as the ranking stage receives them.
     from pyspark.sql import functions as F
 
-    from apitally.sinks import stores
+    from tallyhop.sinks import stores
 
     run_dir = new_run_dir(spark, "test-replay")
     hash_store = stores.HashStore(spark, os.path.join(run_dir, "hash"))
@@ -300,7 +300,7 @@ def test_stores_keep_only_the_versions_a_replay_needs(spark):
     # Made-up closed-window counts as the ranking stage receives them.
     from pyspark.sql import functions as F
 
-    from apitally.sinks import stores
+    from tallyhop.sinks import stores
 
     run_dir = new_run_dir(spark, "test-retention")
     # A version written earlier by another run stays untouched.
