@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes that are not their component's smallest.
     """
     left, right = edges.columns
-    links = edges.where(F.col(left) != F.col(right)).select(
+    links = materialized(edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("component")
-    ).distinct()
+    ).distinct())
     before = None
     while True:
         both = links.union(links.select("component", "node"))
