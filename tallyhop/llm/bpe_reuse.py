@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.llm.hashing import chunk_ends
-from tallyhop.llm.tokens import encode, tokenizer
+from tallyhop.llm.tokens import encode_words, tokenizer
 from tallyhop.settings import materialized
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -60,7 +60,7 @@ def encode_part(path: str, text: str) -> tuple[str, bytes | None, str | None]:
     if not first:
         return text, None, None
     last = max(text.rfind(c) for c in " \n\t")
-    return text[: first.start()], np.array(encode(path, text[first.start() : last]), np.uint32).tobytes(), text[last:]
+    return text[: first.start()], np.array(encode_words(path, text[first.start() : last]), np.uint32).tobytes(), text[last:]
 
 
 def join_parts(path: str, parts: list[tuple[str, bytes | None, str | None]]) -> list[int]:
@@ -69,10 +69,10 @@ def join_parts(path: str, parts: list[tuple[str, bytes | None, str | None]]) ->
     for head, inner, tail in parts:
         fragment += head
         if inner is not None:
-            ids += encode(path, fragment)
+            ids += encode_words(path, fragment)
             ids += np.frombuffer(inner, np.uint32).tolist()
             fragment = tail
-    return ids + encode(path, fragment)
+    return ids + encode_words(path, fragment)
 
 
 def digest(path: str, ids: list[int]) -> tuple[int, str, str]:
@@ -156,7 +156,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     else:
                         runs.append((None, part))
                 if all(key is None for key, _ in runs):
-                    rows.append((*digest(tokenizer_path, encode(tokenizer_path, text)), None))
+                    rows.append((*digest(tokenizer_path, encode_words(tokenizer_path, text)), None))
                     continue
                 parts = []
                 for key, part in runs:

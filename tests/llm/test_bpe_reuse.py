@@ -10,7 +10,7 @@ import pytest
 from rows import SCHEMA, documents, words
 from tokenizers import Tokenizer
 
-from tallyhop.llm import bpe_reuse
+from tallyhop.llm import bpe_reuse, tokens
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), bpe_reuse.TOKENIZER_FILE)
 pytestmark = pytest.mark.skipif(not os.path.isfile(PATH), reason="TOKENIZER_DIR is not set")
@@ -33,5 +33,13 @@ def test_ids_equal_the_library(spark):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_latin_texts_take_the_same_ids():
+    rng, library = random.Random(14), Tokenizer.from_file(PATH)
+    for _ in range(5000):
+        text = "".join(chr(rng.randrange(0x250)) if rng.random() < 0.5 else rng.choice(" \n\ta1'sTe")
+                       for _ in range(rng.randint(0, 14)))
+        assert tokens.encode_words(PATH, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     assert bpe_reuse.encode_documents(spark.createDataFrame([], SCHEMA), PATH).count() == 0
