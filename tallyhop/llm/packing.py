@@ -38,7 +38,7 @@ def pieces(docs: DataFrame, rank_path: str, sequence_tokens: int = SEQUENCE_TOKE
         for batch in texts:
             rows = []
             for text in batch:
-                ids = [np.array(encoding.encode(part, allowed_special={END_OF_TEXT}), np.uint32) for part in slices(text)]
+                ids = [encoding.encode_to_numpy(part, allowed_special={END_OF_TEXT}) for part in slices(text)]
                 ids = np.concatenate([*ids, [END_ID]]).astype("<u4")
                 starts = range(0, len(ids), sequence_tokens)
                 rows.append((len(ids), [zlib.crc32(ids[s : s + sequence_tokens].tobytes()) for s in starts]))
