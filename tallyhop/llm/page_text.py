@@ -223,7 +223,10 @@ def extract(pages: DataFrame) -> DataFrame:
     def text(htmls: pd.Series, unimportant: pd.Series) -> pd.Series:
         return pd.Series([main_text(page, set(() if nodes is None else nodes)) for page, nodes in zip(htmls, unimportant, strict=True)])
 
-    return sites.join(unimportant_nodes(sites), "host", "left").select(
+    # A host can hold a third of all pages: its nodes go to the pages' ids, and only then to their html.
+    marked = sites.select("host", "page_id").join(unimportant_nodes(sites), "host").select(
+        "page_id", "unimportant").dropDuplicates(["page_id"])
+    return sites.join(marked, "page_id", "left").select(
         "page_id", "url", F.pandas_udf(text, "string")("html", "unimportant").alias("text")
     ).withColumn("n_chars", F.length("text").cast("long"))
 
