@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 # Strict JSON: single-quoted strings and NaN/Infinity literals make a text
@@ -46,29 +46,30 @@ USER_ID_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def parse_json(text: Column, schema: StructType) -> Column:
-    """Raw ``from_json`` result, with the corrupt-record member of ``schema``.
+    """The one JSON object that ``text`` is, as ``schema``; null if it is anything else.
 
-    Keep the result in a column of its own and test it with
-    ``is_json_object``: that way each text is parsed once per row.
+    The JSON reader stops after a first value, so the text is read as the
+    content of an array, which must then have exactly one element. Keep the
+    result in a column of its own and test it with ``is_json_object``: that way
+    each text is parsed once per row.
     """
-    return F.from_json(text, schema, _JSON_OPTIONS)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _JSON_OPTIONS)
+    single = F.filter(F.array(values), lambda found: F.size(found) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
-# A JSON object text starts with '{' and ends with '}', apart from JSON
-# white space; the reader stops after the first value, so this refuses
-# trailing text such as '{"a":1} tail'.
+# A JSON object text starts with '{', apart from JSON white space.
 OBJECT_SHAPE_START = r"^[ \t\n\r]*\{"
-OBJECT_SHAPE_END = r"\}[ \t\n\r]*$"
 
 
 def is_json_object(parsed: Column, text: Column | None = None) -> Column:
     """True when a ``parse_json`` result came from a JSON object.
 
-    Pass the parsed ``text`` too to refuse trailing text after the object.
+    Pass the parsed ``text`` too to refuse values that are no objects.
     """
     ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
     if text is not None:
-        ok = ok & text.rlike(OBJECT_SHAPE_START) & text.rlike(OBJECT_SHAPE_END)
+        ok = ok & text.rlike(OBJECT_SHAPE_START)
     return ok
 
 

@@ -156,18 +156,20 @@ def top_n_entries(ranked: DataFrame, counts: DataFrame, settings: JobSettings =
     )
 
 
-def heavy_hitters(counts: DataFrame, totals: DataFrame, share: float = 0.05) -> DataFrame:
-    """Actions holding at least ``share`` of their window's requests.
+def heavy_hitters(placed: DataFrame, share: float = 0.05, tracked: int = 2000) -> DataFrame:
+    """Actions holding at least ``share`` of their window's rows, with estimated counts.
 
-    Counts come from the partial-aggregated sliding count, so they are
-    exact; the threshold is compared in integers (basis points) against the
-    window total, free of floating-point rounding.
+    ``placed`` has one row per request and window. The sketch tracks at most
+    ``tracked`` actions of a window at a time. The cut lies 0.5% of the window
+    below ``share``, so that no estimate a little too low hides an action.
     """
-    basis_points = int(round(share * 10000))
+    most = int(1 / (share - 0.005)) + 1
     return (
-        counts.join(totals.select("window_end_ms", "total_requests"), "window_end_ms")
-        .where(F.col("request_count") * 10000 >= F.lit(basis_points) * F.col("total_requests"))
-        .select("window_end_ms", "action", F.col("request_count").alias("estimated_count"))
+        placed.groupBy("window_end_ms")
+        .agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(action, {most}, {tracked})").alias("top"))
+        .select("window_end_ms", "total", F.inline("top").alias("action", "estimated_count"))
+        .where(F.col("estimated_count") >= (share - 0.005) * F.col("total"))
+        .select("window_end_ms", "action", "estimated_count")
     )
 
 

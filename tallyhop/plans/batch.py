@@ -1,7 +1,9 @@
 """Batch jobs over a data folder of landed topic tables.
 
 Each function takes ``(spark, data_dir)``, reads the tables it needs from
-``data_dir`` and returns a lazy DataFrame; nothing is collected. Counts run
+``data_dir`` and returns a DataFrame; nothing is collected. Those that read an
+intermediate twice write it to the checkpoint folder when called, the others are
+lazy. Counts run
 over the distinct, well-formed request rows (responses and malformed records
 are excluded; a record landed twice counts once).
 """
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.functions import parsing as P
-from tallyhop.operators import parse, quality, ranking, sketches, windows
+from tallyhop.operators import parse, quality, ranking, windows
 from tallyhop.operators.forecast import forecast_counts, window_anomalies
 from tallyhop.operators.lateness import (
     arrival_watermarks,
@@ -28,13 +30,8 @@ from tallyhop.sources import topics as T
 HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
 
 
-def _records(spark: SparkSession, data_dir: str, name: str = T.REQUEST_LOG, decode: bool = True) -> DataFrame:
-    # Only jobs that decode bodies gain from spreading a small input first.
-    return T.read_records(spark, data_dir, name, rebalance_small_inputs=decode)
-
-
 def _requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return parse.request_rows(_records(spark, data_dir), columns)
+    return parse.request_rows(T.read_records(spark, data_dir), columns)
 
 
 def _counts(spark: SparkSession, data_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
@@ -50,23 +47,23 @@ def _ranked(spark: SparkSession, data_dir: str, settings: JobSettings = DEFAULTS
 
 def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload members as raw text, for records with a resolvable envelope."""
-    return parse.unwrap_envelope(_records(spark, data_dir))
+    return parse.unwrap_envelope(T.read_records(spark, data_dir))
 
 
 def unwrap_double_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL topic's payload members, unwrapped through two envelopes."""
-    return parse.unwrap_envelope(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
+    return parse.unwrap_envelope(T.read_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
 
 
 def url_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request URL text and the action it reduces to."""
-    urls = parse.unwrap_envelope(_records(spark, data_dir)).where(F.col("request_url").isNotNull())
+    urls = parse.unwrap_envelope(T.read_records(spark, data_dir)).where(F.col("request_url").isNotNull())
     return urls.select("request_url").distinct().select("request_url", P.url_action(F.col("request_url")).alias("action"))
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct payload time text with its UTC event time and epoch ms."""
-    texts = parse.unwrap_envelope(_records(spark, data_dir)).where(F.col("time").isNotNull())
+    texts = parse.unwrap_envelope(T.read_records(spark, data_dir)).where(F.col("time").isNotNull())
     return (
         texts.select(F.col("time").alias("time_text"))
         .distinct()
@@ -77,7 +74,7 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct payload user id text with its 64-bit value or null."""
-    texts = parse.unwrap_envelope(_records(spark, data_dir)).where(F.col("user_id_text").isNotNull())
+    texts = parse.unwrap_envelope(T.read_records(spark, data_dir)).where(F.col("user_id_text").isNotNull())
     return (
         texts.select("user_id_text")
         .distinct()
@@ -87,17 +84,17 @@ def parse_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every well-formed record, whatever its exchange pattern."""
-    return parse.parse_requests(_records(spark, data_dir))
+    return parse.parse_requests(T.read_records(spark, data_dir))
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record that cannot become a typed request, with its reason."""
-    return parse.quarantine(_records(spark, data_dir))
+    return parse.quarantine(T.read_records(spark, data_dir))
 
 
 def sql_job_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the SQL topic that do not decode through two envelopes."""
-    return parse.quarantine(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
+    return parse.quarantine(T.read_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
 
 
 def source_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +103,7 @@ def source_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per distinct record whose value is a JSON object; the member is
     its text (strings unescaped, other JSON values as JSON text).
     """
-    table = T.json_topic_table(_records(spark, data_dir, T.REQUEST_LOG_WRAPPED))
+    table = T.json_topic_table(T.read_records(spark, data_dir, T.REQUEST_LOG_WRAPPED))
     return (
         table.where(F.col("is_object"))
         .select("topic", "kafka_partition", "kafka_offset", F.col("jsonContent").alias("json_content"))
@@ -134,7 +131,7 @@ def udaf_count(spark: SparkSession, data_dir: str) -> DataFrame:
     The count ignores its time and user id arguments, so rows that fail only
     on those fields are counted too.
     """
-    texts = parse.unwrap_envelope(_records(spark, data_dir))
+    texts = parse.unwrap_envelope(T.read_records(spark, data_dir))
     rows = texts.where(P.is_request(F.col("exchange_pattern"))).select(
         P.url_action(F.col("request_url")).alias("action")
     )
@@ -158,7 +155,7 @@ def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_pattern_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, well-formed rows that are requests, responses or other."""
-    rows = parse.parse_requests(_records(spark, data_dir), columns=["exchange_pattern", "event_time"])
+    rows = parse.parse_requests(T.read_records(spark, data_dir), columns=["exchange_pattern", "event_time"])
     return windows.exchange_pattern_mix(rows)
 
 
@@ -246,11 +243,11 @@ def top_n_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_actions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions with at least 5% of a window's requests, with estimated counts.
 
-    Mergeable Misra-Gries summaries (100 counters per window and task) keep
-    the shuffle to a bounded number of rows per window.
+    Each window keeps a frequent-items sketch of bounded size, which tasks fill
+    before the shuffle; its error is under 0.5% of the window's requests.
     """
     placed = windows.with_windows(_requests(spark, data_dir, ["action", "event_time"]))
-    return sketches.heavy_hitters(placed)
+    return ranking.heavy_hitters(placed)
 
 
 def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,17 +289,17 @@ def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record keys the landing wrote more than once."""
-    return quality.landing_duplicates(_records(spark, data_dir, decode=False))
+    return quality.landing_duplicates(T.read_records(spark, data_dir))
 
 
 def repeated_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bodies carried by more than one distinct record (producer retries)."""
-    return quality.repeated_bodies(_records(spark, data_dir))
+    return quality.repeated_bodies(T.read_records(spark, data_dir))
 
 
 def parse_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per arrival hour and reason."""
-    decoded = parse.decode_records(_records(spark, data_dir))
+    decoded = parse.decode_records(T.read_records(spark, data_dir))
     rejected = (
         decoded.where(F.col("reason").isNotNull())
         .select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "reason")
@@ -316,8 +313,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets = T.read_table(spark, data_dir, T.CONSUMER_OFFSETS)
     return quality.consumer_lag(
         offsets,
-        _records(spark, data_dir, T.REQUEST_LOG, decode=False),
-        _records(spark, data_dir, T.REQUEST_LOG_WRAPPED, decode=False),
+        T.read_records(spark, data_dir, T.REQUEST_LOG),
+        T.read_records(spark, data_dir, T.REQUEST_LOG_WRAPPED),
     )
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyhop.operators import ranking
-from tallyhop.operators.windows import SQL_HOP_COUNT, window_end_ms
-from tallyhop.settings import DEFAULTS, JobSettings, new_run_dir
+from tallyhop.operators.windows import window_end_ms
+from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings, new_run_dir
 from tallyhop.sinks import documents, stores
 from tallyhop.sources import topics as T
 from tallyhop.streaming import stages
@@ -31,6 +31,18 @@ CHANGELOG_SCHEMA = "end_window timestamp, action string, total bigint, is_add bo
 DUMP_SCHEMA = "kafka_partition int, kafka_offset bigint, json_content string"
 RAW_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, value string"
 
+# The sliding count over a stream that can hold a record more than once: the
+# inner query leaves each record once per window.
+STREAM_HOP_COUNT = """
+SELECT hop.end AS end_window,
+       action,
+       count(action) AS total
+FROM (SELECT window(event_time, {size}, {slide}) AS hop, topic, kafka_partition, kafka_offset, action
+      FROM {requests}
+      GROUP BY window(event_time, {size}, {slide}), topic, kafka_partition, kafka_offset, action)
+GROUP BY hop, action
+"""
+
 REQUESTS_VIEW = "api_requests"
 TOPIC_VIEW = "api_request_source"
 
@@ -70,7 +82,7 @@ class RankingJob:
     partitions: int | None = None
     document_ids: str = "request_count"
     paths: dict = field(init=False)
-    late_rows_dropped: int = field(init=False, default=0)
+    late_entries_dropped: int = field(init=False, default=0)
 
     def __post_init__(self) -> None:
         self.paths = {
@@ -87,7 +99,7 @@ class RankingJob:
             self.partitions,
         )
         query = stages.run_to_end(self._start_ranking, self.spark, self.partitions)
-        self.late_rows_dropped += stages.rows_dropped_by_watermark(query)
+        self.late_entries_dropped += stages.late_entries_dropped(query)
 
     def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list:
         """Run continuously: both stages on a processing-time trigger.
@@ -111,8 +123,6 @@ class RankingJob:
         return stages.with_trigger(writer, interval).start()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return  # a batch that only moved the watermark closed no window
         counts = batch.select(window_end_ms().alias("window_end_ms"), "action", "request_count")
         ranked = ranking.top_n(counts, self.settings.top_n).persist()
         try:
@@ -140,7 +150,7 @@ class RankingJob:
             decoded = self.spark.read.schema(stages.DECODED_SCHEMA).parquet(self.paths["decoded"])
         except AnalysisException:
             decoded = self.spark.createDataFrame([], rows)
-        return decoded.where(F.col("status") == stages.QUARANTINE).select(
+        return decoded.where(F.col("status") == stages.QUARANTINE).dropDuplicates(RECORD_KEY).select(
             "kafka_partition", "kafka_offset", "value", "reason"
         )
 
@@ -247,7 +257,7 @@ class HopCountSqlJob:
     def _start(self):
         requests = stages.watermarked(stages.decoded_requests(self.spark, self.decoded), self.settings)
         requests.createOrReplaceTempView(self.view)
-        query = SQL_HOP_COUNT.format(
+        query = STREAM_HOP_COUNT.format(
             requests=self.view,
             size=f"'{self.settings.window_size_ms} milliseconds'",
             slide=f"'{self.settings.window_slide_ms} milliseconds'",
@@ -289,7 +299,7 @@ def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "topic-dump")
     out = os.path.join(run_dir, "rows")
     rejected = os.path.join(run_dir, "quarantine")
-    records = stages.drop_landing_copies(T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED))
+    records = T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED)
     T.json_topic_table(records, view=TOPIC_VIEW)
     tagged = spark.sql(
         f"SELECT kafka_partition, kafka_offset, value, jsonContent AS json_content, is_object AS _ok FROM {TOPIC_VIEW}"
@@ -320,14 +330,14 @@ def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     stages.run_to_end(start, spark)
-    return _read_or_empty(spark, out, DUMP_SCHEMA)
+    return _read_or_empty(spark, out, DUMP_SCHEMA).dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking topic read as a stream: every distinct record once, unparsed."""
     run_dir = new_run_dir(spark, "source-raw-log")
     out = os.path.join(run_dir, "records")
-    records = stages.drop_landing_copies(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+    records = T.stream_table(spark, data_dir, T.REQUEST_LOG)
 
     def start():
         return (
@@ -339,4 +349,4 @@ def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     stages.run_to_end(start, spark)
-    return _read_or_empty(spark, out, RAW_SCHEMA)
+    return _read_or_empty(spark, out, RAW_SCHEMA).dropDuplicates(RECORD_KEY)

@@ -2,17 +2,17 @@
 
 Two stages, each its own query with its own checkpoint:
 
-* ``start_ingest`` reads topic records, decodes them, removes landing
-  copies and appends typed rows and rejected records (with their reason) to
+* ``start_ingest`` reads topic records, decodes them and appends typed rows and rejected records (with their reason) to
   one Parquet table partitioned by ``status``, through the exactly-once file
   sink. Rejected records are the quarantine.
 * ``decoded_requests`` streams that table's well-formed request rows back;
   ``window_counts`` adds the event-time watermark and the sliding count in
   append mode, which emits each window once and then drops its state.
 
-Splitting the stages keeps exactly one watermark per query: landing copies
-are matched within a processing-time horizon, so no record is ever dropped
-for arriving late, while the count follows event time.
+The ingest stage keeps no state, so a record that is landed twice lies in its
+table twice. The count groups by record first, so each record counts once in a
+window however late its copy arrives; a copy that comes after the window has
+closed is late and dropped. Readers of the table drop copies themselves.
 """
 
 from __future__ import annotations
@@ -41,9 +41,6 @@ from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings
 OK = "ok"
 QUARANTINE = "quarantine"
 
-# Processing-time horizon within which a landing copy is recognised.
-COPY_HORIZON = "1 hour"
-
 DECODED_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -62,20 +59,6 @@ DECODED_SCHEMA = StructType(
 )
 
 
-def drop_landing_copies(records: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Keep the first copy of each record key seen within ``horizon``.
-
-    The horizon is processing time, so the state of a key is released after
-    it and no row is ever treated as late.
-    """
-    return (
-        records.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", horizon)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .drop("_seen_at")
-    )
-
-
 def decoded_rows(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
     """Typed rows and rejected records in one frame, tagged by ``status``.
 
@@ -117,10 +100,8 @@ def start_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start the decode stage: records to the ``status``-partitioned table."""
-    # Decode before matching copies: the copy filter's shuffle then carries
-    # typed rows, and raw bodies only for quarantined records.
     writer = (
-        drop_landing_copies(decoded_rows(records, envelope_depth))
+        decoded_rows(records, envelope_depth)
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("checkpointLocation", checkpoint)
@@ -141,10 +122,15 @@ def watermarked(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFr
 
 
 def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
-    """Append-mode sliding counts: ``window`` struct, ``action``, ``request_count``."""
+    """Append-mode sliding counts: ``window`` struct, ``action``, ``request_count``.
+
+    The first grouping holds each record once per window, the second counts.
+    """
     return (
         watermarked(requests, settings)
-        .groupBy(hop_window(settings).alias("window"), "action")
+        .groupBy(hop_window(settings).alias("window"), *RECORD_KEY, "action")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("window", "action")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
 
@@ -197,8 +183,12 @@ def run_to_end(
             time.sleep(pause_s)
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows that stateful operators dropped as late, over the run's progress reports."""
+def late_entries_dropped(query: StreamingQuery) -> int:
+    """Late entries that stateful operators dropped: one for each record and window it came too late for.
+
+    Read from the query's latest progress reports, of which Spark keeps
+    ``spark.sql.streaming.numRecentProgressUpdates``.
+    """
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:

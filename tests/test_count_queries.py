@@ -219,26 +219,17 @@ def test_action_rank_history(spark, folder, counts):
     assert got == expected
 
 
-def test_misra_gries_bounds_when_summaries_are_cut(spark):
+def test_heavy_hitters_when_the_sketch_is_full(spark):
     import random
 
-    from tallyhop.operators import sketches
+    from tallyhop.operators import ranking
 
-    # Made-up skewed traffic: 60 actions over 3 windows, spread over 6 tasks.
+    # Made-up skewed traffic: many rare actions beside a few busy ones, spread over 6 tasks.
     rng = random.Random(7)
-    rows = []
-    for w in (600_000, 1_200_000, 1_800_000):
-        for _ in range(3000):
-            rows.append((w, f"a{min(int(rng.paretovariate(1.2)), 60)}"))
+    rows = [(w, f"a{int(rng.paretovariate(0.6))}") for w in (600_000, 1_200_000) for _ in range(20_000)]
     placed = spark.createDataFrame(rows, "window_end_ms bigint, action string").repartition(6)
-    k, share = 9, 0.2
-    got = {(r.window_end_ms, r.action): r.estimated_count for r in sketches.heavy_hitters(placed, share, k).collect()}
+    got = {(r.window_end_ms, r.action): r.estimated_count for r in ranking.heavy_hitters(placed, tracked=600).collect()}
     true = Counter(rows)
-    totals = Counter(w for w, _ in rows)
-    for (w, a), c in true.items():
-        if c >= share * totals[w]:
-            assert (w, a) in got
-    for (w, a), est in got.items():
-        c = true[(w, a)]
-        assert c - totals[w] / (k + 1) <= est <= c
-        assert c >= share * totals[w] - totals[w] / (k + 1)
+    assert len(true) > 2 * 600
+    assert {key for key, c in true.items() if c >= 0.05 * 20_000} <= set(got)
+    assert all(true[key] >= 0.04 * 20_000 and abs(est - true[key]) <= 0.01 * 20_000 for key, est in got.items())

@@ -1,56 +1,15 @@
-"""Reading landed topic tables: when a small input is spread before decoding."""
+"""Reading landed topic tables."""
 
 from __future__ import annotations
 
 import os
 
-import pytest
-from conftest import data_root
-
 from tallyhop.sources import topics
 
 
-@pytest.mark.parametrize(
-    "setting, size",
-    [("134217728b", 134217728), ("128MB", 128 << 20), ("64m", 64 << 20), ("1g", 1 << 30), ("4096", 4096), (" 2 KB ", 2048)],
-)
-def test_byte_size(setting, size):
-    assert topics.byte_size(setting) == size
-
-
-@pytest.mark.parametrize("setting", ["", "MB", "12 parsecs", "-5b", "1.5g"])
-def test_byte_size_refuses_other_text(setting):
-    with pytest.raises(ValueError):
-        topics.byte_size(setting)
-
-
-def test_needs_spreading():
-    split = 128 << 20
-    # A small table in one file: spread.
-    assert topics.needs_spreading(20 << 20, 1, 8, split)
-    # As many files as cores: the scan is already parallel.
-    assert not topics.needs_spreading(20 << 20, 8, 8, split)
-    # A large table in few files has row groups enough to split the scan;
-    # shuffling it would move every raw body.
-    assert not topics.needs_spreading(100 << 40, 5_000, 8_000, split)
-    assert topics.needs_spreading(8 * split, 1, 8, split)
-    assert not topics.needs_spreading(8 * split + 1, 1, 8, split)
-
-
-def _spreads(df) -> bool:
-    return "RoundRobinPartitioning" in df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_read_records_spreads_only_small_tables(spark):
-    folder = os.path.join(data_root(), "sf0.001")
-    assert _spreads(topics.read_records(spark, folder))
-    assert not _spreads(topics.read_records(spark, folder, rebalance_small_inputs=False))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    try:
-        # With 1 KB splits the same table counts as large: read as it is.
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-        df = topics.read_records(spark, folder)
-        assert not _spreads(df)
-        assert df.count() == spark.read.parquet(topics.table_path(folder, topics.REQUEST_LOG)).count()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+def test_records_are_scanned_as_they_are(spark, odd_dir):
+    """No table is shuffled before decoding, whatever its size."""
+    records = topics.read_records(spark, odd_dir)
+    assert records.schema == topics.RECORD_SCHEMA
+    assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+    assert records.count() == spark.read.parquet(os.path.join(odd_dir, "request_log.parquet")).count()

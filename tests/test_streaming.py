@@ -191,11 +191,25 @@ def test_ranking_kv_job_store(spark, odd_dir):
 def test_late_rows_are_reported(spark):
     landing = Landing(spark)
     job = jobs.RankingJob(spark, new_run_dir(spark, "test-late-metric"), console=False)
-    landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 00:45:00", "b")])
+    landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 02:00:00", "b")])
     job.run(landing.stream())
-    landing.land([("2024-01-01 00:02:00", "a")])
+    landing.land([(f"2024-01-01 00:0{k}:00", "a") for k in range(2, 7)])
     job.run(landing.stream())
-    assert job.late_rows_dropped > 0
+    assert job.late_entries_dropped == 5 * 3  # five rows, each too late for its three windows
+
+
+def test_copies_count_once_however_late_they_land(spark):
+    landing = Landing(spark)
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-late-copy"), console=False)
+    landing.land([("2024-01-01 00:01:00", "a")])
+    job.run(landing.stream())
+    spark.read.parquet(os.path.join(landing.path, "step=001")).write.parquet(os.path.join(landing.path, "step=002"))
+    landing.step += 1
+    job.run(landing.stream())
+    landing.land([("2024-01-01 02:00:00", "b")])
+    job.run(landing.stream())
+    counts = [r.request_count for r in job.ranked().collect() if r.action == "a"]
+    assert counts == [1, 1, 1]
 
 
 def test_stream_reads_tables_stored_as_folders(spark, odd_dir, tmp_path):
