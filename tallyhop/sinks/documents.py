@@ -24,6 +24,8 @@ INDEX_COLUMNS = [
     "doc_version",
     "indexed_at",
 ]
+INDEX_SCHEMA = ("doc_id string, index_name string, doc_type string, doc_time bigint, doc_action string, "
+                "doc_count bigint, doc_version bigint, indexed_at timestamp")
 
 
 def search_documents(ranked: DataFrame, id_part: str = "request_count") -> DataFrame:
@@ -81,9 +83,11 @@ def upsert_index(index: DataFrame, writes: DataFrame) -> DataFrame:
     """The index after replacing every written document by id.
 
     Written documents take the new content, ``doc_version`` grows by the
-    number of writes and ``indexed_at`` is the write time; untouched
-    documents are returned unchanged.
+    number of writes and ``indexed_at`` is the write time (``_written_at`` of
+    the writes, if they have it, else now); untouched documents are returned
+    unchanged.
     """
+    written_at = F.col("_written_at") if "_written_at" in writes.columns else F.current_timestamp()
     cur = index.select(*[F.col(c).alias(f"_cur_{c}") for c in INDEX_COLUMNS])
     joined = cur.join(writes, F.col("_cur_doc_id") == F.col("doc_id"), "full_outer")
     written = F.col("doc_id").isNotNull()
@@ -99,7 +103,7 @@ def upsert_index(index: DataFrame, writes: DataFrame) -> DataFrame:
         pick("doc_action", F.col("doc_action")),
         pick("doc_count", F.col("doc_count")),
         pick("doc_version", F.coalesce(F.col("_cur_doc_version"), F.lit(0)) + F.col("_writes")),
-        pick("indexed_at", F.current_timestamp()),
+        pick("indexed_at", written_at),
     )
 
 

@@ -1,9 +1,7 @@
 """Result stores written from micro-batches: console, search index, hash.
 
-The index and hash stores here are Parquet tables with one folder per
-version; each micro-batch writes the version named by its batch id, merged
-from the latest earlier version. A replayed batch rewrites the same version
-from the same base, so replays change nothing. Real clients (a search
+For the index and the hash, each micro-batch appends its writes as a Parquet
+folder of its own, and reading a store merges them once. Real clients (a search
 cluster's bulk API, a key-value server's hash set) plug in through
 ``PartitionWriter`` and run once per partition on the executors.
 """
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.sinks import documents
+from tallyhop.sources import topics
 
 
 def format_row(prefix: str, row: Row) -> str:
@@ -81,99 +80,59 @@ def write_partitions(
     df.foreachPartition(send)
 
 
-class VersionedTable:
-    """A Parquet table kept as ``version=<n>`` folders; the largest n is current.
+class BatchWrites:
+    """What a streaming job writes to a store, kept until the store is read.
 
-    Each upsert writes a whole new version from the latest earlier one (its
-    base). Unless ``keep_history`` is set, a write then drops the versions
-    this store object itself wrote in this run that are older than that
-    base, so a long-running stream keeps two versions instead of one per
-    micro-batch. A replay of the latest batch reads the same base, which is
-    kept; folders written by other runs are never touched.
+    Each micro-batch appends its own rows as one folder named by its id, so
+    its cost does not depend on the store's size and a replay changes nothing.
+    Reading merges all writes into the store's earlier content once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep_history: bool = False):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.keep_history = keep_history
-        self._written: set[int] = set()
-
-    def _version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"version={version}")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Version numbers present, from a directory listing (no data read)."""
-        _, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("version="):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def base_version(self, before: int | None = None) -> int | None:
-        """The latest version older than ``before`` (any version if None)."""
-        found = [v for v in self.versions() if before is None or v < before]
-        return found[-1] if found else None
-
-    def read_version(self, version: int | None) -> DataFrame | None:
-        return None if version is None else self.spark.read.parquet(self._version_path(version))
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        return self.read_version(self.base_version(before))
-
-    def write(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        self._written.add(version)
-
-    def retire_before(self, base: int | None) -> None:
-        """Drop versions older than ``base`` that this object wrote in this run."""
-        if self.keep_history or base is None:
-            return
-        jvm, _, fs = self._fs()
-        for version in sorted(v for v in self._written if v < base):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(version)), True)
-            self._written.discard(version)
+        self.earlier: DataFrame | None = None
+
+    def seed(self, snapshot: DataFrame) -> None:
+        """Take ``snapshot`` as the content before the first write."""
+        self.earlier = snapshot
+
+    def _append(self, batch_id: int, writes: DataFrame) -> None:
+        writes.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
 
+    def _writes(self, schema: str) -> DataFrame:
+        return topics.read_or_empty(self.spark, self.path, f"{schema}, batch_id bigint")
 
-class IndexStore(VersionedTable):
+
+class IndexStore(BatchWrites):
     """Search index stand-in: whole documents replaced by id."""
 
-    def seed(self, snapshot: DataFrame) -> None:
-        self.write(-1, snapshot.select(*documents.INDEX_COLUMNS))
+    WRITES = ("doc_id string, index_name string, doc_type string, doc_time bigint, doc_action string, "
+              "doc_count bigint, _writes bigint, _written_at timestamp")
 
     def upsert(self, batch_id: int, ranked: DataFrame, id_part: str = "request_count") -> None:
-        base_version = self.base_version(batch_id)
-        base = self.read_version(base_version)
-        if base is None:
-            base = self.spark.createDataFrame([], self._schema())
-        self.write(batch_id, documents.upsert_index(base, documents.index_writes(ranked, id_part=id_part)))
-        self.retire_before(base_version)
+        writes = documents.index_writes(ranked, id_part=id_part)
+        self._append(batch_id, writes.withColumn("_written_at", F.current_timestamp()))
 
-    def _schema(self) -> str:
-        return (
-            "doc_id string, index_name string, doc_type string, doc_time bigint, "
-            "doc_action string, doc_count bigint, doc_version bigint, indexed_at timestamp"
-        )
+    def read(self) -> DataFrame:
+        writes = self._writes(self.WRITES)
+        content = [c for c in writes.columns if c not in ("doc_id", "_writes", "batch_id")]
+        last = writes.groupBy("doc_id").agg(
+            F.max_by(F.struct(*content), "batch_id").alias("last"), F.sum("_writes").alias("_writes")
+        ).select("doc_id", "last.*", "_writes")
+        return documents.upsert_index(
+            self.earlier if self.earlier is not None else self.spark.createDataFrame([], documents.INDEX_SCHEMA), last)
 
 
-class HashStore(VersionedTable):
+class HashStore(BatchWrites):
     """Key-value hash stand-in: setting a field replaces its value."""
 
-    def seed(self, snapshot: DataFrame) -> None:
-        self.write(-1, snapshot.select("hash_key", "field", "value"))
+    ENTRIES = "hash_key string, field string, value string"
 
     def upsert(self, batch_id: int, ranked: DataFrame) -> None:
-        base_version = self.base_version(batch_id)
-        base = self.read_version(base_version)
-        if base is None:
-            base = self.spark.createDataFrame([], "hash_key string, field string, value string")
-        self.write(batch_id, documents.upsert_hash(base, documents.hash_entries(ranked)))
-        self.retire_before(base_version)
+        self._append(batch_id, documents.hash_entries(ranked))
+
+    def read(self) -> DataFrame:
+        last = self._writes(self.ENTRIES).groupBy("hash_key", "field").agg(F.max_by("value", "batch_id").alias("value"))
+        return documents.upsert_hash(
+            self.earlier if self.earlier is not None else self.spark.createDataFrame([], self.ENTRIES), last)

@@ -84,11 +84,18 @@ def stream_records(
     return reader.parquet(folder)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _status(spark: SparkSession, path: str):
+    """The file system's entry for ``path``; None if there is none."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(location) if fs.exists(location) else None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A job's output table; empty if the job has not written it yet."""
+    if _status(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) -> DataFrame:
@@ -98,7 +105,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str = REQUEST_LOG) ->
     table stored as a single file is picked out of its data folder by name.
     """
     path = table_path(data_dir, name)
-    if _is_directory(spark, path):
+    status = _status(spark, path)
+    if status is not None and status.isDirectory():
         return stream_records(spark, path)
     return stream_records(spark, data_dir, file_glob=f"{name}.parquet")
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tallyhop.operators import ranking
 from tallyhop.operators.windows import window_end_ms
@@ -47,14 +46,6 @@ REQUESTS_VIEW = "api_requests"
 TOPIC_VIEW = "api_request_source"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    cols = [c.split()[0] for c in schema.split(",")]
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 @dataclass
 class RankingJob:
     """Parse, count per sliding window, rank each closed window, deliver.
@@ -142,14 +133,10 @@ class RankingJob:
             ranked.unpersist()
 
     def ranked(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.paths["ranked"], RANKED_SCHEMA)
+        return T.read_or_empty(self.spark, self.paths["ranked"], RANKED_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        rows = stages.DECODED_SCHEMA.simpleString()
-        try:
-            decoded = self.spark.read.schema(stages.DECODED_SCHEMA).parquet(self.paths["decoded"])
-        except AnalysisException:
-            decoded = self.spark.createDataFrame([], rows)
+        decoded = T.read_or_empty(self.spark, self.paths["decoded"], stages.DECODED_SCHEMA)
         return decoded.where(F.col("status") == stages.QUARANTINE).dropDuplicates(RECORD_KEY).select(
             "kafka_partition", "kafka_offset", "value", "reason"
         )
@@ -226,7 +213,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     stages.run_to_end(start, spark)
-    return _read_or_empty(spark, out, COUNTS_SCHEMA)
+    return T.read_or_empty(spark, out, COUNTS_SCHEMA)
 
 
 @dataclass
@@ -281,7 +268,7 @@ class HopCountSqlJob:
             )
 
     def changelog(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.out, CHANGELOG_SCHEMA)
+        return T.read_or_empty(self.spark, self.out, CHANGELOG_SCHEMA)
 
 
 def api_hop_count_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +317,7 @@ def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     stages.run_to_end(start, spark)
-    return _read_or_empty(spark, out, DUMP_SCHEMA).dropDuplicates(["kafka_partition", "kafka_offset"])
+    return T.read_or_empty(spark, out, DUMP_SCHEMA).dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,4 +336,4 @@ def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     stages.run_to_end(start, spark)
-    return _read_or_empty(spark, out, RAW_SCHEMA).dropDuplicates(RECORD_KEY)
+    return T.read_or_empty(spark, out, RAW_SCHEMA).dropDuplicates(RECORD_KEY)

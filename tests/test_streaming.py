@@ -310,41 +310,20 @@ def test_replayed_batch_changes_no_store(spark):
     assert sorted(tuple(r) for r in job.ranked().select("action", "rnk").collect()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_stores_keep_only_the_versions_a_replay_needs(spark):
-    # Made-up closed-window counts as the ranking stage receives them.
-    from pyspark.sql import functions as F
-
+def test_stores_append_writes_and_merge_on_read(spark):
+    # Made-up ranked rows as the ranking stage delivers them.
     from tallyhop.sinks import stores
 
-    run_dir = new_run_dir(spark, "test-retention")
-    # A version written earlier by another run stays untouched.
-    stores.HashStore(spark, os.path.join(run_dir, "hash")).write(
-        3, spark.createDataFrame([("api-monitor", "0x", "1")], "hash_key string, field string, value string")
-    )
+    run_dir = new_run_dir(spark, "test-appends")
+    schema = "window_end_ms bigint, action string, request_count bigint, rnk bigint"
     hash_store = stores.HashStore(spark, os.path.join(run_dir, "hash"))
     index = stores.IndexStore(spark, os.path.join(run_dir, "index"))
-    index.seed(spark.createDataFrame([], index._schema()))
-    job = jobs.RankingJob(spark, run_dir, console=False, index=index, hash_store=hash_store)
-
-    def counts(action, n):
-        return spark.createDataFrame([(action, n)], "action string, request_count bigint").select(
-            F.struct(F.timestamp_millis(F.lit(0)).alias("start"), F.timestamp_millis(F.lit(600_000)).alias("end")).alias("window"),
-            "action", "request_count",
-        )
-
-    job._deliver(counts("a", 4), 7)
-    assert index.versions() == [-1, 7] and hash_store.versions() == [3, 7]
-    job._deliver(counts("b", 5), 8)
-    assert index.versions() == [7, 8] and hash_store.versions() == [3, 7, 8]
-    after_8 = sorted(tuple(r) for r in hash_store.read().collect())
-    job._deliver(counts("b", 5), 8)  # a replay still finds its base
-    assert sorted(tuple(r) for r in hash_store.read().collect()) == after_8
-    job._deliver(counts("c", 6), 9)
-    assert index.versions() == [8, 9] and hash_store.versions() == [3, 8, 9]
-    fields = {(r.field, r.value) for r in hash_store.read().collect()}
-    assert {("0x", "1"), ("600000a", "4"), ("600000b", "5"), ("600000c", "6")} <= fields
-    kept = stores.HashStore(spark, os.path.join(run_dir, "kept"), keep_history=True)
-    schema = "window_end_ms bigint, action string, request_count bigint, rnk bigint"
-    for version in (1, 2, 3):
-        kept.upsert(version, spark.createDataFrame([(600_000, "a", version, 1)], schema))
-    assert kept.versions() == [1, 2, 3]
+    assert hash_store.read().count() == index.read().count() == 0
+    for batch_id, count in ((1, 4), (2, 5), (2, 5), (10, 6)):
+        ranked = spark.createDataFrame([(600_000, "a", count, 1)], schema)
+        hash_store.upsert(batch_id, ranked)
+        index.upsert(batch_id, ranked, "action")
+        for store in (hash_store, index):  # a batch writes its own rows, however much the store holds
+            assert spark.read.parquet(os.path.join(store.path, f"batch_id={batch_id}")).count() == 1
+    assert [tuple(r) for r in hash_store.read().collect()] == [("api-monitor", "600000a", "6")]
+    assert [(r.doc_count, r.doc_version) for r in index.read().collect()] == [(6, 3)]
