@@ -18,6 +18,12 @@ from tallyhop.settings import DEFAULTS, JobSettings
 DAY_MS = 86_400_000
 
 
+def closed_windows(counts: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """The windows that ended before the log's last request, so that no later one can still fall into them."""
+    last = counts.agg(F.max("window_end_ms").alias("last")).select("last").scalar()
+    return counts.where(F.col("window_end_ms") <= last - F.lit(settings.window_size_ms))
+
+
 def forecast_counts(
     counts: DataFrame,
     settings: JobSettings = DEFAULTS,
@@ -72,57 +78,52 @@ def window_anomalies(
     counts: DataFrame,
     settings: JobSettings = DEFAULTS,
     baseline_ms: int = DAY_MS,
-    min_history_windows: int = 36,
     z_threshold: float = 4.0,
     min_delta: int = 5,
 ) -> DataFrame:
-    """Windows whose count is far from the action's trailing baseline.
+    """Windows whose count is far from the action's usual level: spikes and drops.
 
-    The baseline is the mean and standard deviation of the action's counts
-    over the preceding ``baseline_ms`` (empty windows as zero), starting at
-    its first window. A window is flagged when it has at least
-    ``min_history_windows`` windows of history, ``|z| >= z_threshold`` and
-    the count differs from the mean by at least ``min_delta``.
+    The usual level is the mean over the ``baseline_ms`` before the window,
+    without the windows that share requests with it; windows without rows, also
+    those before an action's first request, count as zero. A count is far off
+    if it differs by at least ``min_delta`` and by ``z_threshold`` standard
+    deviations, taken as no smaller than those of random arrivals and wider
+    while there is little history. Silence is judged too: an action busy enough
+    to be flagged gets rows of zero in its gaps, the many rare actions get none.
     """
-    slide = settings.window_slide_ms
-    per_action = Window.partitionBy("action")
-    trailing = per_action.orderBy("window_end_ms").rangeBetween(-baseline_ms, -1)
-    c = F.col("request_count").cast("double")
-    with_stats = counts.select(
-        "window_end_ms",
-        "action",
-        "request_count",
-        F.coalesce(F.sum(c).over(trailing), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(c * c).over(trailing), F.lit(0.0)).alias("_s2"),
-        F.min("window_end_ms").over(per_action).alias("_first"),
+    slide, size = settings.window_slide_ms, settings.window_size_ms
+    bounds = counts.agg(F.min("window_end_ms").alias("lo"), F.max("window_end_ms").alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    in_order = Window.partitionBy("action").orderBy("window_end_ms")
+    end = F.col("window_end_ms")
+
+    until_now = F.sum("request_count").over(in_order.rangeBetween(-baseline_ms, 0))
+    known = F.least(F.floor((end - lo) / slide) + 1, F.lit(baseline_ms // slide))
+    gaps = (
+        counts.select("action", "window_end_ms", (until_now / known).alias("level"),
+                      F.coalesce(F.lead("window_end_ms").over(in_order), hi + slide).alias("next"))
+        .where((F.col("next") - end > slide) & (F.col("level") >= min_delta))
+        # After a whole baseline of silence, zero is the usual level.
+        .select(F.explode(F.sequence(end + slide, F.least(F.col("next") - slide, end + baseline_ms), F.lit(slide)))
+                .alias("window_end_ms"), "action", F.lit(0).cast("long").alias("request_count"))
     )
-    n = F.least(
-        F.floor((F.col("window_end_ms") - F.col("_first")) / F.lit(slide)),
-        F.lit(baseline_ms // slide),
-    ).cast("double")
-    mean = F.col("_s") / F.col("_n")
-    std = F.sqrt(F.greatest(F.col("_s2") / F.col("_n") - mean * mean, F.lit(0.0)))
+    before = in_order.rangeBetween(-baseline_ms, -size)
+    count = F.col("request_count").cast("double")
+    history = F.least(F.floor((end - size - lo) / slide) + 1, F.lit((baseline_ms - size) // slide + 1))
     scored = (
-        with_stats.select("*", n.alias("_n"))
-        .where(F.col("_n") >= min_history_windows)
-        .select(
-            "window_end_ms",
-            "action",
-            "request_count",
-            mean.alias("baseline_mean"),
-            std.alias("baseline_std"),
-        )
+        counts.select("window_end_ms", "action", "request_count").union(gaps)
+        .select("*", history.cast("double").alias("n"),
+                F.coalesce(F.sum(count).over(before), F.lit(0.0)).alias("total"),
+                F.coalesce(F.sum(count * count).over(before), F.lit(0.0)).alias("squares"))
+        .where("n >= 1")
+        .withColumn("baseline_mean", F.col("total") / F.col("n"))
+        .withColumn("baseline_std", F.sqrt(F.greatest(
+            F.col("squares") / F.col("n") - F.col("baseline_mean") ** 2, F.col("baseline_mean"), F.lit(1.0))))
     )
     delta = F.col("request_count") - F.col("baseline_mean")
-    z = F.when(F.col("baseline_std") > 0, delta / F.col("baseline_std"))
     return (
-        scored.select("*", z.alias("z_score"))
-        .where(
-            (F.abs(delta) >= min_delta)
-            & (F.col("z_score").isNull() | (F.abs(F.col("z_score")) >= z_threshold))
-        )
-        .select(
-            "*",
-            F.when(delta > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"),
-        )
+        scored.withColumn("z_score", delta / (F.col("baseline_std") * F.sqrt(1 + 1 / F.col("n"))))
+        .where((F.abs(delta) >= min_delta) & (F.abs("z_score") >= z_threshold))
+        .select("window_end_ms", "action", "request_count", "baseline_mean", "baseline_std", "z_score",
+                F.when(delta > 0, "spike").otherwise("drop").alias("direction"))
     )

@@ -10,12 +10,14 @@ are excluded; a record landed twice counts once).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.functions import parsing as P
 from tallyhop.operators import parse, quality, ranking, windows
-from tallyhop.operators.forecast import forecast_counts, window_anomalies
+from tallyhop.operators.forecast import closed_windows, forecast_counts, window_anomalies
 from tallyhop.operators.lateness import (
     arrival_watermarks,
     late_aware_counts,
@@ -23,8 +25,8 @@ from tallyhop.operators.lateness import (
     late_rows_by_partition,
     watermark_by_minute,
 )
-from tallyhop.settings import DEFAULTS, JobSettings, materialized
-from tallyhop.sinks import documents, publish
+from tallyhop.settings import DEFAULTS, JobSettings, materialized, new_run_dir
+from tallyhop.sinks import documents, publish, stores
 from tallyhop.sources import topics as T
 
 HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
@@ -88,8 +90,10 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record that cannot become a typed request, with its reason."""
-    return parse.quarantine(T.read_records(spark, data_dir))
+    """Every distinct record that cannot become a typed request, with its reason, written as a table."""
+    path = os.path.join(new_run_dir(spark, "quarantine"), "records")
+    parse.quarantine(T.read_records(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sql_job_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,12 +261,12 @@ def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def action_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of each action's count for the windows after its history."""
-    return forecast_counts(materialized(_counts(spark, data_dir)))
+    return forecast_counts(materialized(closed_windows(materialized(_counts(spark, data_dir)))))
 
 
 def window_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose count departs sharply from the action's usual level."""
-    return window_anomalies(_counts(spark, data_dir))
+    return window_anomalies(materialized(closed_windows(materialized(_counts(spark, data_dir)))))
 
 
 # -- store writes (batch) -----------------------------------------------------
@@ -275,13 +279,22 @@ def search_index_bulk_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every window and upsert the ranked rows into the index snapshot."""
-    index = T.read_table(spark, data_dir, T.INDEX_DOCS)
-    return documents.upsert_index(index, documents.index_writes(_ranked(spark, data_dir)))
+    index = stores.IndexStore(spark, os.path.join(new_run_dir(spark, "index-backfill"), "index"))
+    index.seed(T.read_table(spark, data_dir, T.INDEX_DOCS))
+    index.upsert(0, _ranked(spark, data_dir))
+    return index.read()
 
 
 def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request rows encoded back into enveloped JSON messages with no key."""
-    return publish.encode_messages(_requests(spark, data_dir, ["user_id", "action", "exchange_pattern", "event_time_ms"]))
+    """Request rows encoded as enveloped JSON messages with no key, and published.
+
+    Without a broker the topic is a folder of text files, one message a line;
+    the messages are returned as read back from it.
+    """
+    topic = os.path.join(new_run_dir(spark, "published"), "api-request-log")
+    messages = publish.encode_messages(_requests(spark, data_dir, ["user_id", "action", "exchange_pattern", "event_time_ms"]))
+    publish.publish(messages, "api-request-log", path=topic)
+    return spark.read.text(topic).select(F.lit(None).cast("string").alias("msg_key"), "value")
 
 
 # -- record-level quality -----------------------------------------------------

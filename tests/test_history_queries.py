@@ -9,7 +9,7 @@ import model
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhop.operators.forecast import DAY_MS, forecast_counts, window_anomalies
+from tallyhop.operators.forecast import closed_windows, forecast_counts, window_anomalies
 from tallyhop.plans import batch
 
 
@@ -19,6 +19,8 @@ def counts(sf_dir):
 
 
 def _forecast_model(counts, horizon=6, recent=6, weight=0.5):
+    last = max(e for e, _ in counts) - 3 * model.SLIDE  # the last three windows are still filling
+    counts = {key: v for key, v in counts.items() if key[0] <= last}
     lo = min(e for e, _ in counts)
     hi = max(e for e, _ in counts)
     slot_sum = defaultdict(int)
@@ -72,34 +74,38 @@ def test_forecast_beats_flat_mean_on_held_out_windows(spark, sf_dir):
     assert err_fc <= err_mean
 
 
-def test_anomalies_match_definition(spark, sf_dir, counts):
-    per_action = defaultdict(dict)
-    for (e, a), v in counts.items():
-        per_action[a][e] = v
-    expected = set()
-    for a, series in per_action.items():
-        first = min(series)
-        for e, v in series.items():
-            n = min((e - first) // model.SLIDE, DAY_MS // model.SLIDE)
-            if n < 36:
-                continue
-            past = [c for w, c in series.items() if e - DAY_MS <= w < e]
-            s, s2 = sum(past), sum(c * c for c in past)
-            mean = s / n
-            std = math.sqrt(max(s2 / n - mean * mean, 0.0))
-            delta = v - mean
-            if abs(delta) >= 5 and (std == 0 or abs(delta / std) >= 4.0):
-                expected.add((e, a))
-    rows = batch.window_count_anomalies(spark, sf_dir).collect()
-    assert {(r.window_end_ms, r.action) for r in rows} == expected
-    for r in rows:
+def _series(spark, **actions):
+    """Made-up counts: per action, a list with one count per window (0: no row)."""
+    rows = [((i + 1) * 600_000, a, c) for a, series in actions.items() for i, c in enumerate(series) if c]
+    return spark.createDataFrame(rows, "window_end_ms bigint, action string, request_count bigint")
+
+
+def test_anomalies_on_made_up_series(spark):
+    counts = _series(
+        spark,
+        flat=[50] * 300,
+        burst=[50] * 150 + [120] + [50] * 149,
+        outage=[50] * 150 + [0] * 60 + [50] * 90,
+        gone=[50] * 290 + [0] * 10,
+        new=[0] * 200 + [80] * 5 + [0] * 95,
+        rare=([1] + [0] * 9) * 30,
+    )
+    flagged = defaultdict(list)
+    for r in window_anomalies(counts).collect():
+        flagged[r.action].append((r.window_end_ms // 600_000 - 1, r.direction))
+    assert flagged["burst"] == [(150, "spike")]
+    assert (150, "drop") in flagged["outage"] and all(150 <= at < 210 for at, kind in flagged["outage"] if kind == "drop")
+    assert sorted(flagged["gone"]) == [(at, "drop") for at in range(290, 300)]
+    assert (200, "spike") in flagged["new"]
+    assert "flat" not in flagged and "rare" not in flagged
+
+
+def test_partly_filled_windows_do_not_lower_the_forecast(spark):
+    counts = _series(spark, steady=[60] * 297 + [45, 24, 10])
+    assert all(r.forecast_count == 60 for r in forecast_counts(closed_windows(counts)).collect())
+
+
+def test_anomalies_run_over_the_log(spark, sf_dir, counts):
+    for r in batch.window_count_anomalies(spark, sf_dir).collect():
+        assert r.request_count == counts.get((r.window_end_ms, r.action), 0)
         assert r.direction == ("spike" if r.request_count > r.baseline_mean else "drop")
-
-
-def test_anomaly_on_made_up_spike(spark):
-    # Made-up series: a flat action with one burst window.
-    rows = [(e * 600_000, "flat", 10) for e in range(1, 200)]
-    rows[150] = (151 * 600_000, "flat", 60)
-    counts = spark.createDataFrame(rows, "window_end_ms bigint, action string, request_count bigint")
-    flagged = [(r.window_end_ms, r.direction) for r in window_anomalies(counts).collect()]
-    assert flagged == [(151 * 600_000, "spike")]
