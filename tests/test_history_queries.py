@@ -9,7 +9,7 @@ import model
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhop.operators.forecast import closed_windows, forecast_counts, window_anomalies
+from tallyhop.operators.forecast import DAY_MS, closed_windows, forecast_counts, window_anomalies
 from tallyhop.plans import batch
 
 
