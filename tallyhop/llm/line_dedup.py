@@ -106,8 +106,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
         .select("doc_id", "line", F.xxhash64("words").alias("line_hash"), _ends("words").alias("ends"))
     )
-    first = materialized(lines.groupBy("line_hash").agg(
-        F.min(F.struct("doc_id", "line")).alias("earliest"), F.count(F.lit(1)).alias("copies")))
+    first = lines.groupBy("line_hash").agg(
+        F.min(F.struct("doc_id", "line")).alias("earliest"), F.count(F.lit(1)).alias("copies"))
     near = _near_copies(docs, lines, first)
     repeated = first.join(near, "line_hash", "left").where("copies > 1 or copy_of is not null")
     place = F.struct("doc_id", "line")
