@@ -82,6 +82,26 @@ def sql_hop_count(spark: SparkSession, requests: DataFrame, settings: JobSetting
     return spark.sql(query, requests=requests)
 
 
+def user_sessions(requests: DataFrame, silence_ms: int = 1_800_000) -> DataFrame:
+    """Each user's requests in sessions parted by more than ``silence_ms`` without any.
+
+    A request exactly ``silence_ms`` after the one before still belongs to its
+    session, as Spark merges sessions that touch. They are merged before and
+    after the shuffle.
+    """
+    session = F.session_window("event_time", f"{silence_ms} milliseconds")
+    return (
+        requests.groupBy("user_id", session.alias("session"))
+        .agg(
+            F.min("event_time_ms").alias("session_start_ms"),
+            F.max("event_time_ms").alias("session_end_ms"),
+            F.count(F.lit(1)).alias("request_count"),
+            F.size(F.collect_set("action")).cast("long").alias("distinct_actions"),
+        )
+        .drop("session")
+    )
+
+
 def exchange_pattern_mix(decoded_requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Per window, well-formed rows split into requests, responses and other."""
     pattern = F.col("exchange_pattern")

@@ -227,6 +227,11 @@ def action_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_history(_ranked(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each user's requests, parted by more than 30 minutes of silence."""
+    return windows.user_sessions(_requests(spark, data_dir, ["user_id", "action", "event_time", "event_time_ms"]))
+
+
 def top_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3 users with most requests in each sliding window."""
     counts = windows.sliding_window_count(_requests(spark, data_dir, ["user_id", "event_time"]), key="user_id")

@@ -233,3 +233,32 @@ def test_heavy_hitters_when_the_sketch_is_full(spark):
     assert len(true) > 2 * 600
     assert {key for key, c in true.items() if c >= 0.05 * 20_000} <= set(got)
     assert all(true[key] >= 0.04 * 20_000 and abs(est - true[key]) <= 0.01 * 20_000 for key, est in got.items())
+
+
+def test_user_sessions(spark, folder):
+    by_user = {}
+    for r in model.requests(model.read_rows(folder, "request_log")):
+        by_user.setdefault(r["user_id"], []).append((r["event_time_ms"], r["action"]))
+    expected = {}
+    for user, requests in by_user.items():
+        session = []
+        for at, action in sorted(requests):
+            if session and at - session[-1][0] > 1_800_000:
+                session = []
+            session.append((at, action))
+            expected[user, session[0][0]] = (at, len(session), len({a for _, a in session}))
+    rows = batch.user_sessions(spark, folder).collect()
+    assert len(rows) == len(expected)
+    assert {(r.user_id, r.session_start_ms): (r.session_end_ms, r.request_count, r.distinct_actions) for r in rows} == expected
+
+
+def test_session_ends_after_the_gap(spark):
+    # Made-up requests 30 minutes apart, then one a millisecond later than that.
+    from pyspark.sql import functions as F
+
+    from tallyhop.operators import windows
+
+    times = [0, 1_800_000, 3_600_001]
+    df = spark.createDataFrame([(1, "a", t) for t in times], "user_id long, action string, event_time_ms long")
+    got = windows.user_sessions(df.withColumn("event_time", F.timestamp_millis("event_time_ms"))).collect()
+    assert sorted((r.session_start_ms, r.request_count) for r in got) == [(0, 2), (3_600_001, 1)]
