@@ -25,12 +25,16 @@ RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Window and ranking parameters; defaults are the ranking job's."""
+    """Window and ranking parameters; defaults are the ranking job's.
+
+    ``source_zone`` is the time zone in which the logs' times were written.
+    """
 
     window_size_ms: int = WINDOW_SIZE_MS
     window_slide_ms: int = WINDOW_SLIDE_MS
     top_n: int = TOP_N
     watermark_delay_ms: int = WATERMARK_DELAY_MS
+    source_zone: str = "UTC"
 
     def __post_init__(self) -> None:
         if self.window_slide_ms <= 0 or self.window_size_ms <= 0:

@@ -85,7 +85,9 @@ class RankingJob:
         """Process everything available in ``records`` and stop."""
         p = self.paths
         stages.run_to_end(
-            lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth),
+            lambda: stages.start_ingest(
+                records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, source_zone=self.settings.source_zone
+            ),
             self.spark,
             self.partitions,
         )
@@ -101,7 +103,9 @@ class RankingJob:
         """
         p = self.paths
         with stages.state_partitions(self.spark, self.partitions):
-            ingest = stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval)
+            ingest = stages.start_ingest(
+                records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval, self.settings.source_zone
+            )
             return [ingest, self._start_ranking(interval)]
 
     def _start_ranking(self, interval: str | None = None):
@@ -234,7 +238,8 @@ class HopCountSqlJob:
     def run(self, records: DataFrame) -> None:
         stages.run_to_end(
             lambda: stages.start_ingest(
-                records, self.decoded, os.path.join(self.run_dir, "ingest_checkpoint"), envelope_depth=2
+                records, self.decoded, os.path.join(self.run_dir, "ingest_checkpoint"), envelope_depth=2,
+                source_zone=self.settings.source_zone,
             ),
             self.spark,
             self.partitions,

@@ -59,12 +59,12 @@ DECODED_SCHEMA = StructType(
 )
 
 
-def decoded_rows(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+def decoded_rows(records: DataFrame, envelope_depth: int = 1, source_zone: str = "UTC") -> DataFrame:
     """Typed rows and rejected records in one frame, tagged by ``status``.
 
     Rejected rows keep their raw value; well-formed rows drop it.
     """
-    d = parse.decode_records(records, envelope_depth)
+    d = parse.decode_records(records, envelope_depth, source_zone)
     bad = F.col("reason").isNotNull()
     return d.select(
         "topic",
@@ -98,10 +98,11 @@ def start_ingest(
     checkpoint: str,
     envelope_depth: int = 1,
     interval: str | None = None,
+    source_zone: str = "UTC",
 ) -> StreamingQuery:
     """Start the decode stage: records to the ``status``-partitioned table."""
     writer = (
-        decoded_rows(records, envelope_depth)
+        decoded_rows(records, envelope_depth, source_zone)
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("checkpointLocation", checkpoint)

@@ -327,3 +327,13 @@ def test_stores_append_writes_and_merge_on_read(spark):
             assert spark.read.parquet(os.path.join(store.path, f"batch_id={batch_id}")).count() == 1
     assert [tuple(r) for r in hash_store.read().collect()] == [("api-monitor", "600000a", "6")]
     assert [(r.doc_count, r.doc_version) for r in index.read().collect()] == [(6, 3)]
+
+
+def test_ranking_of_logs_written_in_local_time(spark):
+    from tallyhop.settings import JobSettings
+
+    landing = Landing(spark)
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-zone"), JobSettings(source_zone="Asia/Shanghai"), console=False)
+    landing.land([("2024-01-01 08:01:00", "a"), ("2024-01-01 10:00:00", "b")])
+    job.run(landing.stream())
+    assert {end for end, action in _ranked_rows(job) if action == "a"} == {_ms("00:10"), _ms("00:20"), _ms("00:30")}
