@@ -33,6 +33,7 @@ PAYLOAD_SCHEMA = StructType(
         StructField("requestUrl", StringType()),
         StructField("userId", StringType()),
         StructField("exchangePattern", StringType()),
+        StructField("costMs", StringType()),
         StructField(CORRUPT, StringType()),
     ]
 )
@@ -42,7 +43,7 @@ EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]
 EVENT_TIME_PATTERN = "yyyy-M-d H:m:s VV"
 
 # Signed decimal integer, white space around it allowed.
-USER_ID_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def parse_json(text: Column, schema: StructType) -> Column:
@@ -97,6 +98,16 @@ def action_of_path(path: Column) -> Column:
     return F.when(path == "", F.lit("")).otherwise(F.try_element_at(segments, F.lit(-1)))
 
 
+def route_of_path(path: Column) -> Column:
+    """A decoded path with every segment of digits alone as ``{id}``; ``/`` for an empty path.
+
+    Empty segments are dropped, so ``//orders/17/`` and ``/orders/23`` are one route.
+    """
+    segments = F.array_remove(F.split(path, "/"), "")
+    folded = F.transform(segments, lambda s: F.when(F.translate(s, "0123456789", "") == "", "{id}").otherwise(s))
+    return F.concat(F.lit("/"), F.array_join(folded, "/"))
+
+
 def url_action(url: Column) -> Column:
     """Action of a request URL: the last path segment after decoding.
 
@@ -119,10 +130,15 @@ def event_time(text: Column, source_zone: str = "UTC") -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
 
 
-def user_id(text: Column) -> Column:
-    """64-bit user id from text like ``12``, ``+12`` or `` 12 ``; else null."""
+def integer(text: Column) -> Column:
+    """64-bit integer from text like ``12``, ``+12`` or `` 12 ``; else null."""
     digits = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(text.rlike(USER_ID_SHAPE), digits.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_SHAPE), digits.try_cast("bigint"))
+
+
+def user_id(text: Column) -> Column:
+    """The user id that a payload gives as text; null if it is no 64-bit integer."""
+    return integer(text)
 
 
 def is_request(pattern: Column) -> Column:

@@ -92,6 +92,20 @@ def arrival_watermarks(rows: DataFrame, settings: JobSettings = DEFAULTS, slices
     )
 
 
+def batch_watermarks(rows: DataFrame, hours: int = 6, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Adds the ``watermark_ms`` of a stream that takes in ``hours`` of arrivals per micro-batch.
+
+    The watermark stays the same throughout a micro-batch: the largest event
+    time of all earlier ones minus the delay, null before any. Only one row per
+    micro-batch is put in order, and that small table is broadcast.
+    """
+    tagged = rows.withColumn("_batch", F.floor(F.unix_millis("kafka_timestamp") / F.lit(hours * 3_600_000)))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tagged.groupBy("_batch").agg(F.max("event_time_ms").alias("_max")).select(
+        "_batch", (F.max("_max").over(earlier) - F.lit(settings.watermark_delay_ms)).alias("watermark_ms"))
+    return tagged.join(F.broadcast(carried), "_batch").drop("_batch")
+
+
 def _late_window_count(settings: JobSettings):
     slide = settings.window_slide_ms
     per_row = settings.window_size_ms // slide

@@ -125,7 +125,7 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
     content may be JSON text or an inline object.
 
     Added columns: ``reason`` (null when well-formed), ``time``,
-    ``request_url``, ``user_id_text``, ``exchange_pattern`` (payload text),
+    ``request_url``, ``user_id_text``, ``exchange_pattern``, ``cost_ms_text`` (payload text),
     ``user_id``, ``action``, ``event_time`` and ``event_time_ms``.
 
     Payload times are read in ``source_zone`` (UTC by default).
@@ -169,12 +169,14 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
         F.col("_pl.requestUrl").alias("request_url"),
         F.col("_pl.userId").alias("user_id_text"),
         F.col("_pl.exchangePattern").alias("exchange_pattern"),
+        F.col("_pl.costMs").alias("cost_ms_text"),
     )
     texts = texts.select("*", P.decoded_url_path(F.col("request_url")).alias("_path"))
     typed = texts.select(
         *keep,
         "_unwrap_reason",
         *PAYLOAD_TEXT_COLUMNS,
+        "cost_ms_text",
         P.event_time(F.col("time"), source_zone).alias("event_time"),
         P.action_of_path(F.col("_path")).alias("action"),
         P.user_id(F.col("user_id_text")).alias("user_id"),
@@ -188,6 +190,7 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
     parsed = F.struct(
         reason.alias("reason"),
         *[F.col(c) for c in PAYLOAD_TEXT_COLUMNS],
+        "cost_ms_text",
         "user_id",
         "action",
         "event_time",
@@ -266,6 +269,45 @@ def request_rows(records: DataFrame, columns: list[str] | None = None, envelope_
     )
 
 
+def routed_requests(records: DataFrame) -> DataFrame:
+    """Distinct request rows with the ``route`` of their URL (see ``route_of_path``).
+
+    The route is worked out before the de-duplication shuffle: URLs carry long
+    query strings.
+    """
+    return (
+        filter_requests(well_formed(decode_records(records)))
+        .select("*", P.decoded_url_path(F.col("request_url")).alias("path"))
+        .select("topic", "kafka_partition", "kafka_offset", "user_id", "action", "event_time_ms",
+                P.route_of_path(F.col("path")).alias("route"))
+        .distinct()
+    )
+
+
+def decode_either_depth(records: DataFrame) -> DataFrame:
+    """Every distinct record, decoded through one envelope or, if that fails, through two.
+
+    Adds to the record's position ``user_id``, ``action``, ``exchange_pattern``,
+    ``event_time_ms`` and ``envelopes`` (1 or 2, the way that succeeded). If
+    neither did, ``reason`` says why and ``value`` holds the body; a body with
+    two envelopes gives the reason found inside the second.
+    """
+    key = ["topic", "kafka_partition", "kafka_offset"]
+    fields = ["reason", "user_id", "action", "exchange_pattern", "event_time_ms"]
+    once = decode_records(records.select(*key, "value")).select(
+        *key, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), F.struct(*fields).alias("once"))
+    twice = decode_records(once, envelope_depth=2).select(*key, "value", "once", F.struct(*fields).alias("twice"))
+    first, second = F.col("once.reason").isNull(), F.col("twice.reason").isNull()
+    reason = F.when(F.col("twice.reason").isin(*UNWRAP_REASONS), F.col("once.reason")).otherwise(F.col("twice.reason"))
+    return twice.select(
+        *key,
+        *[F.when(first, F.col(f"once.{c}")).when(second, F.col(f"twice.{c}")).alias(c) for c in fields[1:]],
+        F.when(first, 1).when(second, 2).alias("envelopes"),
+        F.when(~first & ~second, reason).alias("reason"),
+        F.when(~first & ~second, F.col("value")).alias("value"),
+    ).distinct()
+
+
 def unwrap_envelope(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
     """Payload members as raw text for every distinct record whose envelope(s) resolve."""
     decoded = decode_records(records, envelope_depth)

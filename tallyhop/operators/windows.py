@@ -9,7 +9,7 @@ expressions serve batch tables and watermarked streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhop.functions import parsing as P
@@ -82,6 +82,45 @@ def sql_hop_count(spark: SparkSession, requests: DataFrame, settings: JobSetting
     return spark.sql(query, requests=requests)
 
 
+def cost_percentiles(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Median, 90th and 99th percentile of ``cost_ms`` per window and action.
+
+    Percentiles are values that occur: the smallest with at least that share of
+    all values at or below it. Equal values are counted before and after the
+    first shuffle, so a busy action brings one row per different cost; these
+    are summed up in order, which can spill to disk.
+    """
+    counted = (
+        requests.where("cost_ms is not null")
+        .groupBy(hop_window(settings).alias("window"), "action", "cost_ms")
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+    group = Window.partitionBy("window", "action")
+    upto = group.orderBy("cost_ms").rowsBetween(Window.unboundedPreceding, 0)
+    summed = counted.select(
+        "window", "action", "cost_ms", F.sum("times").over(upto).alias("upto"), F.sum("times").over(group).alias("total"))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(100 * F.col("upto") >= p * F.col("total"), F.col("cost_ms"))).alias(f"p{p}")
+
+    return (
+        summed.groupBy("window", "action")
+        .agg(F.max("total").alias("measured_requests"), *map(percentile, (50, 90, 99)))
+        .select(window_end_ms().alias("window_end_ms"), "action", "measured_requests", "p50", "p90", "p99")
+    )
+
+
+def route_catalog(routed: DataFrame) -> DataFrame:
+    """Per route: requests, distinct actions and users, and when it was first and last called."""
+    return routed.groupBy("route").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_distinct("action").alias("distinct_actions"),
+        F.count_distinct("user_id").alias("distinct_users"),
+        F.min("event_time_ms").alias("first_seen_ms"),
+        F.max("event_time_ms").alias("last_seen_ms"),
+    )
+
+
 def user_sessions(requests: DataFrame, silence_ms: int = 1_800_000) -> DataFrame:
     """Each user's requests in sessions parted by more than ``silence_ms`` without any.
 

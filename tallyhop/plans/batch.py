@@ -20,13 +20,15 @@ from tallyhop.operators import parse, quality, ranking, windows
 from tallyhop.operators.forecast import closed_windows, forecast_counts, window_anomalies
 from tallyhop.operators.lateness import (
     arrival_watermarks,
+    batch_watermarks,
     late_aware_counts,
     late_rows,
     late_rows_by_partition,
     watermark_by_minute,
 )
-from tallyhop.settings import DEFAULTS, JobSettings, materialized, new_run_dir
+from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings, materialized, new_run_dir
 from tallyhop.sinks import documents, publish, stores
+from tallyhop.sinks.archive import RequestArchive
 from tallyhop.sources import topics as T
 
 HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
@@ -232,6 +234,17 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.user_sessions(_requests(spark, data_dir, ["user_id", "action", "event_time", "event_time_ms"]))
 
 
+def action_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the reported cost in ms per action and window, to spot slow APIs."""
+    rows = _requests(spark, data_dir, ["action", "event_time", "cost_ms_text"])
+    return windows.cost_percentiles(rows.withColumn("cost_ms", P.integer(F.col("cost_ms_text"))))
+
+
+def api_route_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API's routes, ids folded out, with their traffic."""
+    return windows.route_catalog(parse.routed_requests(T.read_records(spark, data_dir)))
+
+
 def top_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3 users with most requests in each sliding window."""
     counts = windows.sliding_window_count(_requests(spark, data_dir, ["user_id", "event_time"]), key="user_id")
@@ -290,6 +303,34 @@ def ranking_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
+def request_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the requests of both topics as one table partitioned by event date."""
+    archive = RequestArchive(spark, new_run_dir(spark, "archive"))
+    archive.add(T.read_records(spark, data_dir).unionByName(T.read_records(spark, data_dir, T.REQUEST_LOG_WRAPPED)))
+    columns = [*RECORD_KEY, "event_date", "event_time_ms", "user_id", "action", "exchange_pattern", "envelopes"]
+    return archive.requests().select(*columns)
+
+
+def search_index_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new search index whose ids name the action, so that tied actions all stay.
+
+    Writes the new index beside the old one, its bulk lines for a search
+    cluster, and the list of hash entries left out for their form.
+    """
+    run_dir = new_run_dir(spark, "index-migration")
+    hashed = documents.hash_documents(T.read_table(spark, data_dir, T.KV_HASH))
+    hashed.where("doc_time is null").select("hash_key", "field", "value").write.parquet(os.path.join(run_dir, "left_out"))
+    merged = documents.merged_documents(
+        materialized(_ranked(spark, data_dir)), T.read_table(spark, data_dir, T.INDEX_DOCS), hashed)
+    merged.write.parquet(os.path.join(run_dir, "index"))
+    index = spark.read.parquet(os.path.join(run_dir, "index"))
+    rows = index.select(F.col("doc_time").alias("window_end_ms"), F.col("doc_action").alias("action"),
+                        F.col("doc_count").alias("request_count"))
+    lines = documents.bulk_actions(documents.search_documents(rows, id_part="action"))
+    lines.write.parquet(os.path.join(run_dir, "bulk"))
+    return index
+
+
 def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rows encoded as enveloped JSON messages with no key, and published.
 
@@ -355,6 +396,18 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(_arrivals(spark, data_dir))
 
 
+def stream_late_row_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a stream with one micro-batch per six hours of arrivals finds late.
+
+    Written as a table of their own. A late row still counts in those of its
+    windows that are open.
+    """
+    rows = _requests(spark, data_dir, ["action", "event_time_ms", "kafka_timestamp"])
+    path = os.path.join(new_run_dir(spark, "late-rows"), "rows")
+    late_rows(batch_watermarks(materialized(rows))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def watermark_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark progress and late rows per arrival minute."""
     return watermark_by_minute(_arrivals(spark, data_dir))

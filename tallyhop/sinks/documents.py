@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhop.functions import parsing as P
 from tallyhop.operators.ranking import document_id
 from tallyhop.settings import HASH_KEY, INDEX_NAME
 
@@ -116,6 +117,44 @@ def hash_entries(ranked: DataFrame, hash_key: str = HASH_KEY) -> DataFrame:
     )
 
 
+def hash_documents(store: DataFrame, hash_key: str = HASH_KEY) -> DataFrame:
+    """The entries of one hash as ``doc_time``, ``doc_action`` and ``doc_count``.
+
+    All three are null for entries whose field does not start with the 13
+    digits of a window end or whose value is no integer.
+    """
+    count = P.integer(F.col("value"))
+    proper = F.col("field").rlike("^[0-9]{13}") & count.isNotNull()
+    return store.where(F.col("hash_key") == hash_key).select(
+        "hash_key", "field", "value",
+        F.when(proper, F.substring("field", 1, 13).cast("bigint")).alias("doc_time"),
+        F.when(proper, F.expr("substring(field, 14)")).alias("doc_action"),
+        F.when(proper, count).alias("doc_count"),
+    )
+
+
+def merged_documents(ranked: DataFrame, index: DataFrame, hashed: DataFrame) -> DataFrame:
+    """One document per window and action, under an id that names both.
+
+    Windows that ``ranked`` has are taken from there alone (source ``log``).
+    The others take every pair of the old index (``index``; the document
+    indexed last, then the larger count) and the pairs that only the hash has
+    (``hash``). Index documents without time or action are left out.
+    """
+    pair = ["doc_time", "doc_action"]
+    log = ranked.select(
+        F.col("window_end_ms").alias("doc_time"), F.col("action").alias("doc_action"),
+        F.col("request_count").alias("doc_count"), F.lit("log").alias("source"))
+    of_index = index.groupBy(*pair).agg(F.max(F.struct("indexed_at", "doc_count"))["doc_count"].alias("doc_count"))
+    of_hash = hashed.groupBy(*pair).agg(F.max("doc_count").alias("doc_count"))
+    stored = of_index.withColumn("source", F.lit("index")).unionByName(
+        of_hash.join(of_index, pair, "left_anti").withColumn("source", F.lit("hash")))
+    others = stored.where("doc_time is not null and doc_action is not null").join(
+        log.select("doc_time").distinct(), "doc_time", "left_anti")
+    return log.unionByName(others).select(
+        F.concat_ws(":", F.col("doc_time").cast("string"), "doc_action").alias("doc_id"), *pair, "doc_count", "source")
+
+
 def upsert_hash(store: DataFrame, entries: DataFrame) -> DataFrame:
     """The hash store after setting every entry's field (a set replaces the value)."""
     cur = store.select("hash_key", "field", F.col("value").alias("_cur_value"))

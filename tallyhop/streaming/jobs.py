@@ -10,6 +10,7 @@ and a processing-time trigger instead.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -28,6 +29,7 @@ RANKED_SCHEMA = "window_end_ms bigint, action string, request_count bigint, rnk
 COUNTS_SCHEMA = "window_end_ms bigint, action string, request_count bigint"
 CHANGELOG_SCHEMA = "end_window timestamp, action string, total bigint, is_add boolean"
 DUMP_SCHEMA = "kafka_partition int, kafka_offset bigint, json_content string"
+REJECTED_SCHEMA = "kafka_partition int, kafka_offset bigint, value string, reason string"
 RAW_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, value string"
 
 # The sliding count over a stream that can hold a record more than once: the
@@ -45,6 +47,9 @@ GROUP BY hop, action
 REQUESTS_VIEW = "api_requests"
 TOPIC_VIEW = "api_request_source"
 
+# How often live jobs that replay a landed table look for new files.
+LIVE_INTERVAL = "1 second"
+
 
 @dataclass
 class RankingJob:
@@ -94,19 +99,21 @@ class RankingJob:
         query = stages.run_to_end(self._start_ranking, self.spark, self.partitions)
         self.late_entries_dropped += stages.late_entries_dropped(query)
 
-    def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list:
-        """Run continuously: both stages on a processing-time trigger.
+    def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list[stages.LiveQuery]:
+        """Run until stopped: both stages on a processing-time trigger.
 
-        Returns the two running queries (decode, rank); each micro-batch
-        commits its offsets and state, so a stopped job restarts where it
-        left off when started again on the same run folder.
+        Returns the two running queries (decode, rank), which restart after a
+        failure; each micro-batch commits its offsets and state, so a stopped
+        job goes on where it left off when started again on the same run folder.
         """
         p = self.paths
-        with stages.state_partitions(self.spark, self.partitions):
-            ingest = stages.start_ingest(
-                records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval, self.settings.source_zone
-            )
-            return [ingest, self._start_ranking(interval)]
+        return [
+            stages.LiveQuery(
+                lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval,
+                                            self.settings.source_zone),
+                self.spark, self.partitions),
+            stages.LiveQuery(lambda: self._start_ranking(interval), self.spark, self.partitions),
+        ]
 
     def _start_ranking(self, interval: str | None = None):
         counts = stages.window_counts(stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings)
@@ -139,11 +146,14 @@ class RankingJob:
     def ranked(self) -> DataFrame:
         return T.read_or_empty(self.spark, self.paths["ranked"], RANKED_SCHEMA)
 
+    emitted = ranked
+
+    def read(self) -> DataFrame:
+        """The position of every record taken in."""
+        return stages.decoded_records(self.spark, self.paths["decoded"])
+
     def quarantine(self) -> DataFrame:
-        decoded = T.read_or_empty(self.spark, self.paths["decoded"], stages.DECODED_SCHEMA)
-        return decoded.where(F.col("status") == stages.QUARANTINE).dropDuplicates(RECORD_KEY).select(
-            "kafka_partition", "kafka_offset", "value", "reason"
-        )
+        return stages.quarantined(self.spark, self.paths["decoded"])
 
 
 def api_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,17 +246,24 @@ class HopCountSqlJob:
         self.out = os.path.join(self.run_dir, "changelog")
 
     def run(self, records: DataFrame) -> None:
-        stages.run_to_end(
-            lambda: stages.start_ingest(
-                records, self.decoded, os.path.join(self.run_dir, "ingest_checkpoint"), envelope_depth=2,
-                source_zone=self.settings.source_zone,
-            ),
-            self.spark,
-            self.partitions,
-        )
+        """Process everything available in ``records`` and stop."""
+        stages.run_to_end(lambda: self._start_ingest(records), self.spark, self.partitions)
         stages.run_to_end(self._start, self.spark, self.partitions)
 
-    def _start(self):
+    def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list[stages.LiveQuery]:
+        """Run until stopped; returns the two running queries (decode, count)."""
+        return [
+            stages.LiveQuery(lambda: self._start_ingest(records, interval), self.spark, self.partitions),
+            stages.LiveQuery(lambda: self._start(interval), self.spark, self.partitions),
+        ]
+
+    def _start_ingest(self, records: DataFrame, interval: str | None = None):
+        return stages.start_ingest(
+            records, self.decoded, os.path.join(self.run_dir, "ingest_checkpoint"), envelope_depth=2, interval=interval,
+            source_zone=self.settings.source_zone,
+        )
+
+    def _start(self, interval: str | None = None):
         requests = stages.watermarked(stages.decoded_requests(self.spark, self.decoded), self.settings)
         requests.createOrReplaceTempView(self.view)
         query = STREAM_HOP_COUNT.format(
@@ -255,13 +272,12 @@ class HopCountSqlJob:
             slide=f"'{self.settings.window_slide_ms} milliseconds'",
         )
         changelog = self.spark.sql(query).select("*", F.lit(True).alias("is_add"))
-        return (
+        writer = (
             changelog.writeStream.outputMode("append")
             .foreachBatch(self._deliver)
             .option("checkpointLocation", os.path.join(self.run_dir, "sql_checkpoint"))
-            .trigger(availableNow=True)
-            .start()
         )
+        return stages.with_trigger(writer, interval).start()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(self.out, f"batch_id={batch_id}"))
@@ -275,6 +291,15 @@ class HopCountSqlJob:
     def changelog(self) -> DataFrame:
         return T.read_or_empty(self.spark, self.out, CHANGELOG_SCHEMA)
 
+    emitted = changelog
+
+    def read(self) -> DataFrame:
+        """The position of every record taken in."""
+        return stages.decoded_records(self.spark, self.decoded)
+
+    def quarantine(self) -> DataFrame:
+        return stages.quarantined(self.spark, self.decoded)
+
 
 def api_hop_count_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per action per sliding window over the SQL topic, from its start."""
@@ -283,46 +308,111 @@ def api_hop_count_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.changelog()
 
 
-def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print every record of the SQL topic as a one-column table (jsonContent).
+@dataclass
+class TopicDumpJob:
+    """Print every record of a topic as a one-column table (jsonContent).
 
     Records whose value is null or not a JSON object go to the quarantine.
     """
-    run_dir = new_run_dir(spark, "topic-dump")
-    out = os.path.join(run_dir, "rows")
-    rejected = os.path.join(run_dir, "quarantine")
-    records = T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED)
-    T.json_topic_table(records, view=TOPIC_VIEW)
-    tagged = spark.sql(
-        f"SELECT kafka_partition, kafka_offset, value, jsonContent AS json_content, is_object AS _ok FROM {TOPIC_VIEW}"
-    )
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    spark: SparkSession
+    run_dir: str
+    console: bool = True
+
+    def __post_init__(self) -> None:
+        self.out = os.path.join(self.run_dir, "rows")
+        self.rejected = os.path.join(self.run_dir, "quarantine")
+
+    def run(self, records: DataFrame) -> None:
+        """Process everything available in ``records`` and stop."""
+        stages.run_to_end(lambda: self._start(records), self.spark)
+
+    def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list[stages.LiveQuery]:
+        """Run until stopped; returns the running query."""
+        return [stages.LiveQuery(lambda: self._start(records, interval), self.spark)]
+
+    def _start(self, records: DataFrame, interval: str | None = None):
+        T.json_topic_table(records, view=TOPIC_VIEW)
+        tagged = self.spark.sql(
+            f"SELECT kafka_partition, kafka_offset, value, jsonContent AS json_content, is_object AS _ok FROM {TOPIC_VIEW}"
+        )
+        writer = tagged.writeStream.foreachBatch(self._deliver).option(
+            "checkpointLocation", os.path.join(self.run_dir, "checkpoint"))
+        return stages.with_trigger(writer, interval).start()
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             rows = batch.where(F.col("_ok")).select("kafka_partition", "kafka_offset", "json_content")
-            rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+            rows.write.mode("overwrite").parquet(os.path.join(self.out, f"batch_id={batch_id}"))
             bad = batch.where(~F.col("_ok")).select(
                 "kafka_partition",
                 "kafka_offset",
                 "value",
                 F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("bad_envelope")).alias("reason"),
             )
-            bad.write.mode("overwrite").parquet(os.path.join(rejected, f"batch_id={batch_id}"))
-            stores.print_rows(rows, ["kafka_partition", "kafka_offset"], f"topic rows, batch {batch_id}")
+            bad.write.mode("overwrite").parquet(os.path.join(self.rejected, f"batch_id={batch_id}"))
+            if self.console:
+                stores.print_rows(rows, ["kafka_partition", "kafka_offset"], f"topic rows, batch {batch_id}")
         finally:
             batch.unpersist()
 
-    def start():
-        return (
-            tagged.writeStream.foreachBatch(deliver)
-            .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
+    def emitted(self) -> DataFrame:
+        return T.read_or_empty(self.spark, self.out, DUMP_SCHEMA).dropDuplicates(["kafka_partition", "kafka_offset"])
 
-    stages.run_to_end(start, spark)
-    return T.read_or_empty(spark, out, DUMP_SCHEMA).dropDuplicates(["kafka_partition", "kafka_offset"])
+    def quarantine(self) -> DataFrame:
+        return T.read_or_empty(self.spark, self.rejected, REJECTED_SCHEMA).dropDuplicates(["kafka_partition", "kafka_offset"])
+
+    def read(self) -> DataFrame:
+        """The position of every record taken in."""
+        position = ["kafka_partition", "kafka_offset"]
+        return self.emitted().select(*position).union(self.quarantine().select(*position)).distinct()
+
+
+def topic_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every record of the SQL topic as a one-column table (jsonContent)."""
+    job = TopicDumpJob(spark, new_run_dir(spark, "topic-dump"))
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED))
+    return job.emitted()
+
+
+def live_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking, SQL count and dump jobs side by side as live services.
+
+    They run until all have taken in their whole topic and are then stopped.
+    Returns what each job read, rejected and emitted.
+    """
+    run_dir = new_run_dir(spark, "live")
+    log = T.stream_table(spark, data_dir, T.REQUEST_LOG)
+    wrapped = T.stream_table(spark, data_dir, T.REQUEST_LOG_WRAPPED)
+    services = {
+        "api_ranking_job": (RankingJob(spark, os.path.join(run_dir, "ranking")), log),
+        "api_hop_count_sql_job": (HopCountSqlJob(spark, os.path.join(run_dir, "sql")), wrapped),
+        "topic_dump_job": (TopicDumpJob(spark, os.path.join(run_dir, "dump")), wrapped),
+    }
+    running = [query for job, records in services.values() for query in job.start(records, LIVE_INTERVAL)]
+    try:
+        # A job's decode stage comes before its counting stage, which then sees all decoded rows.
+        for query in running:
+            query.catch_up()
+    finally:
+        for query in running:
+            query.stop()
+    for query in running:
+        query.join()
+    return summary({name: job for name, (job, _) in services.items()})
+
+
+def summary(jobs: dict[str, RankingJob | HopCountSqlJob | TopicDumpJob]) -> DataFrame:
+    """Per job: distinct records read, records rejected and rows emitted."""
+    figures = ["records_read", "records_rejected", "rows_emitted"]
+    counted = [
+        rows.agg(*(F.count(F.lit(1) if name == figure else F.lit(None)).alias(name) for name in figures))
+        .select(F.lit(job_name).alias("job"), *figures)
+        for job_name, job in jobs.items()
+        for figure, rows in zip(figures, (job.read(), job.quarantine(), job.emitted()), strict=True)
+    ]
+    return functools.reduce(DataFrame.union, counted).groupBy("job").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def source_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ closed is late and dropped. Readers of the table drop copies themselves.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -37,6 +38,7 @@ from tallyhop.functions import parsing as P
 from tallyhop.operators import parse
 from tallyhop.operators.windows import hop_window
 from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings
+from tallyhop.sources import topics
 
 OK = "ok"
 QUARANTINE = "quarantine"
@@ -117,6 +119,19 @@ def decoded_requests(spark: SparkSession, decoded_dir: str) -> DataFrame:
     return rows.where((F.col("status") == OK) & P.is_request(F.col("exchange_pattern")))
 
 
+def decoded_records(spark: SparkSession, decoded_dir: str) -> DataFrame:
+    """The position of every record that the decode stage took in, once each."""
+    return topics.read_or_empty(spark, decoded_dir, DECODED_SCHEMA).select(*RECORD_KEY).distinct()
+
+
+def quarantined(spark: SparkSession, decoded_dir: str) -> DataFrame:
+    """The rejected records of the decoded table, once each, with their reasons."""
+    decoded = topics.read_or_empty(spark, decoded_dir, DECODED_SCHEMA)
+    return decoded.where(F.col("status") == QUARANTINE).dropDuplicates(RECORD_KEY).select(
+        "kafka_partition", "kafka_offset", "value", "reason"
+    )
+
+
 def watermarked(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Requests with the event-time watermark: largest event time minus the delay."""
     return requests.withWatermark("event_time", settings.watermark_delay)
@@ -136,6 +151,10 @@ def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS) -> Data
     )
 
 
+# Held while a query starts: the partition count is a setting of the whole session.
+_STARTING = threading.Lock()
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
     """Start streaming queries with ``partitions`` state/shuffle partitions.
@@ -147,12 +166,13 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
     """
     n = partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield n
-    finally:
-        spark.conf.set(key, before)
+    with _STARTING:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(n))
+        try:
+            yield n
+        finally:
+            spark.conf.set(key, before)
 
 
 def run_to_end(
@@ -184,6 +204,72 @@ def run_to_end(
             time.sleep(pause_s)
 
 
+class LiveQuery:
+    """A streaming query that runs until it is stopped.
+
+    If it fails, it is started again from its checkpoint, up to ``attempts``
+    times, ``pause_s`` apart; other queries run on meanwhile. ``error`` holds
+    the failure that ended it for good.
+    """
+
+    def __init__(self, start: Callable[[], StreamingQuery], spark: SparkSession, partitions: int | None = None,
+                 attempts: int = 3, pause_s: float = 15.0):
+        self._start, self._spark, self._partitions = start, spark, partitions
+        self._attempts, self._pause_s = attempts, pause_s
+        self._stopping = threading.Event()
+        self.error: Exception | None = None
+        self.restarts = 0
+        self.query = self._started()
+        self._watcher = threading.Thread(target=self._watch, daemon=True)
+        self._watcher.start()
+
+    def _started(self) -> StreamingQuery:
+        with state_partitions(self._spark, self._partitions):
+            return self._start()
+
+    def _watch(self) -> None:
+        while not self._stopping.is_set():
+            try:
+                self.query.awaitTermination()
+                return
+            except Exception as error:
+                failure = error
+            while not self._stopping.is_set():
+                if self.restarts == self._attempts:
+                    self.error = failure
+                    return
+                self.restarts += 1
+                self._stopping.wait(self._pause_s)
+                try:
+                    self.query = self._started()
+                    break
+                except Exception as error:
+                    failure = error
+        self.query.stop()
+
+    def catch_up(self) -> None:
+        """Wait until everything available now is processed, through restarts; returns if the query has ended."""
+        while self._watcher.is_alive():
+            query = self.query
+            try:
+                query.processAllAvailable()
+                if query.exception() is None:
+                    return
+            except Exception:
+                self._watcher.join(0.2)  # the watcher restarts the query or gives up
+
+    def stop(self) -> None:
+        self._stopping.set()
+        self.query.stop()
+        self._watcher.join()
+
+    def join(self) -> None:
+        """Wait until the query is stopped; raises the failure that ended it for good."""
+        self._watcher.join()
+        if self.error is not None:
+            raise self.error
+
+
 def late_entries_dropped(query: StreamingQuery) -> int:
     """Late entries that stateful operators dropped: one for each record and window it came too late for.
 

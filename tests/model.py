@@ -143,6 +143,7 @@ def decode(value, depth=1):
         request_url=json_text(payload.get("requestUrl")),
         user_id_text=json_text(payload.get("userId")),
         exchange_pattern=json_text(payload.get("exchangePattern")),
+        cost_ms=user_id(json_text(payload.get("costMs"))),
     )
     out["event_time_ms"] = event_time_ms(out["time"])
     out["action"] = url_action(out["request_url"])

@@ -254,10 +254,7 @@ def test_continuous_mode_ranks_new_files(spark):
     try:
         landing.land([("2024-01-01 00:45:00", "b")])
         for q in queries:
-            q.processAllAvailable()
-        # A second pass lets the ranking stage see the decode stage's new output.
-        for q in queries:
-            q.processAllAvailable()
+            q.catch_up()
     finally:
         for q in queries:
             q.stop()
