@@ -1,14 +1,17 @@
 """Toxicity: a linear classifier on character n-grams scaled by log-count ratios.
 
-Each character 4-gram's value is its naive Bayes log-count ratio (how much
+Each character 6-gram's value is its naive Bayes log-count ratio (how much
 likelier a toxic document holds it than a clean one), and a logistic
-regression is fitted on these values. It learns from a bounded sample of
-labelled documents, never from those held out for measuring it.
+regression is fitted on these values. Its scores are calibrated on a quarter of
+the labelled documents, which a first fit leaves out: toxic documents are few,
+and without this most of them would score below 0.5. It learns from a bounded
+sample of labelled documents, never from those held out for measuring it.
 """
 
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +22,19 @@ from pyspark.sql import functions as F
 from tallyhop.llm import linear
 from tallyhop.llm.hashing import distinct_grams
 
-GRAM_SIZES = (4,)
-FEATURE_BITS = 18
+GRAM_SIZES = (6,)
+FEATURE_BITS = 19
+# Rarer n-grams tell single documents apart, not toxic from clean ones.
+MIN_DOCUMENTS = 4
 SAMPLE_ROWS = 6000
 SMOOTHING = 1.0
 
+_BETWEEN_WORDS = re.compile(r"[\W_]+")
+
 
 def features(text: str) -> np.ndarray:
-    return distinct_grams(text.lower(), GRAM_SIZES, FEATURE_BITS)
+    """Distinct n-grams of the lower-cased words; signs between words count as one space."""
+    return distinct_grams(_BETWEEN_WORDS.sub(" ", text.lower()).strip(), GRAM_SIZES, FEATURE_BITS)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -35,10 +43,16 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def log_count_ratios(rows: linear.Rows, labels: np.ndarray) -> np.ndarray:
-    """Per feature: log of its smoothed share of toxic rows over that of clean rows."""
+    """Per feature: log of its smoothed share of toxic rows over that of clean rows; 0 if rare."""
     toxic = (SMOOTHING + rows.spread(labels)) / (2 * SMOOTHING + labels.sum())
     clean = (SMOOTHING + rows.spread(1 - labels)) / (2 * SMOOTHING + (1 - labels).sum())
-    return np.log(toxic / clean)
+    common = rows.spread(np.ones(len(labels))) >= MIN_DOCUMENTS
+    return np.where(common, np.log(toxic / clean), 0.0)
+
+
+def _weights(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    sparse = linear.Rows(rows, 1 << FEATURE_BITS)
+    return linear.fit(sparse, labels, log_count_ratios(sparse, labels), np.ones(len(labels)), steps=40)
 
 
 def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,8 +63,12 @@ def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if len(set(labels)) < 2:
         return
     y = np.array(labels, dtype=float)
-    sparse = linear.Rows(rows, 1 << FEATURE_BITS)
-    weights, bias = linear.fit(sparse, y, log_count_ratios(sparse, y), np.ones(len(y)), steps=40)
+    kept_back = np.arange(len(y)) % 4 == 0
+    weights, bias = _weights([r for r, k in zip(rows, kept_back, strict=True) if not k], y[~kept_back])
+    margins = linear.Rows([r for r, k in zip(rows, kept_back, strict=True) if k], len(weights)).sums(weights) + bias
+    slope, offset = linear.calibrate(margins, y[kept_back])
+    weights, bias = _weights(rows, y)
+    weights, bias = slope * weights, slope * bias + offset
     yield pd.DataFrame({"model": [pickle.dumps((weights.astype(np.float32), bias))]})
 
 
