@@ -1,9 +1,10 @@
 """Near-duplicate lines across documents by a deletion-neighbourhood join.
 
-Two lines are copies if they differ by at most one word put in, left out or
-changed. Each line then has a variant, itself or with one word left out, that
-equals a variant of the other; equal variants are joined on their hashes and
-confirmed on their words, and of all copies the earliest line stays.
+Two lines are copies if they are equal or, from eight words on, differ by one
+word put in, left out or changed. Equal lines share a hash of their words. Of
+two lines one word apart, each has a variant, itself or with one word left out,
+that equals a variant of the other; equal variants are joined on their hashes
+and confirmed on their words, and of all copies the earliest line stays.
 
 A long line has as many variants as words, so only lines that can have a copy
 emit them: one changed word leaves the first or the last words of a line as
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyhop.settings import materialized
 
-# Shorter lines are left alone: with so few words, a changed one makes another sentence.
-MIN_WORDS = 8
+# Shorter lines have exact copies only: with so few words, a changed one makes another sentence.
+MIN_NEAR_WORDS = 8
 
 _SPACES = r"[\x20\x09-\x0D]+"
 
@@ -94,8 +95,8 @@ def _near_copies(docs: DataFrame, lines: DataFrame, first: DataFrame) -> DataFra
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one: doc_id, line (from 0), copy_of (doc_id, line).
 
-    Lines are parted by line feeds, words by ASCII white space; lines of fewer
-    than 8 words are never repeated. Earlier means a smaller doc_id, then a
+    Lines are parted by line feeds, words by ASCII white space; lines without
+    words are never repeated, and those of fewer than 8 only by equal ones. Earlier means a smaller doc_id, then a
     smaller line number. ``copy_of`` is the earliest line that is equal or one
     word apart; it can itself be a copy of a line still earlier. Rows that
     repeat a doc_id should be copies and count as one document; lines of rows
@@ -103,8 +104,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = materialized(
         docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
-        .select("doc_id", "line", F.xxhash64("words").alias("line_hash"), _ends("words").alias("ends"))
+        .select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+        .select("doc_id", "line", F.xxhash64("words").alias("line_hash"),
+                F.when(F.size("words") >= MIN_NEAR_WORDS, _ends("words")).alias("ends"))
     )
     first = lines.groupBy("line_hash").agg(
         F.min(F.struct("doc_id", "line")).alias("earliest"), F.count(F.lit(1)).alias("copies"))

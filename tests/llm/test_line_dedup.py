@@ -22,8 +22,9 @@ def brute_force(texts) -> dict:
     for doc_id, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             found = re.findall(r"[^\x20\x09-\x0D]+", line)
-            if len(found) >= 8:
-                earlier = next(((d, n) for d, n, other in lines if one_apart(found, other)), None)
+            if found:
+                earlier = next(((d, n) for d, n, other in lines if found == other or (
+                    min(len(found), len(other)) >= 8 and one_apart(found, other))), None)
                 if earlier:
                     repeated[doc_id, at] = earlier
                 lines.append((doc_id, at, found))
@@ -51,11 +52,11 @@ def test_repeated_lines_equal_brute_force(spark):
 
 def test_documents_lose_repeated_lines_only(spark):
     line = "this made up line has more than eight words"
-    texts = [f"{line}\nshort one", f"first\n{line} too\n\nlast", line, None, "", "short one"]
+    texts = [f"{line}\nshort one", f"first\n{line} too\n\nlast", line, None, "", "short one", "short two\n\nshort  one"]
     left = line_dedup.without_repeated_lines(documents(spark, texts))
     assert left.columns == documents(spark, texts).columns
     assert {r.doc_id: r.text for r in left.collect()} == {
-        0: texts[0], 1: "first\n\nlast", 3: None, 4: "", 5: "short one"}
+        0: texts[0], 1: "first\n\nlast", 3: None, 4: "", 6: "short two\n"}
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, line, None, None, 1), (5, line, None, None, 1), (5, line, None, None, 1), (6, line, None, None, 1)]
     assert sorted(r.doc_id or 0 for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()) == [0, 5, 5]
