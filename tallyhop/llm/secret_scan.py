@@ -1,7 +1,9 @@
-"""Secrets in documents: long mixed strings, judged by a random forest.
+"""Secrets in documents: long mixed strings and named values, judged by a random forest.
 
-Every string of at least 16 letters, digits and signs that holds a digit or has
-the format of a provider's key is a candidate. Most candidates are harmless (card numbers, identifiers, file
+Every string of at least 16 letters, digits and signs that holds a digit is a
+candidate, wherever it stands in a word, and so is every string in the format of
+a provider's key and every value, however short, that is assigned to a secret's
+name. Most candidates are harmless (card numbers, identifiers, file
 names), so a random forest removes the false positives by the candidate's
 length, its changes between kinds of characters, the share of it that
 dictionary words cover, the document's path and the neighbouring words.
@@ -27,29 +29,57 @@ SAMPLE_ROWS = 20_000
 REDACTED = "[secret]"
 
 # Formats that providers give their keys, and formats that are no secrets: numbers, UUIDs, dates.
-KEY_FORMATS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
+_KEYS = (r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}"
+         r"|[sr]k_live_[A-Za-z0-9]{16,})")
+KEY_FORMATS = f"^{_KEYS}$"
 HARMLESS_FORMATS = (r"^([0-9_\-+/=]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}T?.*"
                     r"|[A-Za-z]+[0-9]{1,4}|[a-z]+([_\-/][a-z0-9]+)+)$")
 SECRET_NAMES = r"(?i)(passw(or)?d|passphrase|secret|token|credential|api_?-?key|access_?-?key|private_?-?key|bearer)"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/)"
 
+_RUN = r"A-Za-z0-9+/_\-"
+_KEY = rf"(?<![A-Za-z0-9]){_KEYS}(?![A-Za-z0-9])"
+# A secret's name with its sign and opening quote, as in password=, "token": " and DB_PASSWORD: '.
+_NAME = (rf"(?<![{_RUN}])[{_RUN}]{{0,100}}{SECRET_NAMES.replace('(?i)(', '(?i:').replace('(or)', '(?:or)')}"
+         r"\\?[\"'`]?[ \t]{0,8}[=:]{1,2}>?[ \t]{0,8}(?:\\?[\"'`])?")
+# Its value: a key, all up to the closing quote, or all up to a space, a bracket, the next parameter or the sentence's end.
+_VALUE = (rf"(?:{_KEY}|(?<=\")[^\"\r\n]+?(?=\\?\")|(?<=')[^'\r\n]+?(?=\\?')|(?<=`)[^`\r\n]+?(?=`)"
+          r"|(?:[^\s\"'`,;&.<>(){}\[\]\\]|&(?![\w.\-]+=)|\.(?!\.*(?:\s|$)))++)")
+# Long runs end where a key begins; = is padding only at the end.
+_LONG = rf"(?:(?!{_KEY})[{_RUN}]){{{MIN_LENGTH},}}+(?:={{1,2}}(?![{_RUN}=\"'`]))?"
+_CANDIDATE = f"{_NAME}{_VALUE}|{_KEY}|{_LONG}"
+CONTEXT_LENGTH = 120
+
 FEATURES = ["length", "transitions", "digits", "capitals", "dictionary_share", "test_path", "named", "assigned"]
 
 
+def _matches() -> Column:
+    return F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0))
+
+
+def _name(match: Column) -> Column:
+    """The part of a match before its value: empty if no secret's name stands there."""
+    return F.regexp_extract(match, f"^{_NAME}", 0)
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """Possible secrets: doc_id, word (its number, from 0), value and all features but the dictionary's."""
+    """Possible secrets: doc_id, place (the number among the document's matches, from 0), value and all features but the dictionary's."""
     path = F.col("source").cast("string") if "source" in docs.columns else F.lit("")
-    split = docs.select("doc_id", path.alias("path"), F.split("text", r"\s+").alias("words"))
-    found = split.select("*", F.posexplode("words").alias("word", "whole")).where(F.length("whole") >= MIN_LENGTH).select(
-        "doc_id", "path", "word", "whole",
-        F.concat_ws(" ", *(F.get("words", F.col("word") - k) for k in (2, 1))).alias("before"),
-        F.regexp_extract("whole", rf"([A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}={{0,2}})[^A-Za-z0-9]*$", 1).alias("value"),
-    ).where(F.col("value").rlike("[0-9]") | F.col("value").rlike(KEY_FORMATS))
-    context = F.concat_ws(" ", "before", F.expr("substring(whole, 1, instr(whole, value) - 1)"))
+    split = docs.select("doc_id", path.alias("path"), _matches().alias("matches"), F.split("text", _CANDIDATE, -1).alias("between")).where(
+        F.size("matches") > 0)
+    before = F.transform("between", lambda text, at: F.right(
+        F.concat(F.coalesce(F.get("matches", at - 1), F.lit("")), text), F.lit(CONTEXT_LENGTH)))
+    found = (
+        split.select("doc_id", "path", F.posexplode(F.arrays_zip(F.col("matches").alias("match"), before.alias("before"))).alias("place", "m"))
+        .where("m.match is not null").select("doc_id", "path", "place", "m.*").withColumn("name", _name(F.col("match")))
+        .withColumn("value", F.expr("substring(match, length(name) + 1)"))
+        .where((F.col("value") != "") & ((F.col("name") != "") | F.col("value").rlike("[0-9]") | F.col("value").rlike(KEY_FORMATS)))
+    )
+    context = F.concat(F.regexp_extract("before", r"(?:\S+\s+){0,2}\S*$", 0), "name")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     length = F.length("value")
     return found.select(
-        "doc_id", "word", "value", length.cast("double").alias("length"),
+        "doc_id", "place", "value", length.cast("double").alias("length"),
         ((F.length(kinds) - 1) / length).alias("transitions"),
         (F.length(F.regexp_replace("value", "[^0-9]", "")) / length).alias("digits"),
         (F.length(F.regexp_replace("value", "[^A-Z]", "")) / length).alias("capitals"),
@@ -74,8 +104,13 @@ def _with_dictionary(found: DataFrame, docs: DataFrame) -> DataFrame:
 def label_findings(found: DataFrame) -> DataFrame:
     """The findings that a format or a name decides, with ``label`` 1 (secret) or 0."""
     mixed = F.col("value").rlike("[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
+    # Only values assigned to a secret's name can be short.
+    short, plain = F.col("length") < MIN_LENGTH, F.col("value").rlike("^[A-Za-z]+$")
     label: Column = (
         F.when(F.col("value").rlike(KEY_FORMATS), 1)
+        .when(short & mixed, 1)
+        .when(short & plain & ((F.col("dictionary_share") == 1) | (F.col("length") < 4)), 0)
+        .when(short, None)
         .when(F.col("value").rlike(HARMLESS_FORMATS), 0)
         .when((F.col("named") == 1) & (F.col("assigned") == 1) & mixed & (F.col("transitions") > 0.2), 1)
     )
@@ -108,7 +143,16 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in their texts replaced by ``[secret]``."""
     secrets = findings(docs).where("is_secret").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("value"), asc=False).alias("secrets"))
-    redacted = F.aggregate("secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+
+    def hidden(match: Column) -> Column:
+        value = F.substring(match, F.length(_name(match)) + 1, F.length(match))
+        return F.when(F.array_contains("secrets", value), F.concat(_name(match), F.lit(REDACTED))).otherwise(match)
+
+    # Short secrets can be usual words elsewhere, so they are replaced only where a name assigns them.
+    named = F.array_join(F.zip_with(F.split("text", _CANDIDATE, -1), _matches(), lambda text, match: F.concat(
+        text, F.coalesce(hidden(match), F.lit("")))), "")
+    redacted = F.aggregate(F.filter("secrets", lambda secret: F.length(secret) >= MIN_LENGTH), named,
+                           lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
     return docs.join(secrets, "doc_id", "left").withColumn(
         "text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(redacted)).select(*docs.columns)
 
