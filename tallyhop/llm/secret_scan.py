@@ -25,7 +25,7 @@ from tallyhop.settings import materialized
 
 MIN_LENGTH = 16
 DICTIONARY_PLACES = 20
-SAMPLE_ROWS = 20_000
+CLASS_SAMPLE_ROWS = 10_000
 REDACTED = "[secret]"
 
 # Formats that providers give their keys, and formats that are no secrets: numbers, UUIDs, dates.
@@ -103,7 +103,7 @@ def _with_dictionary(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 def label_findings(found: DataFrame) -> DataFrame:
     """The findings that a format or a name decides, with ``label`` 1 (secret) or 0."""
-    mixed = F.col("value").rlike("[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
+    mixed = F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
     # Only values assigned to a secret's name can be short.
     short, plain = F.col("length") < MIN_LENGTH, F.col("value").rlike("^[A-Za-z]+$")
     label: Column = (
@@ -121,7 +121,8 @@ def findings(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Every candidate with its features and the forest's verdict ``is_secret``.
 
     ``labelled`` has the feature columns and ``label``; by default the clear
-    cases among the candidates are used, about 20,000 at most. With labels of
+    cases among the candidates are used. The forest is fitted on about 10,000 rows
+    of each class at most, and both classes weigh the same however rare one is. With labels of
     one class only, that class is the verdict; without any, nothing is a secret.
     Null and empty texts have no candidates, repeated rows have theirs each.
     The column ``source``, if there is one, is taken as the document's path.
@@ -131,10 +132,12 @@ def findings(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     classes = {row["label"]: row["count"] for row in clear.groupBy("label").count().collect()}
     if len(classes) < 2:
         return found.withColumn("is_secret", F.lit(1.0 in classes))
-    share = min(1.0, SAMPLE_ROWS / sum(classes.values()))
-    sample = clear.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = {label: min(count, CLASS_SAMPLE_ROWS) for label, count in classes.items()}
+    is_secret = F.col("label") == 1
+    sample = clear.where(F.rand(17) < F.when(is_secret, drawn[1.0] / classes[1.0]).otherwise(drawn[0.0] / classes[0.0])).withColumn(
+        "weight", F.when(is_secret, 1 / drawn[1.0]).otherwise(1 / drawn[0.0]) * (sum(drawn.values()) / 2))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=17).fit(vectors.transform(sample))
+    forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=17, weightCol="weight").fit(vectors.transform(sample))
     judged = forest.transform(vectors.transform(found))
     return judged.withColumn("is_secret", F.col("prediction") == 1).drop("features", "rawPrediction", "probability", "prediction")
 
