@@ -21,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhop.llm.keys import document_key
 from tallyhop.settings import materialized
 
 MIN_LENGTH = 16
@@ -144,7 +145,9 @@ def findings(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in their texts replaced by ``[secret]``."""
-    secrets = findings(docs).where("is_secret").groupBy("doc_id").agg(
+    columns = docs.columns
+    docs = docs.withColumn("doc_key", document_key(docs))
+    secrets = findings(docs.withColumn("doc_id", F.col("doc_key"))).where("is_secret").groupBy(F.col("doc_id").alias("doc_key")).agg(
         F.sort_array(F.collect_set("value"), asc=False).alias("secrets"))
 
     def hidden(match: Column) -> Column:
@@ -156,8 +159,8 @@ def redact(docs: DataFrame) -> DataFrame:
         text, F.coalesce(hidden(match), F.lit("")))), "")
     redacted = F.aggregate(F.filter("secrets", lambda secret: F.length(secret) >= MIN_LENGTH), named,
                            lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    return docs.join(secrets, "doc_id", "left").withColumn(
-        "text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(redacted)).select(*docs.columns)
+    return docs.join(secrets, "doc_key", "left").withColumn(
+        "text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(redacted)).select(*columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
