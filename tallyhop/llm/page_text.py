@@ -167,12 +167,15 @@ def node_features(page: str) -> list[dict]:
 
 
 def main_text(page: str, unimportant: set[int]) -> str:
-    """The page's article without noise and without nodes of low importance."""
+    """The page's article without noise and without nodes of low importance.
+
+    If all its nodes are of low importance, as on a host that holds one article many times, they stay.
+    """
     blocks = [b for b in parse(page)[0] if not b.noise]
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
     kept = [b.text for b in blocks if _key(b.path) not in unimportant]
-    return " ".join(kept or [b.text for b in blocks if b.article])
+    return " ".join(kept or [b.text for b in blocks])
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:

@@ -47,3 +47,10 @@ def test_empty_table_and_long_page(spark):
     assert page_text.extract(spark.createDataFrame([], SCHEMA)).count() == 0
     page = "<article>" + "<p>word</p>" * 50_000 + "</article>"
     assert len(texts(spark, [("http://a.example/", page)])[0].split()) == 50_000
+
+
+def test_copies_of_one_article_keep_their_text(spark):
+    page = "<html><body><nav>Home</nav><div><p>The only article.</p><p>Its end.</p></div></body></html>"
+    rows = [(i, f"http://mirror.example/{i}", page) for i in range(12)]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {"The only article. Its end."} and len(got) == 12
