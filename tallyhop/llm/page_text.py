@@ -16,8 +16,9 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,26 @@ from pyspark.sql import functions as F
 # A host's node is judged once this many pages have it.
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.2
+# A page of which less is left keeps all its text.
+LEAST_SHARE = 0.1
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
 INVISIBLE = set("script style noscript template".split())
 RAW = INVISIBLE | set("iframe textarea title svg math object".split())
+# These do not end a line of text.
+WITHIN_LINE = INLINE | INVISIBLE | VOID - {"br", "hr"} | set("iframe svg math object".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6 dt th caption legend summary".split())
 NOISE_TAGS = set("head nav footer aside form button select dialog menu".split()) | RAW
 NOISE_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 NOISE_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
                   "pagination popup promo promoted related replies respond share sharing sidebar signup social sponsor "
                   "sponsored subscribe toolbar widget".split())
+# Words that stand beside these in a name without changing what it means.
+PLACE_NAMES = set("site page main global top bottom primary secondary box block bar area section list wrap wrapper "
+                  "container inner outer item items link links module region slot text unit".split())
 # An open element of the first kind ends where one of the second starts.
 CLOSED_BY = {
     "p": set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
@@ -55,51 +64,78 @@ _NAME_PART = re.compile(r"[a-z]+")
 @dataclass
 class Element:
     tag: str
-    path: str
+    node: int
     noise: bool
     article: bool
-    children: list[str]
+    depth: int
+    # The element itself, or the one around it if it is part of a line.
+    block: Element | None = None
+    parent: Element | None = None
+    children: list[str] = field(default_factory=list)
+    # The number of the page's text blocks when the element ended.
+    end: int | None = None
 
 
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
-    path: str
+    element: Element
     text: str
     noise: bool
     article: bool
 
 
+def _key(*parts: object) -> int:
+    digest = hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
+def _is_noise_name(name: str) -> bool:
+    """True for a class or id all of whose parts name noise or its place, as in site-footer; not for has-sidebar."""
+    parts = set(_NAME_PART.findall(name))
+    return not parts.isdisjoint(NOISE_NAMES) and parts <= NOISE_NAMES | PLACE_NAMES
+
+
 def _open(parent: Element, tag: str, attributes: str) -> Element:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = _NAME_PART.findall(f"{found.get('class', '')} {found.get('id', '')}")
+    names = f"{found.get('class', '')} {found.get('id', '')}".split()
     noise = (parent.noise or tag in NOISE_TAGS or found.get("role") in NOISE_ROLES or "hidden" in found
-             or (tag not in ("html", "body") and not NOISE_NAMES.isdisjoint(names))
+             or (tag not in ("html", "body") and any(map(_is_noise_name, names)))
              or (tag == "header" and not parent.article))
     article = parent.article or tag in ("article", "main") or found.get("role") in ("main", "article")
-    style = f"{tag}.{'.'.join(names)}" if names else tag
+    style = ".".join([tag, *_NAME_PART.findall(" ".join(names))])
     parent.children.append(style)
-    return Element(tag, f"{parent.path}/{style}", noise, article, [])
+    element = Element(tag, _key(parent.node, style), noise, article, parent.depth + 1, parent=parent)
+    element.block = parent.block if tag in INLINE else element
+    return element
+
 
+def parse(page: str) -> tuple[list[Block], list[tuple[int, tuple[str, ...]]]]:
+    """The text blocks of a page, in order, and the node and child tags of its block elements.
 
-def parse(page: str) -> tuple[list[Block], list[tuple[str, tuple[str, ...]]]]:
-    """The text blocks of a page, in order, and the path and child tags of its block elements."""
-    root = Element("", "", False, False, [])
+    A node is known by a hash of its path, so deep nesting costs no more than
+    the same tags side by side.
+    """
+    root = Element("", 0, False, False, 0)
+    root.block = root
     stack, blocks, styles, text, at = [root], [], [], [], 0
+    opened: Counter[str] = Counter()
 
     def flush():
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
         if joined:
-            top = next(e for e in reversed(stack) if e.tag not in INLINE)
-            blocks.append(Block(top.path, joined, stack[-1].noise, stack[-1].article))
+            top = stack[-1]
+            blocks.append(Block(top.block, joined, top.noise, top.article))
         text.clear()
 
     def close(depth):
         while len(stack) > depth:
             element = stack.pop()
+            opened[element.tag] -= 1
+            element.end = len(blocks)
             if element.tag not in INLINE:
-                styles.append((element.path, tuple(element.children)))
+                styles.append((element.node, tuple(element.children)))
 
     while at < len(page):
         mark = _MARKUP.search(page, at)
@@ -110,11 +146,11 @@ def parse(page: str) -> tuple[list[Block], list[tuple[str, tuple[str, ...]]]]:
         closing, tag = mark[1], (mark[2] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE and tag not in INVISIBLE:
+        if tag not in WITHIN_LINE:
             flush()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
+            if opened[tag]:
+                depth = next(e.depth for e in reversed(stack) if e.tag == tag)
                 if stack[depth].noise != stack[depth - 1].noise:
                     flush()
                 close(depth)
@@ -127,38 +163,32 @@ def parse(page: str) -> tuple[list[Block], list[tuple[str, tuple[str, ...]]]]:
             end = page.find(">", at)
             at = end + 1 if end >= 0 else len(page)
             continue
-        for i in range(len(stack) - 1, 0, -1):
-            if tag in CLOSED_BY.get(stack[i].tag, ()):
-                close(i)
-                break
-            if stack[i].tag not in INLINE:
-                break
+        around = stack[-1].block
+        if tag in CLOSED_BY.get(around.tag, ()):
+            close(around.depth)
         element = _open(stack[-1], tag, mark[3])
         if element.noise != stack[-1].noise:
             flush()
         stack.append(element)
+        opened[tag] += 1
     flush()
     close(1)
+    root.end = len(blocks)
     return blocks, styles
 
 
-def _key(*parts: str) -> int:
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-
-
 def node_features(page: str) -> list[dict]:
-    """The distinct features of each path of a page: its texts, and its children's tags.
+    """The distinct features of each node of a page: its texts, and its children's tags.
 
-    ``pages`` is 1 for the first feature of its kind and path, so that its sum
+    ``pages`` is 1 for the first feature of its kind and node, so that its sum
     counts the pages that have the node.
     """
     blocks, styles = parse(page)
     features, counted = {}, set()
-    for kind, path, value in [
-        *(("text", b.path, b.text) for b in blocks if not b.noise),
-        *(("style", path, " ".join(children)) for path, children in styles),
+    for kind, node, value in [
+        *(("text", b.element.node, b.text) for b in blocks if not b.noise),
+        *(("style", node, " ".join(children)) for node, children in styles),
     ]:
-        node = _key(path)
         key = (kind, node, _key(value))
         if key not in features:
             features[key] = int((kind, node) not in counted)
@@ -169,13 +199,29 @@ def node_features(page: str) -> list[dict]:
 def main_text(page: str, unimportant: set[int]) -> str:
     """The page's article without noise and without nodes of low importance.
 
-    If all its nodes are of low importance, as on a host that holds one article many times, they stay.
+    A heading is judged by the text that it stands above, since articles of one
+    kind share their headings. If hardly any text is left, the host repeats whole
+    articles, perhaps under new dates, and nothing is removed.
     """
-    blocks = [b for b in parse(page)[0] if not b.noise]
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
-    kept = [b.text for b in blocks if _key(b.path) not in unimportant]
-    return " ".join(kept or [b.text for b in blocks])
+    blocks = parse(page)[0]
+    in_article = any(b.article and not b.noise for b in blocks)
+    kept, whole, below = [], [], None
+    for at in range(len(blocks) - 1, -1, -1):
+        block = blocks[at]
+        if block.noise or (in_article and not block.article):
+            continue
+        important = block.element.node not in unimportant
+        if block.element.tag not in HEADINGS:
+            below = (at, important)
+        elif not important:
+            section = block.element.parent
+            important = below is not None and below[1] and below[0] < section.end
+        whole.append(block.text)
+        if important:
+            kept.append(block.text)
+    if sum(map(len, kept)) < LEAST_SHARE * sum(map(len, whole)):
+        kept = whole
+    return " ".join(reversed(kept))
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 
+import pytest
 from rows import words
 
 from tallyhop.llm import page_text
@@ -54,3 +56,41 @@ def test_copies_of_one_article_keep_their_text(spark):
     rows = [(i, f"http://mirror.example/{i}", page) for i in range(12)]
     got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text for r in got} == {"The only article. Its end."} and len(got) == 12
+
+
+def test_class_names_count_as_a_whole(spark):
+    cases = {
+        '<div class="content has-sidebar"><p>text</p></div>': "text",
+        '<article class="post comments-open"><p>text</p></article>': "text",
+        '<div><p>text</p><div class="site-footer">f</div><div id="cookie-notice">c</div><div class="wide ads">a</div></div>': "text",
+        "<article>un<img src=x>broken <span>li<wbr>ne</span><br>next</article>": "unbroken line next",
+    }
+    got = texts(spark, [("no host", page) for page in cases])
+    assert {page: got[i] for i, page in enumerate(cases)} == cases
+
+
+def test_headings_that_articles_share_stay(spark):
+    rng, pages, expected = random.Random(5), [], []
+    for i in range(12):
+        needed, steps = " ".join(words(rng, 12)), " ".join(words(rng, 30))
+        pages.append((f"https://recipes.example/{i}",
+                      f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>{needed}</ul><h2>Method</h2><p>{steps}</p>"
+                      f"<div><h3>Read on</h3><span>More of our dishes</span></div></article>"))
+        expected.append(f"Dish {i} Ingredients {needed} Method {steps}")
+    got = texts(spark, pages)
+    assert [got[i] for i in range(12)] == expected
+
+
+def test_one_article_under_many_dates(spark):
+    body = "The same words stand on every page of this host, and only their dates are new. " * 3
+    pages = [(f"http://mirror.example/{i}", f"<div><span>May {i}</span><p>{body}</p></div>") for i in range(12)]
+    got = texts(spark, pages)
+    assert [got[i] for i in range(12)] == [f"May {i} {body.strip()}" for i in range(12)]
+
+
+@pytest.mark.parametrize("tag", ["font", "div", "p", "li"])
+def test_unclosed_tags_take_time_in_proportion(tag):
+    started = time.process_time()
+    blocks, _ = page_text.parse(f"<article>{f'<{tag}>word ' * 50_000}</b></i>")
+    assert time.process_time() - started < 3
+    assert len(" ".join(b.text for b in blocks).split()) == 50_000
