@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhop.llm.keys import carried, with_text
 from tallyhop.settings import materialized
 
 # Shorter lines have exact copies only: with so few words, a changed one makes another sentence.
@@ -123,19 +124,44 @@ def _repeated_by_document(docs: DataFrame) -> DataFrame:
     return repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("repeated_lines"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without their repeated lines.
+def _passages(lines: str, repeated: str) -> Column:
+    """Per line whether it belongs to a repeated passage.
+
+    Each line becomes a letter: L for a repeated one of at least 8 words, s for a
+    shorter one, b without words, k for those that stay anyway. A run of s and b
+    between two L then belongs to their passage.
+    """
+    def letter(line: Column, at: Column) -> Column:
+        n_words = F.size(_words(line))
+        return (F.when(F.array_contains(repeated, at), F.when(n_words >= MIN_NEAR_WORDS, "L").when(n_words > 1, "s").otherwise("k"))
+                .when(n_words == 0, "b").otherwise("k"))
 
-    A document that loses its last word this way stands elsewhere in full and
-    is left out; documents that had no words before stay as they are.
+    letters = F.array_join(F.transform(lines, letter), "")
+    joined = F.regexp_replace(letters, r"(?:(?<=L)|\G(?!^))(b*+)s(?=[sb]*+L)", "$1L")
+    return F.transform(F.split(joined, ""), lambda found: found == "L")
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without the passages that repeat earlier lines.
+
+    A repeated line of at least 8 words goes. Shorter ones are often no copies:
+    every function ends with a bracket, and verses share their refrain. They go
+    only between two such lines, and single words and signs never do. A
+    document that loses its last word this way stands elsewhere in full and
+    is left out; documents that had no words before stay as they are. Rows
+    without doc_id are compared like all others, and come after them.
     """
-    marked = docs.join(_repeated_by_document(docs), "doc_id", "left")
-    kept = F.array_join(F.filter(
-        F.split("text", "\n"), lambda line, at: ~F.array_contains("repeated_lines", at)), "\n")
+    keyed = carried(docs)
+    marked = keyed.join(
+        _repeated_by_document(keyed.select(F.col("doc_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "doc_key"),
+        "doc_key", "left")
+    split = marked.withColumn("lines", F.when(F.col("repeated_lines").isNotNull(), F.split("text", "\n")))
+    gone = split.withColumn("gone", F.when(F.col("lines").isNotNull(), _passages("lines", "repeated_lines")))
+    kept = F.array_join(F.filter("lines", lambda line, at: ~F.get("gone", at)), "\n")
     return (
-        marked.withColumn("text", F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(kept))
-        .where(F.col("repeated_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        .select(*docs.columns)
+        gone.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept))
+        .where(F.col("lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        .select(with_text(F.col("text"))).select("row.*")
     )
 
 

@@ -82,15 +82,18 @@ def fit(rows: Rows, labels: np.ndarray, feature_scale: np.ndarray, row_scale: np
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
     """At most about ``most_rows`` labelled documents (text, label), chosen by a hash of doc_id.
 
-    The sampled labels are few whatever the size of the tables, so they are
-    broadcast and the texts are not shuffled.
+    They come in one partition, in an order fixed by their ids and texts, so that
+    a model fitted on them does not depend on how the table is stored. The sampled
+    labels are few whatever the size of the tables, so they are broadcast and
+    only their texts are shuffled.
     """
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
         F.col("doc_id"), F.col(label).cast("int").alias("label")
     ).dropDuplicates(["doc_id"])
     share = most_rows / max(usable.count(), most_rows)
     chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label")
 
 
 def calibrate(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:

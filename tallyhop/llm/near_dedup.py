@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhop.llm.components import connected_components
 from tallyhop.llm.hashing import mix, window_hashes, word_hashes
-from tallyhop.llm.keys import document_key
+from tallyhop.llm.keys import carried
 from tallyhop.settings import materialized
 
 SHINGLE_WORDS = 5
@@ -220,7 +220,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Rows without doc_id are judged like all others; those equal in every column count as one document.
     """
-    keyed = docs.withColumn("doc_key", document_key(docs))
+    keyed = carried(docs)
     kept = near_duplicates(keyed.select(F.col("doc_key").alias("doc_id"), "text")).where("kept").select(
         F.col("doc_id").alias("doc_key")).distinct()
-    return keyed.join(kept, "doc_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "doc_key", "left_semi").select("row.*")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhop.llm import linear
 from tallyhop.llm.hashing import distinct_grams, window_hashes, word_hashes
+from tallyhop.llm.keys import carried
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -95,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS) -> Q
     document 1.
     """
     sample = linear.labelled_sample(docs, labels, "quality", most_rows)
-    fitted = sample.select("text", "label").repartition(1).mapInPandas(_fit, "model binary").collect()
+    fitted = sample.mapInPandas(_fit, "model binary").collect()
     if not fitted:
         return QualityModel(np.zeros(2 << FEATURE_BITS, np.float32), 35.0)
     return pickle.loads(fitted[0]["model"])
@@ -149,4 +150,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality rules keep, with their own columns."""
-    return rate(docs, _model(spark, docs, data_dir)).where("kept").select(*docs.columns)
+    return rate(carried(docs), _model(spark, docs, data_dir)).where("kept").select("row.*")

@@ -78,7 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS) -> t
     Without labels of both classes it scores every document 0.
     """
     sample = linear.labelled_sample(docs, labels.where(~is_held_out(F.col("doc_id"))), "toxic", most_rows)
-    fitted = sample.select("text", "label").repartition(1).mapInPandas(_fit, "model binary").collect()
+    fitted = sample.mapInPandas(_fit, "model binary").collect()
     return pickle.loads(fitted[0]["model"]) if fitted else (np.zeros(1 << FEATURE_BITS, np.float32), -35.0)
 
 

@@ -50,13 +50,24 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc_id, r.line): tuple(r.copy_of) for r in rows} == expected
 
 
-def test_documents_lose_repeated_lines_only(spark):
+def test_documents_lose_repeated_passages_only(spark):
     line = "this made up line has more than eight words"
-    texts = [f"{line}\nshort one", f"first\n{line} too\n\nlast", line, None, "", "short one", "short two\n\nshort  one"]
+    texts = [f"{line}\nshort one", f"first\n{line} too\n\nlast", line, None, "", "short one", "short two\n\nshort  one",
+             f"{line}\n\nshort one\n{line}\n}}\nshort one"]
     left = line_dedup.without_repeated_lines(documents(spark, texts))
     assert left.columns == documents(spark, texts).columns
     assert {r.doc_id: r.text for r in left.collect()} == {
-        0: texts[0], 1: "first\n\nlast", 3: None, 4: "", 6: "short two\n"}
+        0: texts[0], 1: "first\n\nlast", 3: None, 4: "", 5: "short one", 6: texts[6], 7: "\n}\nshort one"}
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_code_keeps_its_brackets(spark):
+    texts = [f"int f{k}(int x) {{\n  if (x > {k}) {{\n    return x;\n  }}\n  return {k};\n}}" for k in range(9)]
+    left = line_dedup.without_repeated_lines(documents(spark, texts))
+    assert [r.text for r in left.orderBy("doc_id").collect()] == texts
+
+
+def test_rows_without_id_are_compared(spark):
+    line = "this made up line has more than eight words"
     rows = [(None, line, None, None, 1), (5, line, None, None, 1), (5, line, None, None, 1), (6, line, None, None, 1)]
-    assert sorted(r.doc_id or 0 for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()) == [0, 5, 5]
+    assert [r.doc_id for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [5, 5]
