@@ -26,6 +26,10 @@ from tallyhop.sources import topics
 from tallyhop.streaming import jobs, stages
 
 
+# Live rankings find late rows by the minute of their arrival.
+LATE_SPAN_MS = 60_000
+
+
 def _job(name: str):
     for module in (batch, jobs):
         fn = getattr(module, name, None)
@@ -38,10 +42,11 @@ def _job(name: str):
 
 def live_job(spark: SparkSession, name: str, run_dir: str, settings: JobSettings):
     """The job that runs as a live service under ``name``; None if there is none."""
+    # A topic gives every record once.
     if name == "api_ranking_job":
-        return jobs.RankingJob(spark, run_dir, settings)
+        return jobs.RankingJob(spark, run_dir, settings, copies=False, late_span_ms=LATE_SPAN_MS)
     if name == "api_hop_count_sql_job":
-        return jobs.HopCountSqlJob(spark, run_dir, settings)
+        return jobs.HopCountSqlJob(spark, run_dir, settings, copies=False)
     return jobs.TopicDumpJob(spark, run_dir) if name == "topic_dump_job" else None
 
 
@@ -53,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--kafka", metavar="SERVERS", help="read a live topic from these brokers until stopped")
     parser.add_argument("--topic", help="the live topic")
+    parser.add_argument("--offsets", choices=["earliest", "latest"],
+                        help="where a first start begins (default: earliest for the SQL job, latest for the others)")
     parser.add_argument("--zone", default="UTC", help="time zone in which the live topic's times are written")
     parser.add_argument("--interval", default=stages.CONTINUOUS_INTERVAL, help="time between micro-batches of a live job")
     args = parser.parse_args(argv)
@@ -63,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         job = live_job(spark, args.job, run_dir, JobSettings(source_zone=args.zone))
         if job is None or not args.topic:
             parser.error("--kafka needs --topic and a streaming job")
-        for query in job.start(topics.kafka_records(spark, args.kafka, args.topic), args.interval):
+        offsets = args.offsets or job.STARTING_OFFSETS
+        for query in job.start(topics.kafka_records(spark, args.kafka, args.topic, offsets), args.interval):
             query.join()
         return 0
     if not args.data_dir:

@@ -46,15 +46,41 @@ EVENT_TIME_PATTERN = "yyyy-M-d H:m:s VV"
 INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
 
 
+# Numbers that the JSON reader would spell anew, as 12.50, 1e3 and -0.
+RESPELLED_NUMBER = r"[:\[,\s](?:-0|-?[0-9]+[.eE])"
+# From one number to the next, over strings and signs; a character of private use marks numbers kept as strings.
+_MARK = "\ue0f1"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?"
+_UP_TO_NUMBER = (r'(\G(?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)' f"({_NUMBER})" r"(?![0-9A-Za-z.+\-])")
+
+
+def _values(text: Column, schema: StructType) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _JSON_OPTIONS)
+
+
+def _keep_numbers(text: Column) -> Column:
+    """JSON text with its numbers as marked strings, which the JSON reader leaves as they are."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _kept_numbers(value: Column) -> Column:
+    """A member that was read from such text, with its numbers as they were written."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1")).otherwise(value)
+
+
 def parse_json(text: Column, schema: StructType) -> Column:
     """The one JSON object that ``text`` is, as ``schema``; null if it is anything else.
 
-    The JSON reader stops after a first value, so the text is read as the
+    All members are texts; a number is the text that it was written as. The
+    JSON reader stops after a first value, so the text is read as the
     content of an array, which must then have exactly one element. Keep the
     result in a column of its own and test it with ``is_json_object``: that way
     each text is parsed once per row.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _JSON_OPTIONS)
+    respelled = text.rlike(RESPELLED_NUMBER)
+    kept = F.transform(_values(_keep_numbers(text), schema), lambda value: F.when(value.isNotNull(), F.struct(
+        *(_kept_numbers(value[name]).alias(name) for name in schema.names))))
+    values = F.when(respelled, kept).otherwise(_values(text, schema))
     single = F.filter(F.array(values), lambda found: F.size(found) == 1)
     return F.get(F.get(single, F.lit(0)), F.lit(0))
 

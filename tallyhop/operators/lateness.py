@@ -6,29 +6,24 @@ over the arrival order (kafka_timestamp, kafka_partition, kafka_offset),
 computed here as a distributed scan:
 
 1. range-partition the rows by arrival order into contiguous, balanced
-   slices (the order key is unique per record, so no slice can be hot);
-2. in each slice, sorted, take the running maximum of the rows before each
-   row (vectorised in Arrow batches);
-3. checkpoint, so slice numbers are fixed, then carry each slice's maximum
-   forward with a window over the slice table (one row per slice, a size
-   set by the partition count, so it is broadcast to the join);
+   slices (the order key is unique per record, so no slice can be hot), and
+   checkpoint them, so that slice numbers are fixed;
+2. in each slice, take the running maximum of the rows before each row with a
+   window;
+3. carry each slice's maximum forward with a window over the slice table (one
+   row per slice, a size set by the partition count, so it is broadcast to the
+   join);
 4. a row's watermark is the larger of its slice's running maximum and the
    maxima of all earlier slices, minus the delay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallyhop.operators.windows import with_windows
-from tallyhop.settings import DEFAULTS, JobSettings
+from tallyhop.settings import DEFAULTS, JobSettings, materialized
 
 ARRIVAL_ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
 
@@ -37,53 +32,19 @@ def arrival_watermarks(rows: DataFrame, settings: JobSettings = DEFAULTS, slices
     """Adds ``watermark_ms`` (null for the first arrival) and ``final_watermark_ms``.
 
     ``rows`` needs ``kafka_timestamp``, ``kafka_partition``, ``kafka_offset``
-    and ``event_time_ms``, one row per distinct record. The slice scan is a
-    nested function so that it ships to the Python workers by value.
+    and ``event_time_ms``, one row per distinct record.
     """
-    def scan_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Exclusive running max of event_time_ms within one sorted slice.
-        slice_id = TaskContext.get().partitionId()
-        running = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ev = pdf["event_time_ms"].to_numpy(dtype=np.int64)
-            inclusive = np.maximum.accumulate(ev)
-            before = np.empty_like(ev)
-            before[1:] = inclusive[:-1]
-            missing = np.zeros(len(ev), dtype=bool)
-            if running is None:
-                before[0] = 0
-                missing[0] = True
-            else:
-                before[0] = running
-                before = np.maximum(before, running)
-            running = int(inclusive[-1]) if running is None else max(running, int(inclusive[-1]))
-            out = pdf.copy()
-            out["_slice"] = np.int32(slice_id)
-            out["_slice_before"] = pd.arrays.IntegerArray(before, missing)
-            yield out
-
-    spark = rows.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = StructType(
-        rows.schema.fields
-        + [StructField("_slice", IntegerType()), StructField("_slice_before", LongType())]
-    )
-    scanned = (
-        rows.repartitionByRange(n, *ARRIVAL_ORDER)
-        .sortWithinPartitions(*ARRIVAL_ORDER)
-        .mapInPandas(scan_slice, schema)
-        .checkpoint(eager=True)
-    )
+    n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = materialized(rows.repartitionByRange(n, *ARRIVAL_ORDER).withColumn("_slice", F.spark_partition_id()))
     everything = Window.partitionBy(F.lit(0))
-    earlier = Window.partitionBy(F.lit(0)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_max = scanned.groupBy("_slice").agg(F.max("event_time_ms").alias("_max"))
+    slice_max = sliced.groupBy("_slice").agg(F.max("event_time_ms").alias("_max"))
     carried = slice_max.select(
         "_slice",
-        F.max("_max").over(earlier).alias("_earlier"),
+        F.max("_max").over(everything.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
         F.max("_max").over(everything).alias("_final"),
     )
+    before = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = sliced.withColumn("_slice_before", F.max("event_time_ms").over(before))
     delay = settings.watermark_delay_ms
     return scanned.join(F.broadcast(carried), "_slice").select(
         *rows.columns,
@@ -92,18 +53,26 @@ def arrival_watermarks(rows: DataFrame, settings: JobSettings = DEFAULTS, slices
     )
 
 
-def batch_watermarks(rows: DataFrame, hours: int = 6, settings: JobSettings = DEFAULTS) -> DataFrame:
-    """Adds the ``watermark_ms`` of a stream that takes in ``hours`` of arrivals per micro-batch.
+def _span(span_ms: int):
+    return F.floor(F.unix_millis("kafka_timestamp") / F.lit(span_ms)).alias("span")
+
+
+def span_maxima(rows: DataFrame, span_ms: int) -> DataFrame:
+    """The largest event time among the arrivals of each span of ``span_ms``: ``span``, ``max_event_time_ms``."""
+    return rows.groupBy(_span(span_ms)).agg(F.max("event_time_ms").alias("max_event_time_ms"))
+
+
+def span_watermarks(rows: DataFrame, maxima: DataFrame, span_ms: int, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Adds the ``watermark_ms`` of a stream that takes in one span of arrivals after the other.
 
-    The watermark stays the same throughout a micro-batch: the largest event
-    time of all earlier ones minus the delay, null before any. Only one row per
-    micro-batch is put in order, and that small table is broadcast.
+    It stays the same throughout a span: the largest event time of all earlier
+    ones in ``maxima`` minus the delay, null before any. That table has one row
+    per span; it is put in order and broadcast.
     """
-    tagged = rows.withColumn("_batch", F.floor(F.unix_millis("kafka_timestamp") / F.lit(hours * 3_600_000)))
-    earlier = Window.partitionBy(F.lit(0)).orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tagged.groupBy("_batch").agg(F.max("event_time_ms").alias("_max")).select(
-        "_batch", (F.max("_max").over(earlier) - F.lit(settings.watermark_delay_ms)).alias("watermark_ms"))
-    return tagged.join(F.broadcast(carried), "_batch").drop("_batch")
+    earlier = Window.partitionBy(F.lit(0)).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select(
+        "span", (F.max("max_event_time_ms").over(earlier) - F.lit(settings.watermark_delay_ms)).alias("watermark_ms"))
+    return rows.select("*", _span(span_ms)).join(F.broadcast(carried), "span").drop("span")
 
 
 def _late_window_count(settings: JobSettings):

@@ -20,7 +20,6 @@ from tallyhop.operators import parse, quality, ranking, windows
 from tallyhop.operators.forecast import closed_windows, forecast_counts, window_anomalies
 from tallyhop.operators.lateness import (
     arrival_watermarks,
-    batch_watermarks,
     late_aware_counts,
     late_rows,
     late_rows_by_partition,
@@ -396,18 +395,6 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(_arrivals(spark, data_dir))
 
 
-def stream_late_row_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a stream with one micro-batch per six hours of arrivals finds late.
-
-    Written as a table of their own. A late row still counts in those of its
-    windows that are open.
-    """
-    rows = _requests(spark, data_dir, ["action", "event_time_ms", "kafka_timestamp"])
-    path = os.path.join(new_run_dir(spark, "late-rows"), "rows")
-    late_rows(batch_watermarks(materialized(rows))).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def watermark_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark progress and late rows per arrival minute."""
     return watermark_by_minute(_arrivals(spark, data_dir))

@@ -43,8 +43,8 @@ class RequestArchive:
         good = decoded.where("reason is null").withColumn("event_date", date)
         held = self.requests().select("event_date", *RECORD_KEY)
         new = good.join(held, ["event_date", *RECORD_KEY], "left_anti").select(*self.requests().columns)
-        # One task per date and slice of it, so that dates do not scatter over many small files.
-        new.repartition("event_date", F.pmod("kafka_offset", F.lit(8))).write.mode("append").partitionBy(
+        # A date's rows go together, so that they do not scatter over many small files; Spark splits those of a busy date.
+        new.hint("rebalance", "event_date").write.mode("append").partitionBy(
             "event_date").parquet(os.path.join(self.path, "requests"))
         bad = decoded.where("reason is not null").join(self.rejected(), RECORD_KEY, "left_anti")
         bad.select(*self.rejected().columns).write.mode("append").parquet(os.path.join(self.path, "rejected"))

@@ -2,8 +2,8 @@
 
 For the index and the hash, each micro-batch appends its writes as a Parquet
 folder of its own, and reading a store merges them once. Real clients (a search
-cluster's bulk API, a key-value server's hash set) plug in through
-``PartitionWriter`` and run once per partition on the executors.
+cluster's bulk API, a key-value server) plug in through ``PartitionWriter`` and
+``HashClient``. One is made per partition, on the executor that holds it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.sinks import documents
+from tallyhop.sinks.requests import RequestLimits, requests
 from tallyhop.sources import topics
 
 
@@ -49,37 +50,53 @@ def print_rows(df: DataFrame, order: list[str], label: str, by: list[str] | None
 
 
 class PartitionWriter(Protocol):
-    """A client that takes one partition's rows in one call (bulk or pipeline)."""
+    """A client that takes the rows of one request per call."""
 
     def __call__(self, rows: Iterable[Row]) -> None: ...
 
 
+class HashClient(Protocol):
+    """A client of a key-value server; the usual Redis clients for Python have this method."""
+
+    def hset(self, name: str, *, mapping: dict[str, str]) -> object: ...
+
+
+# Limits of a bulk request to the search index.
+BULK_LIMITS = RequestLimits(rows=1000, size_bytes=50_000_000, wait_s=3.0)
+HASH_LIMITS = RequestLimits(rows=1000, size_bytes=1_000_000, wait_s=3.0)
+
+
 def write_partitions(
-    df: DataFrame, writer_factory: Callable[[], PartitionWriter], max_rows_per_call: int | None = None
+    df: DataFrame, writer_factory: Callable[[], PartitionWriter], limits: RequestLimits = RequestLimits()
 ) -> None:
-    """Send each partition through a client made on the executor.
-
-    With ``max_rows_per_call`` a partition is sent in chunks of at most that
-    many rows (a bulk request size limit); otherwise in one call.
-    """
+    """Send each partition through a client made on the executor, in requests within ``limits``."""
 
     def send(rows):
         client = writer_factory()
-        if not max_rows_per_call:
-            client(rows)
-            return
-        chunk = []
-        for row in rows:
-            chunk.append(row)
-            if len(chunk) >= max_rows_per_call:
-                client(chunk)
-                chunk = []
-        if chunk:
-            client(chunk)
+        for request in requests(rows, limits):
+            client(request)
 
     df.foreachPartition(send)
 
 
+def set_hash_fields(entries: DataFrame, client_factory: Callable[[], HashClient], limits: RequestLimits = HASH_LIMITS) -> None:
+    """Set the field of every entry (hash_key, field, value) in its hash on a key-value server.
+
+    Setting a field replaces its value, so entries that are written again change nothing.
+    """
+
+    def send(rows):
+        client = client_factory()
+        for request in requests(rows, limits):
+            fields: dict[str, dict[str, str]] = {}
+            for row in request:
+                fields.setdefault(row["hash_key"], {})[row["field"]] = row["value"]
+            for name, mapping in fields.items():
+                client.hset(name, mapping=mapping)
+
+    entries.foreachPartition(send)
+
+
 class BatchWrites:
     """What a streaming job writes to a store, kept until the store is read.
 

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.operators import ranking
-from tallyhop.operators.windows import window_end_ms
+from tallyhop.operators.windows import SQL_HOP_COUNT, window_end_ms
 from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings, new_run_dir
 from tallyhop.sinks import documents, stores
 from tallyhop.sources import topics as T
 from tallyhop.streaming import stages
+from tallyhop.streaming.late_rows import LateRows
 
 RANKED_SCHEMA = "window_end_ms bigint, action string, request_count bigint, rnk bigint"
 COUNTS_SCHEMA = "window_end_ms bigint, action string, request_count bigint"
@@ -61,12 +62,20 @@ class RankingJob:
     The batch is written to the ranked table (one folder per batch id, so a
     replay overwrites itself), printed, and upserted into the optional
     search index and hash stores. ``index_client`` makes a bulk client on
-    each executor; it receives one partition of bulk-request lines per call
-    (documents are replaced by id, so a replayed batch is harmless).
+    each executor; it receives one request's lines per call, within
+    ``bulk_limits``. ``hash_client`` makes a key-value client there, which sets
+    one field per ranked row. Documents and fields are replaced, so a replayed
+    batch is harmless.
     ``document_ids="action"`` keys documents by window end and action, so
     tied actions no longer overwrite each other.
+
+    ``copies`` tells that the source can hold a record more than once, as
+    landed tables do. With ``late_span_ms`` the late rows are kept as a table too
+    (see ``streaming.late_rows``).
     """
 
+    STARTING_OFFSETS = "latest"
+
     spark: SparkSession
     run_dir: str
     settings: JobSettings = DEFAULTS
@@ -74,17 +83,22 @@ class RankingJob:
     index: stores.IndexStore | None = None
     hash_store: stores.HashStore | None = None
     index_client: Callable[[], stores.PartitionWriter] | None = None
+    bulk_limits: stores.RequestLimits = stores.BULK_LIMITS
+    hash_client: Callable[[], stores.HashClient] | None = None
     envelope_depth: int = 1
     partitions: int | None = None
     document_ids: str = "request_count"
+    copies: bool = True
+    late_span_ms: int | None = None
     paths: dict = field(init=False)
-    late_entries_dropped: int = field(init=False, default=0)
 
     def __post_init__(self) -> None:
         self.paths = {
             name: os.path.join(self.run_dir, name)
-            for name in ("decoded", "ingest_checkpoint", "rank_checkpoint", "ranked")
+            for name in ("decoded", "ingest_checkpoint", "rank_checkpoint", "ranked", "late")
         }
+        self._late = self.late_span_ms and LateRows(self.spark, self.paths["late"], self.late_span_ms, self.settings)
+        self._ranking = None
 
     def run(self, records: DataFrame) -> None:
         """Process everything available in ``records`` and stop."""
@@ -96,33 +110,42 @@ class RankingJob:
             self.spark,
             self.partitions,
         )
-        query = stages.run_to_end(self._start_ranking, self.spark, self.partitions)
-        self.late_entries_dropped += stages.late_entries_dropped(query)
+        stages.run_to_end(self._start_ranking, self.spark, self.partitions)
+        if self._late:
+            stages.run_to_end(self._start_late_rows, self.spark, self.partitions)
 
     def start(self, records: DataFrame, interval: str = stages.CONTINUOUS_INTERVAL) -> list[stages.LiveQuery]:
         """Run until stopped: both stages on a processing-time trigger.
 
-        Returns the two running queries (decode, rank), which restart after a
-        failure; each micro-batch commits its offsets and state, so a stopped
+        Returns the running queries (decode, rank and, if asked for, late rows),
+        which restart after a failure; each micro-batch commits its offsets and state, so a stopped
         job goes on where it left off when started again on the same run folder.
         """
         p = self.paths
+        late = [lambda: self._start_late_rows(interval)] if self._late else []
         return [
             stages.LiveQuery(
                 lambda: stages.start_ingest(records, p["decoded"], p["ingest_checkpoint"], self.envelope_depth, interval,
                                             self.settings.source_zone),
                 self.spark, self.partitions),
-            stages.LiveQuery(lambda: self._start_ranking(interval), self.spark, self.partitions),
+            *(stages.LiveQuery(start, self.spark, self.partitions)
+              for start in (lambda: self._start_ranking(interval), *late)),
         ]
 
+    def _start_late_rows(self, interval: str | None = None):
+        return self._late.start(stages.decoded_requests(self.spark, self.paths["decoded"]), interval)
+
     def _start_ranking(self, interval: str | None = None):
-        counts = stages.window_counts(stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings)
+        stages.late_entries(self.spark)
+        counts = stages.window_counts(
+            stages.decoded_requests(self.spark, self.paths["decoded"]), self.settings, self.copies)
         writer = (
             counts.writeStream.outputMode("append")
             .foreachBatch(self._deliver)
             .option("checkpointLocation", self.paths["rank_checkpoint"])
         )
-        return stages.with_trigger(writer, interval).start()
+        self._ranking = stages.with_trigger(writer, interval).start()
+        return self._ranking
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(window_end_ms().alias("window_end_ms"), "action", "request_count")
@@ -139,7 +162,9 @@ class RankingJob:
                 self.hash_store.upsert(batch_id, ranked)
             if self.index_client is not None:
                 lines = documents.bulk_actions(documents.search_documents(ranked, self.document_ids))
-                stores.write_partitions(lines, self.index_client)
+                stores.write_partitions(lines, self.index_client, self.bulk_limits)
+            if self.hash_client is not None:
+                stores.set_hash_fields(documents.hash_entries(ranked), self.hash_client)
         finally:
             ranked.unpersist()
 
@@ -148,6 +173,17 @@ class RankingJob:
 
     emitted = ranked
 
+    @property
+    def late_entries_dropped(self) -> int:
+        """How often a record came too late for a window, in all runs of this session."""
+        return stages.late_entries(self.spark).dropped(self._ranking) if self._ranking else 0
+
+    def late_rows(self) -> DataFrame:
+        """The rows late for at least one window; needs ``late_span_ms``."""
+        if not self._late:
+            raise ValueError("late rows are only kept with late_span_ms")
+        return self._late.read()
+
     def read(self) -> DataFrame:
         """The position of every record taken in."""
         return stages.decoded_records(self.spark, self.paths["decoded"])
@@ -185,6 +221,16 @@ def sink_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
+def stream_late_row_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late rows of the streaming ranking, for spans of six hours of arrivals.
+
+    The ranking itself still counts a late row in those of its windows that are open.
+    """
+    job = RankingJob(spark, new_run_dir(spark, "late-rows"), console=False, late_span_ms=6 * 3_600_000)
+    job.run(T.stream_table(spark, data_dir, T.REQUEST_LOG))
+    return job.late_rows()
+
+
 def stream_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ranking of closed windows, each emitted once."""
     job = RankingJob(spark, new_run_dir(spark, "stream-top-n"), console=False)
@@ -232,7 +278,12 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class HopCountSqlJob:
-    """Sliding counts in SQL over the doubly wrapped topic, as an add-only changelog."""
+    """Sliding counts in SQL over the doubly wrapped topic, as an add-only changelog.
+
+    ``copies`` tells that the source can hold a record more than once.
+    """
+
+    STARTING_OFFSETS = "earliest"
 
     spark: SparkSession
     run_dir: str
@@ -240,6 +291,7 @@ class HopCountSqlJob:
     console: bool = True
     view: str = REQUESTS_VIEW
     partitions: int | None = None
+    copies: bool = True
 
     def __post_init__(self) -> None:
         self.decoded = os.path.join(self.run_dir, "decoded")
@@ -266,7 +318,7 @@ class HopCountSqlJob:
     def _start(self, interval: str | None = None):
         requests = stages.watermarked(stages.decoded_requests(self.spark, self.decoded), self.settings)
         requests.createOrReplaceTempView(self.view)
-        query = STREAM_HOP_COUNT.format(
+        query = (STREAM_HOP_COUNT if self.copies else SQL_HOP_COUNT).format(
             requests=self.view,
             size=f"'{self.settings.window_size_ms} milliseconds'",
             slide=f"'{self.settings.window_slide_ms} milliseconds'",
@@ -315,6 +367,8 @@ class TopicDumpJob:
     Records whose value is null or not a JSON object go to the quarantine.
     """
 
+    STARTING_OFFSETS = "latest"
+
     spark: SparkSession
     run_dir: str
     console: bool = True

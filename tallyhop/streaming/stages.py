@@ -10,21 +10,25 @@ Two stages, each its own query with its own checkpoint:
   append mode, which emits each window once and then drops its state.
 
 The ingest stage keeps no state, so a record that is landed twice lies in its
-table twice. The count groups by record first, so each record counts once in a
-window however late its copy arrives; a copy that comes after the window has
-closed is late and dropped. Readers of the table drop copies themselves.
+table twice. The count of such a source groups by record first, so each record
+counts once in a window however late its copy arrives; a copy that comes after
+the window has closed is late and dropped. Readers of the table drop copies
+themselves. A live topic gives every record once, and its count keeps one number
+per action and open window.
 """
 
 from __future__ import annotations
 
+import functools
 import threading
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -137,14 +141,18 @@ def watermarked(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFr
     return requests.withWatermark("event_time", settings.watermark_delay)
 
 
-def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+def window_counts(requests: DataFrame, settings: JobSettings = DEFAULTS, copies: bool = True) -> DataFrame:
     """Append-mode sliding counts: ``window`` struct, ``action``, ``request_count``.
 
-    The first grouping holds each record once per window, the second counts.
+    If the source can hold ``copies`` of a record, a first grouping holds each
+    record once per window and the second counts. The state then has a row per
+    record and open window, else one per action and open window.
     """
+    requests = watermarked(requests, settings)
+    if not copies:
+        return requests.groupBy(hop_window(settings).alias("window"), "action").agg(F.count(F.lit(1)).alias("request_count"))
     return (
-        watermarked(requests, settings)
-        .groupBy(hop_window(settings).alias("window"), *RECORD_KEY, "action")
+        requests.groupBy(hop_window(settings).alias("window"), *RECORD_KEY, "action")
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("window", "action")
         .agg(F.count(F.lit(1)).alias("request_count"))
@@ -270,15 +278,44 @@ class LiveQuery:
             raise self.error
 
 
-def late_entries_dropped(query: StreamingQuery) -> int:
-    """Late entries that stateful operators dropped: one for each record and window it came too late for.
+class LateEntries(StreamingQueryListener):
+    """Counts the late entries that the stateful operators of every query drop.
 
-    Read from the query's latest progress reports, of which Spark keeps
-    ``spark.sql.streaming.numRecentProgressUpdates``.
+    An entry is a record and a window it came too late for. Spark adds up the
+    records of an action on each task before it looks for late ones where no
+    copies have to be told apart, and then they are one entry. Unlike a query's own
+    progress reports, of which only the latest are kept, the counts cover all
+    micro-batches, and they go on when a query restarts.
     """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+
+    def __init__(self) -> None:
+        self._dropped: Counter[str] = Counter()
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        with self._news:
+            self._dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def dropped(self, query: StreamingQuery, wait_s: float = 30.0) -> int:
+        """Late entries of ``query`` so far; for one that has ended, waits for its last reports."""
+        with self._news:
+            if not query.isActive:
+                self._news.wait_for(lambda: str(query.runId) in self._ended, wait_s)
+            return self._dropped[str(query.id)]
+
+
+@functools.cache
+def late_entries(spark: SparkSession) -> LateEntries:
+    """The session's counter of late entries; queries are counted from its first use on."""
+    listener = LateEntries()
+    spark.streams.addListener(listener)
+    return listener

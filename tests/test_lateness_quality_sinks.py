@@ -237,7 +237,7 @@ def test_partition_writer_chunks(spark, tmp_path):
 
         return send
 
-    stores.write_partitions(df, factory, max_rows_per_call=10)
+    stores.write_partitions(df, factory, stores.RequestLimits(rows=10))
     sizes = sorted(int(open(os.path.join(out, f)).read()) for f in os.listdir(out))
     assert sizes == [5, 10, 10]
 

@@ -14,6 +14,7 @@ from tallyhop.plans import batch
 from tallyhop.settings import new_run_dir
 from tallyhop.sinks.archive import RequestArchive
 from tallyhop.sources import topics
+from tallyhop.streaming import jobs
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -115,7 +116,7 @@ def test_late_rows_of_six_hour_batches(spark, folder, reqs):
             if late:
                 expected.add((r["kafka_partition"], r["kafka_offset"], r["action"], r["event_time_ms"], highest - 10_000, late))
         highest = max([r["event_time_ms"] for r in rows] + ([highest] if highest is not None else []))
-    got = _rows(batch.stream_late_row_side_output(spark, folder))
+    got = _rows(jobs.stream_late_row_side_output(spark, folder))
     assert got == expected
     every = {(r.kafka_partition, r.kafka_offset): r for r in batch.late_row_audit(spark, folder).collect()}
     assert all(every[row[:2]].watermark_ms >= row[4] and every[row[:2]].late_windows >= row[5] for row in got)

@@ -9,10 +9,13 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import uuid
 from datetime import datetime, timezone
 
 import model
+from pyspark.sql import functions as F
 
+from tallyhop.operators import lateness, parse
 from tallyhop.settings import new_run_dir
 from tallyhop.sources import topics as T
 from tallyhop.streaming import jobs
@@ -334,3 +337,112 @@ def test_ranking_of_logs_written_in_local_time(spark):
     landing.land([("2024-01-01 08:01:00", "a"), ("2024-01-01 10:00:00", "b")])
     job.run(landing.stream())
     assert {end for end, action in _ranked_rows(job) if action == "a"} == {_ms("00:10"), _ms("00:20"), _ms("00:30")}
+
+
+def test_late_rows_are_counted_over_all_micro_batches(spark):
+    landing = Landing(spark)
+    landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 02:00:00", "b")])
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-late-count"), console=False)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        queries = job.start(landing.stream(), interval="0 seconds")
+        try:
+            for k in range(6):
+                for query in queries:
+                    query.catch_up()
+                landing.land([(f"2024-01-01 00:0{k}:00", "a")])
+            for query in queries:
+                query.catch_up()
+        finally:
+            for query in queries:
+                query.stop()
+    finally:
+        spark.conf.unset(kept)
+    assert len(queries[1].query.recentProgress) <= 2
+    assert job.late_entries_dropped == 6 * 3
+
+
+def test_state_of_a_source_without_copies_grows_with_actions(spark):
+    rows = [(f"2024-01-01 00:01:{k % 60:02d}", "ab"[k % 2]) for k in range(300)]
+    held = {}
+    for copies in (True, False):
+        landing = Landing(spark)
+        landing.land(rows)
+        job = jobs.RankingJob(spark, new_run_dir(spark, "test-state"), console=False, copies=copies)
+        job.run(landing.stream())
+        held[copies] = sum(op.numRowsTotal for op in job._ranking.lastProgress.stateOperators)
+        landing.land([("2024-01-01 02:00:00", "c")])
+        job.run(landing.stream())
+        assert {(r.action, r.request_count) for r in job.ranked().collect()} == {("a", 150), ("b", 150)}
+    assert held[True] >= 300 * 3
+    assert held[False] == 2 * 3
+
+
+def test_sql_counts_without_copies(spark):
+    counts = {}
+    for copies in (True, False):
+        landing = Landing(spark)
+        landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 00:02:00", "a"), ("2024-01-01 03:00:00", "b")])
+        inner = T.stream_records(spark, os.path.join(landing.path, "*"))
+        wrapped = inner.withColumn("value", F.to_json(F.struct(F.col("value").alias("jsonContent"))))
+        job = jobs.HopCountSqlJob(spark, new_run_dir(spark, "test-sql"), console=False, copies=copies)
+        job.run(wrapped)
+        counts[copies] = sorted((r.end_window, r.action, r.total) for r in job.changelog().collect())
+    assert counts[True] == counts[False]
+    assert [row[1:] for row in counts[True]] == [("a", 2)] * 3
+
+
+def test_late_rows_survive_a_restart(spark, odd_dir):
+    """Landed in two parts, cut amid a span of arrivals, the late rows are those of one part."""
+    span_ms = 6 * 3_600_000
+    records = T.read_records(spark, odd_dir)
+    middle = records.approxQuantile("kafka_offset", [0.5], 0.0)[0]
+    cut = records.where(F.col("kafka_offset") == middle).agg(F.min("kafka_timestamp")).first()[0]
+    folder, run_dir = tempfile.mkdtemp(prefix="landing-"), new_run_dir(spark, "test-late-restart")
+    for part, rows in enumerate((records.where(F.col("kafka_timestamp") < cut), records.where(F.col("kafka_timestamp") >= cut))):
+        rows.write.parquet(os.path.join(folder, f"part={part}"))
+        job = jobs.RankingJob(spark, run_dir, console=False, late_span_ms=span_ms)
+        job.run(T.stream_records(spark, os.path.join(folder, "*")))
+    requests = parse.request_rows(records, ["action", "event_time_ms", "kafka_timestamp"])
+    at_once = lateness.late_rows(lateness.span_watermarks(requests, lateness.span_maxima(requests, span_ms), span_ms))
+    got = sorted(map(tuple, job.late_rows().collect()))
+    assert got
+    assert got == sorted(map(tuple, at_once.collect()))
+
+
+def test_ranking_job_sets_hash_fields_through_a_client(spark, tmp_path):
+    out = str(tmp_path)
+
+    def client():
+        class RecordingHash:
+            """A key-value client that writes down what it is told to set."""
+
+            def hset(self, name, *, mapping):
+                with open(os.path.join(out, uuid.uuid4().hex), "w") as record:
+                    json.dump([[name, key, value] for key, value in mapping.items()], record)
+
+        return RecordingHash()
+
+    landing = Landing(spark)
+    landing.land([("2024-01-01 00:01:00", "a"), ("2024-01-01 00:02:00", "a"), ("2024-01-01 00:45:00", "c")])
+    job = jobs.RankingJob(spark, new_run_dir(spark, "test-hash"), console=False, hash_client=client)
+    delivered = []
+    deliver = job._deliver
+
+    def noted(batch, batch_id):
+        delivered.append((spark.createDataFrame(batch.collect(), batch.schema), batch_id))
+        deliver(batch, batch_id)
+
+    job._deliver = noted
+    job.run(landing.stream())
+
+    def recorded():
+        return sorted(tuple(entry) for name in os.listdir(out) for entry in json.load(open(os.path.join(out, name))))
+
+    once = recorded()
+    assert once == sorted(("api-monitor", f"{r.window_end_ms}{r.action}", str(r.request_count)) for r in job.ranked().collect())
+    assert len(once) == 3
+    for batch, batch_id in delivered:  # as after a failure before the micro-batch was committed
+        deliver(batch, batch_id)
+    assert recorded() == sorted(once * 2)
