@@ -13,6 +13,7 @@ are summed before and after one shuffle.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import html
 import re
@@ -91,6 +92,12 @@ def _key(*parts: object) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
+@functools.lru_cache(maxsize=1 << 14)
+def _child(node: int, style: str) -> int:
+    return _key(node, style)
+
+
+@functools.lru_cache(maxsize=1 << 14)
 def _is_noise_name(name: str) -> bool:
     """True for a class or id all of whose parts name noise or its place, as in site-footer; not for has-sidebar."""
     parts = set(_NAME_PART.findall(name))
@@ -99,14 +106,14 @@ def _is_noise_name(name: str) -> bool:
 
 def _open(parent: Element, tag: str, attributes: str) -> Element:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = f"{found.get('class', '')} {found.get('id', '')}".split()
+    names = f"{found.get('class', '')} {found.get('id', '')}".split() if found else []
     noise = (parent.noise or tag in NOISE_TAGS or found.get("role") in NOISE_ROLES or "hidden" in found
              or (tag not in ("html", "body") and any(map(_is_noise_name, names)))
              or (tag == "header" and not parent.article))
     article = parent.article or tag in ("article", "main") or found.get("role") in ("main", "article")
-    style = ".".join([tag, *_NAME_PART.findall(" ".join(names))])
+    style = ".".join([tag, *_NAME_PART.findall(" ".join(names))]) if names else tag
     parent.children.append(style)
-    element = Element(tag, _key(parent.node, style), noise, article, parent.depth + 1, parent=parent)
+    element = Element(tag, _child(parent.node, style), noise, article, parent.depth + 1, parent=parent)
     element.block = parent.block if tag in INLINE else element
     return element
 
