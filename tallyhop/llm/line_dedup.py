@@ -156,10 +156,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         _repeated_by_document(keyed.select(F.col("doc_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "doc_key"),
         "doc_key", "left")
     split = marked.withColumn("lines", F.when(F.col("repeated_lines").isNotNull(), F.split("text", "\n")))
-    gone = split.withColumn("gone", F.when(F.col("lines").isNotNull(), _passages("lines", "repeated_lines")))
-    kept = F.array_join(F.filter("lines", lambda line, at: ~F.get("gone", at)), "\n")
+    # Zipped, so that the passages are worked out once for a document and not once for each of its lines.
+    judged = F.arrays_zip(F.col("lines").alias("line"), _passages("lines", "repeated_lines").alias("gone"))
+    kept = F.array_join(F.transform(F.filter(judged, lambda one: one["line"].isNotNull() & ~one["gone"]), lambda one: one["line"]), "\n")
     return (
-        gone.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept))
+        split.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept))
         .where(F.col("lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .select(with_text(F.col("text"))).select("row.*")
     )
