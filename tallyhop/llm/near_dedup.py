@@ -9,15 +9,17 @@ in a bucket.
 Buckets can hold thousands of near copies, so their pairs are never listed.
 Each bucket's most connected document is its centre, and every member is
 compared with the centre only. Members that are not similar to a centre are
-then compared, in blocks of bounded size, with all documents that share the
-centre, so that no link inside a bucket is missed. Every link is confirmed on
-the full shingle sets.
+then compared with all documents that share the centre and are of similar
+length, so that no link inside a bucket is missed. They meet in blocks of a
+bounded number of documents and of shingles. Every link is confirmed on the
+full shingle sets.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS = 48, 6
 RING_BITS = 20
 BLOCK_DOCUMENTS = 256
+# Blocks of long texts hold fewer documents.
+BLOCK_SHINGLES = 1 << 20
 
 _SIGNED = "n_shingles long, set_high long, set_low long, bands array<long>"
 
@@ -151,27 +155,40 @@ def _links(docs: DataFrame, banded: DataFrame, shingle_words: int, percent: int)
     central = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"))
     compared = materialized(
         members.join(sets, "node").join(central, "centre")
-        .select("centre", "node", F.pandas_udf(confirm, "boolean")("shingles", "centre_shingles").alias("central"))
+        .select("centre", "node", (F.octet_length("shingles") / 8).alias("size"),
+                F.pandas_udf(confirm, "boolean")("shingles", "centre_shingles").alias("central"))
     )
     star = compared.where("central and node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
 
-    blocks = compared.groupBy("centre").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("member_blocks"),
-        F.ceil(F.count_if(~F.col("central")) / BLOCK_DOCUMENTS).alias("apart_blocks"),
-        F.count(F.lit(1)).alias("size"),
-    ).where("apart_blocks > 0 and size > 2")
-    placed = compared.join(blocks, "centre").join(sets, "node")
-
-    key = ["centre", "apart_block", "member_block"]
+    # The smaller of two similar sets has at least ``percent`` per cent of the larger one's size, so similar sets lie
+    # in the same class of sizes or in neighbouring ones. Classes are a little wider, for rounding.
+    others = compared.where("node <> centre").withColumn("class", F.floor(F.ln("size") / math.log(101 / percent)))
+    room = F.least(F.lit(BLOCK_DOCUMENTS), F.greatest(F.lit(1), F.floor(BLOCK_SHINGLES / F.max("size"))))
+    classes = others.groupBy("centre", "class").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.ceil(F.count(F.lit(1)) / room).alias("member_blocks"),
+        F.ceil(F.count_if(~F.col("central")) / room).alias("apart_blocks"),
+    )
+    pairs = materialized(
+        classes.where("apart_blocks > 0").select(
+            "centre", F.col("class").alias("apart_class"), "apart_blocks",
+            F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1)).alias("member_class"))
+        .join(classes.select("centre", F.col("class").alias("member_class"), "members", "member_blocks"), ["centre", "member_class"])
+        .where("apart_class <> member_class or members > 1").drop("members")
+    )
+    key = ["centre", "apart_class", "member_class", "apart_block", "member_block"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each document in one block of its own side, copied to every block of the other."""
-        return rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s"))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        ).select(*(F.col(name).alias(name) for name in [*key, "node", "central", "shingles"]))
-
-    rest = dealt(placed.where("not central"), "apart_block", "member_block").groupBy(*key).cogroup(
-        dealt(placed, "member_block", "apart_block").groupBy(*key)
+        """Each document in one block of its own class, copied to every block that it is compared with."""
+        return (
+            rows.withColumnRenamed("class", f"{own}_class").join(pairs, ["centre", f"{own}_class"]).join(sets, "node")
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .select(*(F.col(name).alias(name) for name in [*key, "node", "central", "shingles"]))
+        )
+
+    rest = dealt(others.where("not central"), "apart", "member").groupBy(*key).cogroup(
+        dealt(others, "member", "apart").groupBy(*key)
     ).applyInPandas(lambda x, y: _link_blocks(percent, x, y), "a long, b long")
     return star.union(rest)
 
