@@ -9,7 +9,9 @@ are encoded again from both sides. No token crosses white space, so the ids are
 exactly those of the whole text.
 
 Which chunks are shared is told to every task by a bitmap of fixed size. A chunk
-whose bit is set by another one only takes the longer way through the table.
+whose bit is set by another one only takes the longer way through the table. So
+that few are, the bitmap has room for a bounded number of chunks, and the most
+frequent ones come first; the others are encoded wherever they stand.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CHUNK_BITS = 10
 CHUNK_LEAST, CHUNK_MOST = 256, 8192
 FILTER_BITS = 26
+# At most one slot in eight is taken.
+MOST_SHARED = 1 << (FILTER_BITS - 3)
 
 _SPACE = re.compile(r"[ \n\t]")
 _PART = "head: string, ids: binary, tail: string"
@@ -92,7 +96,11 @@ def _is_set(bitmap: np.ndarray, key: bytes) -> bool:
 
 
 def _shared_bitmap(texts: DataFrame) -> np.ndarray:
-    """One bit for each slot that holds a chunk found at least twice: 8 MB, whatever the input."""
+    """One bit for each slot that holds a frequent chunk: 8 MB, whatever the input.
+
+    Chunks are taken by the power of two that their number of places reaches,
+    the highest first, as long as all of one power have room.
+    """
 
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -102,8 +110,15 @@ def _shared_bitmap(texts: DataFrame) -> np.ndarray:
         return keys.map(_slot)
 
     found = texts.select(F.explode(F.pandas_udf(keys, "array<binary>")("text")).alias("key"))
-    shared = found.groupBy("key").count().where("count > 1").select(F.pandas_udf(slots, "long")("key").alias("slot"))
-    filled = shared.groupBy(F.shiftright("slot", 15).alias("page")).agg(
+    shared = materialized(found.groupBy("key").count().where("count > 1").select(
+        F.pandas_udf(slots, "long")("key").alias("slot"), F.floor(F.log2("count")).alias("power")))
+    room, least = MOST_SHARED, 64
+    for power, n_chunks in shared.groupBy("power").count().orderBy(F.desc("power")).collect():
+        room -= n_chunks
+        if room < 0:
+            break
+        least = power
+    filled = shared.where(F.col("power") >= least).groupBy(F.shiftright("slot", 15).alias("page")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(32767)).alias("bits"))
     bitmap = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for row in filled.toLocalIterator():

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from rows import SCHEMA, documents, words
 from tokenizers import Tokenizer
@@ -33,6 +34,22 @@ def test_ids_equal_the_library(spark):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_most_frequent_chunks_have_room_first(spark, monkeypatch):
+    rng = random.Random(15)
+    often, twice = (" ".join(words(rng, 4000)) for _ in range(2))
+    texts = documents(spark, [often] * 9 + [twice] * 2 + [" ".join(words(rng, 300))])
+    n_often, n_twice = (len({key for key, _ in bpe_reuse.chunks(text)}) for text in (often, twice))
+
+    def taken(room):
+        monkeypatch.setattr(bpe_reuse, "MOST_SHARED", room)
+        bitmap = bpe_reuse._shared_bitmap(texts)
+        return int(np.unpackbits(bitmap).sum()), all(bpe_reuse._is_set(bitmap, key) for key, _ in bpe_reuse.chunks(often))
+
+    assert taken(n_often + n_twice) == (n_often + n_twice, True)
+    assert taken(n_often + n_twice - 1) == (n_often, True)
+    assert taken(n_often - 1) == (0, False)
+
+
 def test_latin_texts_take_the_same_ids():
     rng, library = random.Random(14), Tokenizer.from_file(PATH)
     for _ in range(5000):
