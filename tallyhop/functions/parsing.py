@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 # Strict JSON: single-quoted strings and NaN/Infinity literals make a text
@@ -85,6 +85,47 @@ def parse_json(text: Column, schema: StructType) -> Column:
     return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
+# A JSON string, and the character of private use that marks where one starts.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_TEXT_MARK = "\ue0f2"
+
+
+def json_string(text: Column) -> Column:
+    """A text as a JSON string, in quotes."""
+    listed = F.to_json(F.array(text))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
+
+
+def json_members(text: Column) -> Column:
+    """The top-level members of a JSON object in order, as structs of ``name`` and ``json``.
+
+    ``json`` is the value as JSON text, with numbers as they were written. A
+    name that the object repeats is listed each time. Give only texts that are
+    JSON objects (see ``is_json_object``).
+    """
+    marked = _keep_numbers(F.regexp_replace(text, _STRING, f'"{_TEXT_MARK}$1"'))
+    members = F.map_entries(F.from_json(marked, MapType(StringType(), StringType()), _JSON_OPTIONS))
+
+    def spelled(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), F.lit("null"))
+            .when(value.startswith(_TEXT_MARK), json_string(F.substring(value, F.lit(2), F.length(value))))
+            .otherwise(F.replace(_kept_numbers(value), F.lit(f'"{_TEXT_MARK}'), F.lit('"')))
+        )
+
+    return F.transform(members, lambda member: F.struct(
+        F.substring(member["key"], F.lit(2), F.length(member["key"])).alias("name"), spelled(member["value"]).alias("json")))
+
+
+def json_type(json: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null', from a value's JSON text."""
+    first = F.left(json, F.lit(1))
+    return (
+        F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number")
+    )
+
+
 # A JSON object text starts with '{', apart from JSON white space.
 OBJECT_SHAPE_START = r"^[ \t\n\r]*\{"
 
@@ -156,6 +197,22 @@ def event_time(text: Column, source_zone: str = "UTC") -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
 
 
+# Other spellings of a time: 'T' before the hour, slashes in the date, a fraction of the second.
+_LOOSE_TIME = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})[ T]([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?:\.[0-9]+)?$"
+
+
+def loose_event_time_ms(text: Column) -> Column:
+    """Epoch milliseconds, in whole seconds, of a time in the producers' format or a near one.
+
+    Besides ``yyyy-M-d H:m:s`` (UTC) this takes a ``T`` instead of the space,
+    slashes instead of the hyphens, digits after the seconds, and epoch
+    milliseconds of 13 digits. Null for any other text.
+    """
+    usual = event_time(F.regexp_replace(text, _LOOSE_TIME, "$1-$3-$4 $5"))
+    epoch = F.when(text.rlike("^[0-9]{13}$"), text.try_cast("bigint"))
+    return F.coalesce(F.unix_millis(usual), epoch - F.pmod(epoch, F.lit(1000)))
+
+
 def integer(text: Column) -> Column:
     """64-bit integer from text like ``12``, ``+12`` or `` 12 ``; else null."""
     digits = F.regexp_replace(text, r"^\s+|\s+$", "")

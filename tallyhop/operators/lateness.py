@@ -109,6 +109,17 @@ def late_aware_counts(watermarked: DataFrame, settings: JobSettings = DEFAULTS)
     )
 
 
+def live_and_final_counts(watermarked: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Per closed window and action: ``live_count`` without late rows, and ``final_count`` with them."""
+    on_time = F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms"))
+    return (
+        with_windows(watermarked, settings)
+        .where(F.col("window_end_ms") <= F.col("final_watermark_ms"))
+        .groupBy("window_end_ms", "action")
+        .agg(F.count_if(on_time).alias("live_count"), F.count(F.lit(1)).alias("final_count"))
+    )
+
+
 def watermark_by_minute(watermarked: DataFrame, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Per arrival minute: rows, cumulative max event time, watermark, late rows.
 

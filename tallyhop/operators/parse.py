@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhop.functions import parsing as P
 
@@ -117,23 +118,8 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str = "UTC") -> DataFrame:
-    """Decode every record; keeps all input columns and adds the parsed ones.
-
-    ``envelope_depth`` is 1 for ``{"jsonContent": payload}`` and 2 for an
-    envelope whose jsonContent is itself an envelope. At each level the
-    content may be JSON text or an inline object.
-
-    Added columns: ``reason`` (null when well-formed), ``time``,
-    ``request_url``, ``user_id_text``, ``exchange_pattern``, ``cost_ms_text`` (payload text),
-    ``user_id``, ``action``, ``event_time`` and ``event_time_ms``.
-
-    Payload times are read in ``source_zone`` (UTC by default).
-
-    Each stage is its own projection, so every JSON text and URL is parsed
-    once per row (the optimizer does not merge projections that would repeat
-    an expensive expression).
-    """
+def _unwrapped(records: DataFrame, envelope_depth: int, schema: StructType) -> tuple[DataFrame, Column]:
+    """Every record with its payload's text (``_content``) and members (``_pl``), and why it has none."""
     if envelope_depth not in (1, 2):
         raise ValueError("envelope_depth must be 1 or 2")
     keep = [F.col(c) for c in records.columns]
@@ -157,19 +143,54 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
         )
         flags.append("_inner_bad")
         checks.append((F.col("_inner_bad"), BAD_INNER_ENVELOPE))
-    staged = staged.select(
-        *keep, *flags, "_content", P.parse_json(F.col("_content"), P.PAYLOAD_SCHEMA).alias("_pl")
-    )
+    staged = staged.select(*keep, *flags, "_content", P.parse_json(F.col("_content"), schema).alias("_pl"))
     checks.append((~P.is_json_object(F.col("_pl"), F.col("_content")), BAD_PAYLOAD))
+    return staged, _first_reason(checks)
+
 
+def payload_texts(records: DataFrame, envelope_depth: int = 1) -> DataFrame:
+    """Adds ``payload``, the JSON text inside the envelope(s), and its ``time`` as text.
+
+    Records without a payload are left out; landing copies stay.
+    """
+    staged, reason = _unwrapped(records, envelope_depth, P.PAYLOAD_SCHEMA)
+    found = F.struct(F.col("_content").alias("payload"), F.col("_pl.time").alias("time"))
+    return staged.select(*[F.col(c) for c in records.columns], F.inline(F.when(reason.isNull(), F.array(found))))
+
+
+def decode_records(
+    records: DataFrame, envelope_depth: int = 1, source_zone: str = "UTC", members: dict[str, str] | None = None
+) -> DataFrame:
+    """Decode every record; keeps all input columns and adds the parsed ones.
+
+    ``envelope_depth`` is 1 for ``{"jsonContent": payload}`` and 2 for an
+    envelope whose jsonContent is itself an envelope. At each level the
+    content may be JSON text or an inline object.
+
+    Added columns: ``reason`` (null when well-formed), ``time``,
+    ``request_url``, ``user_id_text``, ``exchange_pattern``, ``cost_ms_text`` (payload text),
+    ``user_id``, ``action``, ``event_time`` and ``event_time_ms``.
+
+    Payload times are read in ``source_zone`` (UTC by default). ``members``
+    names further payload members to add as text, by the name of their column.
+
+    Each stage is its own projection, so every JSON text and URL is parsed
+    once per row (the optimizer does not merge projections that would repeat
+    an expensive expression).
+    """
+    members = members or {}
+    keep = [F.col(c) for c in records.columns]
+    schema = StructType([*P.PAYLOAD_SCHEMA, *(StructField(name, StringType()) for name in members.values())])
+    staged, unwrap_reason = _unwrapped(records, envelope_depth, schema)
     texts = staged.select(
         *keep,
-        _first_reason(checks).alias("_unwrap_reason"),
+        unwrap_reason.alias("_unwrap_reason"),
         F.col("_pl.time").alias("time"),
         F.col("_pl.requestUrl").alias("request_url"),
         F.col("_pl.userId").alias("user_id_text"),
         F.col("_pl.exchangePattern").alias("exchange_pattern"),
         F.col("_pl.costMs").alias("cost_ms_text"),
+        *[F.col("_pl")[name].alias(column) for column, name in members.items()],
     )
     texts = texts.select("*", P.decoded_url_path(F.col("request_url")).alias("_path"))
     typed = texts.select(
@@ -177,6 +198,7 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
         "_unwrap_reason",
         *PAYLOAD_TEXT_COLUMNS,
         "cost_ms_text",
+        *members,
         P.event_time(F.col("time"), source_zone).alias("event_time"),
         P.action_of_path(F.col("_path")).alias("action"),
         P.user_id(F.col("user_id_text")).alias("user_id"),
@@ -191,6 +213,7 @@ def decode_records(records: DataFrame, envelope_depth: int = 1, source_zone: str
         reason.alias("reason"),
         *[F.col(c) for c in PAYLOAD_TEXT_COLUMNS],
         "cost_ms_text",
+        *members,
         "user_id",
         "action",
         "event_time",

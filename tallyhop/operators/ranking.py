@@ -30,6 +30,23 @@ def top_n(
     )
 
 
+def ranking_corrections(counts: DataFrame, n: int = DEFAULTS.top_n) -> DataFrame:
+    """Ranked actions whose count or rank differs between ``live_count`` and ``final_count``.
+
+    A rank is null where the action is not among the first ``n`` by that count.
+    Only the ranked rows of each window are joined.
+    """
+    key = ["window_end_ms", "action"]
+    sides = [
+        top_n(counts.where(F.col(f"{side}_count") > 0), n, count_col=f"{side}_count").select(
+            *key, F.struct("live_count", "final_count").alias(f"{side}_counts"), F.col("rnk").alias(f"{side}_rnk"))
+        for side in ("live", "final")
+    ]
+    both = sides[0].join(sides[1], key, "full_outer").withColumn("_counts", F.coalesce("live_counts", "final_counts"))
+    same = (F.col("_counts.live_count") == F.col("_counts.final_count")) & F.col("live_rnk").eqNullSafe(F.col("final_rnk"))
+    return both.where(~same).select(*key, "_counts.live_count", "_counts.final_count", "live_rnk", "final_rnk")
+
+
 def ranking_lists(ranked: DataFrame) -> DataFrame:
     """One row per window: its ranked entries as an ordered array.
 

@@ -11,23 +11,26 @@ are excluded; a record landed twice counts once).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhop.functions import parsing as P
-from tallyhop.operators import parse, quality, ranking, windows
+from tallyhop.operators import flow, parse, payloads, quality, ranking, windows
 from tallyhop.operators.forecast import closed_windows, forecast_counts, window_anomalies
 from tallyhop.operators.lateness import (
     arrival_watermarks,
     late_aware_counts,
     late_rows,
     late_rows_by_partition,
+    live_and_final_counts,
     watermark_by_minute,
 )
 from tallyhop.settings import DEFAULTS, RECORD_KEY, JobSettings, materialized, new_run_dir
-from tallyhop.sinks import documents, publish, stores
+from tallyhop.sinks import documents, publish, repair, stores
 from tallyhop.sinks.archive import RequestArchive
+from tallyhop.sinks.dead_letters import DeadLetters
 from tallyhop.sources import topics as T
 
 HOURLY = JobSettings(window_size_ms=3_600_000, window_slide_ms=3_600_000, top_n=10)
@@ -233,6 +236,13 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.user_sessions(_requests(spark, data_dir, ["user_id", "action", "event_time", "event_time_ms"]))
 
 
+def action_call_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which action users call next within a session, how often and after how long."""
+    decoded = parse.decode_records(T.read_records(spark, data_dir))
+    rows = parse.filter_requests(parse.well_formed(decoded)).select(*RECORD_KEY, "user_id", "action", "event_time_ms")
+    return flow.call_flow(flow.session_steps(rows.distinct()))
+
+
 def action_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the reported cost in ms per action and window, to spot slow APIs."""
     rows = _requests(spark, data_dir, ["action", "event_time", "cost_ms_text"])
@@ -330,6 +340,46 @@ def search_index_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
+def result_store_repair_job(
+    spark: SparkSession,
+    data_dir: str,
+    hash_client: Callable[[], repair.RepairClient] | None = None,
+    index_client: Callable[[], stores.PartitionWriter] | None = None,
+) -> DataFrame:
+    """The writes that bring the hash and the search index back in line with the log.
+
+    They are sent to the servers whose clients are given.
+    """
+    writes = materialized(repair.store_repairs(
+        materialized(_ranked(spark, data_dir)), T.read_table(spark, data_dir, T.KV_HASH),
+        T.read_table(spark, data_dir, T.INDEX_DOCS)))
+    if hash_client:
+        repair.repair_hash(writes, hash_client)
+    if index_client:
+        repair.repair_index(writes, index_client)
+    return writes
+
+
+def dead_letter_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined messages with a second envelope or another time format, and publish them again."""
+    letters = DeadLetters(spark, new_run_dir(spark, "dead-letters"))
+    letters.replay(T.read_records(spark, data_dir), "api-request-log")
+    return letters.published()
+
+
+def request_search_index_job(
+    spark: SparkSession, data_dir: str, client: Callable[[], stores.PartitionWriter] | None = None
+) -> DataFrame:
+    """Every API message as a search document, for support staff; sent in bulk if a client is given."""
+    found = documents.message_documents(T.read_records(spark, data_dir))
+    if client:
+        found = materialized(found)
+        body = F.to_json(F.struct(*[c for c in found.columns if c != "doc_id"]))
+        lines = documents.bulk_actions(found.select("doc_id", body.alias("body")), documents.MESSAGE_INDEX)
+        stores.write_partitions(lines, client, stores.BULK_LIMITS)
+    return found
+
+
 def sink_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rows encoded as enveloped JSON messages with no key, and published.
 
@@ -366,6 +416,13 @@ def parse_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.parse_error_summary(rejected)
 
 
+def payload_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of both topics' payloads with their JSON types, to notice when producers change them."""
+    once = payloads.payload_members(T.read_records(spark, data_dir))
+    twice = payloads.payload_members(T.read_records(spark, data_dir, T.REQUEST_LOG_WRAPPED), envelope_depth=2)
+    return payloads.member_profile(once.unionByName(twice))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last committed offset, partition end and unread records per group and partition."""
     offsets = T.read_table(spark, data_dir, T.CONSUMER_OFFSETS)
@@ -403,3 +460,8 @@ def watermark_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame
 def late_rows_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rows and worst lateness per topic partition and arrival hour."""
     return late_rows_by_partition(_arrivals(spark, data_dir))
+
+
+def late_ranking_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked actions that a live ranking, which drops late rows, shows differently from the whole log."""
+    return ranking.ranking_corrections(materialized(live_and_final_counts(_arrivals(spark, data_dir))))

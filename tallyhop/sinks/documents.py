@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhop.functions import parsing as P
+from tallyhop.operators import parse
 from tallyhop.operators.ranking import document_id
-from tallyhop.settings import HASH_KEY, INDEX_NAME
+from tallyhop.settings import HASH_KEY, INDEX_NAME, RECORD_KEY
+
+# The search index that holds single messages.
+MESSAGE_INDEX = "api-messages"
 
 INDEX_COLUMNS = [
     "doc_id",
@@ -47,6 +51,19 @@ def search_documents(ranked: DataFrame, id_part: str = "request_count") -> DataF
     return ranked.select("window_end_ms", "action", document_id(part_col=id_part).alias("doc_id"), body.alias("body"))
 
 
+def message_documents(records: DataFrame) -> DataFrame:
+    """One document per well-formed record, under an id that names its place in the topic.
+
+    ``url`` ends before the query and the fragment, where signatures stand.
+    """
+    good = parse.well_formed(parse.decode_records(records, members={"trace_id": "traceId", "client_ip": "clientIp"}))
+    return good.select(
+        F.concat_ws(":", *RECORD_KEY).alias("doc_id"), "event_time_ms", "user_id", "action", "exchange_pattern",
+        F.regexp_extract("request_url", "^[^?#]*", 0).alias("url"), "trace_id", "client_ip",
+        P.integer(F.col("cost_ms_text")).alias("cost_ms"),
+    ).distinct()
+
+
 def bulk_actions(documents: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
     """Typeless bulk-API lines (action line, then source line) per document.
 

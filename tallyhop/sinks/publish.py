@@ -29,7 +29,7 @@ _ESCAPES = [(chr(c), _escaped(chr(c))) for c in range(0x10000)
 _ESCAPES.sort(key=lambda pair: pair[0] != "%")
 
 
-def _utc_text(ms: Column) -> Column:
+def utc_text(ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of epoch milliseconds in UTC, whatever the session zone."""
     day = F.floor(ms / F.lit(86_400_000)).cast("int")
     sec = F.pmod(F.floor(ms / F.lit(1000)), F.lit(86_400)).cast("int")
@@ -65,7 +65,7 @@ def encode_messages(requests: DataFrame) -> DataFrame:
     """One message per row: null key and ``{"jsonContent": "<payload JSON>"}``."""
     payload = F.to_json(
         F.struct(
-            _utc_text(F.col("event_time_ms")).alias("time"),
+            utc_text(F.col("event_time_ms")).alias("time"),
             encoded_action(F.col("action")).alias("requestUrl"),
             F.col("user_id").cast("string").alias("userId"),
             F.col("exchange_pattern").alias("exchangePattern"),
