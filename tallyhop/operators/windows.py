@@ -9,6 +9,8 @@ expressions serve batch tables and watermarked streams.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -177,16 +179,26 @@ def distinct_users_per_window(requests: DataFrame, settings: JobSettings = DEFAU
 def approx_distinct_users_per_window(
     requests: DataFrame, settings: JobSettings = DEFAULTS, rsd: float = 0.01
 ) -> DataFrame:
-    """HyperLogLog++ distinct users per window and action (fixed memory per group).
+    """HyperLogLog distinct users per window and action (bounded memory per group).
+
+    A sketch starts as a short list of users and takes its full size, set by the
+    relative standard deviation ``rsd``, only for a busy action. Most actions have
+    a few users in a window, so their sketches stay small, and exact. Each request
+    is sketched once, in its slide; a window unites the sketches of its slides.
 
     The estimate is clamped to ``[1, request_count]``, bounds that hold for
     the exact value.
     """
+    lg_k = math.ceil(2 * math.log2(1.04 / rsd))
+    slides = requests.groupBy(F.window("event_time", settings.slide_duration).alias("slide"), "action").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.hll_sketch_agg("user_id", lg_k).alias("users"),
+    )
     return (
-        requests.groupBy(hop_window(settings).alias("window"), "action")
+        slides.groupBy(hop_window(settings, "slide.start").alias("window"), "action")
         .agg(
-            F.count(F.lit(1)).alias("request_count"),
-            F.approx_count_distinct("user_id", rsd).alias("_est"),
+            F.sum("requests").alias("request_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("_est"),
         )
         .select(
             window_end_ms().alias("window_end_ms"),

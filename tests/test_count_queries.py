@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import model
 import pytest
 
+from tallyhop.operators import windows
 from tallyhop.plans import batch
 
 
@@ -161,6 +162,38 @@ def test_per_user_and_distinct_users(spark, folder, reqs, counts):
         assert 1 <= r.approx_distinct_users <= r.request_count
 
 
+def _shuffled_bytes(plan) -> int:
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_approx_distinct_users_of_many_small_actions(spark):
+    """Ten users an action: the estimates are exact and their sketches take little room."""
+    actions = 3000
+    rows = spark.range(10 * actions).selectExpr(
+        f"cast(id % {actions} as string) as action", "id as user_id", "timestamp'2026-06-01 12:05:00' as event_time")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        estimates = windows.approx_distinct_users_per_window(rows)
+        got = Counter((r.request_count, r.approx_distinct_users) for r in estimates.collect())
+        shuffled = _shuffled_bytes(estimates._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert got == {(10, 10): 3 * actions}
+    assert 0 < shuffled < 10_000 * actions
+
+
+def test_approx_distinct_users_of_a_busy_action(spark):
+    """Users who come back in another slide of the window count once."""
+    rows = spark.range(60_000).selectExpr(
+        "'pay' as action", "id % 20000 as user_id",
+        "timestamp'2026-06-01 12:00:00' + make_dt_interval(0, 0, 10 * cast(id div 20000 as int)) as event_time")
+    got = windows.approx_distinct_users_per_window(rows).collect()
+    assert sorted(r.request_count for r in got) == [20_000, 20_000, 40_000, 40_000, 60_000]
+    assert all(abs(r.approx_distinct_users - 20_000) <= 1_000 for r in got)
+
+
 def test_exchange_pattern_mix(spark, folder):
     mix = defaultdict(lambda: [0, 0, 0])
     for r in model.distinct_records(model.read_rows(folder, "request_log")):
